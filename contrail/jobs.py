@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import delays, routes
+from contrail.plans import cancellations, delays, geography, routes, star
 from contrail.sources.parquet import read_table
 
 
@@ -199,3 +199,102 @@ def carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly volume, share of year, mean arrival delay and change from the previous month."""
     return routes.monthly_volume_trend(_t(spark, tables_dir, "flights"))
+
+
+# Cancellations
+
+
+def city_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellations per origin city for the default carrier and month."""
+    return cancellations.city_cancellations(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+
+
+def airline_cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellations per carrier and reason label in the default month, zeros included."""
+    return cancellations.airline_cancellation_reasons(_t(spark, tables_dir, "flights"))
+
+
+def cancellation_reason_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, cancellations by reason and each reason's share."""
+    return cancellations.cancellation_reason_share(_t(spark, tables_dir, "flights"))
+
+
+def disrupted_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport-days with a large cancelled share of departures."""
+    return cancellations.disrupted_airport_days(_t(spark, tables_dir, "flights"))
+
+
+# Geography
+
+
+def nearby_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered pairs of airports within 100 km."""
+    return geography.nearby_airports(_t(spark, tables_dir, "airports"))
+
+
+def nearby_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's departures beside those of its neighbours within 100 km."""
+    return geography.nearby_airport_traffic(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+
+
+def route_distance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported route distances beside the great-circle distance."""
+    return geography.route_distance_check(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+
+
+def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per origin airport name and coordinates."""
+    return geography.airport_traffic(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+
+
+def geo_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and cancellations by origin country, state and city with subtotals."""
+    return geography.geo_rollup(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+
+
+# Star-wide
+
+
+def enrich_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight with its dimension attributes."""
+    return star.enrich_flights(
+        _t(spark, tables_dir, "flights"),
+        _t(spark, tables_dir, "airlines"),
+        _t(spark, tables_dir, "airports"),
+        _t(spark, tables_dir, "cancellation"),
+    )
+
+
+def airline_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per carrier name and percentage of all flights."""
+    return star.airline_share(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"))
+
+
+def parameter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allowed values of the dashboard parameters."""
+    return star.parameter_domains(_t(spark, tables_dir, "flights"))
+
+
+def delay_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and mean arrival delay over the carrier, origin and month cube."""
+    return star.delay_cube(_t(spark, tables_dir, "flights"))
+
+
+def delay_by_haul(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean delays and cancellation rate by haul class."""
+    return star.delay_by_haul(_t(spark, tables_dir, "flights"))
+
+
+def delay_cause_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes by cause per carrier and month."""
+    return star.delay_cause_totals(_t(spark, tables_dir, "flights"))
+
+
+def taxi_time_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean taxi-out of departures and taxi-in of arrivals per airport."""
+    return star.taxi_time_by_airport(_t(spark, tables_dir, "flights"))
+
+
+def exact_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct aircraft per carrier and month."""
+    return star.exact_distinct_tails(_t(spark, tables_dir, "flights"))
