@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cancellations, delays, geography, routes, star
+from contrail.plans import cancellations, delays, geography, quality, raw_lines, revisions, routes, star
 from contrail.sources.parquet import read_table
 
 
@@ -298,3 +298,86 @@ def taxi_time_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct aircraft per carrier and month."""
     return star.exact_distinct_tails(_t(spark, tables_dir, "flights"))
+
+
+# Raw on-time lines
+
+
+def read_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flight rows parsed from raw on-time lines."""
+    return raw_lines.read_flight_lines(_t(spark, tables_dir, "flight_lines"))
+
+
+def airline_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean departure delay per carrier text from raw lines."""
+    return raw_lines.airline_departure_delay(_t(spark, tables_dir, "flight_lines"))
+
+
+def weekday_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean field 12 (taxi-out) per day of week from raw lines."""
+    return raw_lines.weekday_delay(_t(spark, tables_dir, "flight_lines"))
+
+
+def weekday_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of truncated field 12 and record count per day of week from raw lines."""
+    return raw_lines.weekday_totals(_t(spark, tables_dir, "flight_lines"))
+
+
+def haul_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight count and distance totals per haul class from raw lines."""
+    return raw_lines.haul_statistics(_t(spark, tables_dir, "flight_lines"))
+
+
+def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of raw lines whose delay, weekday or field 12 fail to parse."""
+    return raw_lines.parse_error_report(_t(spark, tables_dir, "flight_lines"))
+
+
+def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable raw lines with the reason."""
+    return raw_lines.quarantine_flight_lines(_t(spark, tables_dir, "flight_lines"))
+
+
+# Corrections and quality
+
+
+def upsert_flight_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with the whole correction feed applied."""
+    return revisions.upsert_flight_revisions(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "flight_revisions"))
+
+
+def flights_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights as they stood on 2015-07-01 00:00 UTC."""
+    return revisions.flights_as_of(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "flight_revisions"))
+
+
+def late_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections per flight month and how late they arrived."""
+    return revisions.late_revision_report(_t(spark, tables_dir, "flight_revisions"))
+
+
+def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with repeated copies removed."""
+    return quality.dedupe_flights(_t(spark, tables_dir, "flights"))
+
+
+def validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed rows per flight rule."""
+    return quality.validate_flights(
+        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"), _t(spark, tables_dir, "airports")
+    )
+
+
+def orphan_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact codes missing from dimensions and dimension keys never used."""
+    return quality.orphan_keys_report(
+        _t(spark, tables_dir, "flights"),
+        _t(spark, tables_dir, "airlines"),
+        _t(spark, tables_dir, "airports"),
+        _t(spark, tables_dir, "cancellation"),
+    )
+
+
+def validate_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems found in the airport dimension."""
+    return quality.validate_airports(_t(spark, tables_dir, "airports"))
