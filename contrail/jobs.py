@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cancellations, delays, geography, quality, raw_lines, revisions, routes, star
+from contrail.plans import cancellations, delays, geography, quality, raw_lines, revisions, rotations, routes, star
 from contrail.sources.parquet import read_table
 
 
@@ -381,3 +381,31 @@ def orphan_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems found in the airport dimension."""
     return quality.validate_airports(_t(spark, tables_dir, "airports"))
+
+
+# Aircraft rotations
+
+
+def tail_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ground minutes between consecutive legs of each aircraft-day."""
+    return rotations.tail_turnaround(_t(spark, tables_dir, "flights"))
+
+
+def aircraft_daily_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs, cancellations, airports and air time per aircraft-day."""
+    return rotations.aircraft_daily_legs(_t(spark, tables_dir, "flights"))
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How arrival delay carries into the next departure, per carrier."""
+    return rotations.delay_propagation(_t(spark, tables_dir, "flights"))
+
+
+def flight_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-stop same-carrier connections per origin, hub, destination and month."""
+    return rotations.flight_connections(_t(spark, tables_dir, "flights"))
+
+
+def flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled and actual departure and arrival timestamps per flight."""
+    return rotations.flight_timestamps(_t(spark, tables_dir, "flights"))

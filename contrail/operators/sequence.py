@@ -1,0 +1,109 @@
+"""The previous row of each row within its group, under a total order, at any group size.
+
+A window partitioned by the group would put a whole group into one task, so
+a hot group would stall the job. Instead the rows are range-partitioned on
+(group, order) and sorted within each partition, which splits even a single
+hot group across many tasks. Each partition finds its rows' predecessors in
+one sequential Arrow pass; only the first row of a partition can have its
+predecessor elsewhere, namely the last row of the nearest earlier non-empty
+partition. Those last rows form a table of at most one row per partition,
+broadcast to fix up the partition boundaries.
+
+The range-partitioned rows are checkpointed to the shared checkpoint folder so
+that both uses see the same partitions, and a lost executor recomputes
+nothing upstream.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from contrail.session import ensure_checkpoint_dir
+
+PID = "_seq_pid"
+FIRST = "_seq_first"
+
+
+def _local_predecessors(group_cols: list[str], carry_cols: list[str], prefix: str):
+    def run(batches):
+        carried: dict[str, pa.Scalar] | None = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            cols = {name: batch.column(name) for name in batch.schema.names}
+            shifted = {}
+            for name in set(group_cols) | set(carry_cols):
+                arr = cols[name]
+                head = pa.array([carried[name].as_py() if carried else None], type=arr.type)
+                shifted[name] = pa.concat_arrays([head, arr.slice(0, n - 1)])
+            same = None
+            for g in group_cols:
+                eq = pc.fill_null(pc.equal(cols[g], shifted[g]), False)
+                same = eq if same is None else pc.and_(same, eq)
+            first = pa.array([carried is None] + [False] * (n - 1))
+            out_names = list(batch.schema.names)
+            out_arrays = [cols[c] for c in out_names]
+            for c in carry_cols:
+                out_names.append(prefix + c)
+                out_arrays.append(pc.if_else(same, shifted[c], pa.nulls(n, type=cols[c].type)))
+            out_names.append(FIRST)
+            out_arrays.append(first)
+            yield pa.RecordBatch.from_arrays(out_arrays, names=out_names)
+            carried = {name: cols[name][n - 1] for name in set(group_cols) | set(carry_cols)}
+
+    return run
+
+
+def with_predecessor(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    carry_cols: list[str],
+    prefix: str = "prev_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add prefix+c for each carry column, taken from the previous row of the same group.
+
+    order_cols must give a total order within each group (end with a unique
+    key). Rows without a predecessor get nulls. Group columns must be non-null.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(group_cols) + [c for c in order_cols if c not in group_cols]
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    carried = list(dict.fromkeys(list(group_cols) + list(carry_cols)))
+    schema = T.StructType(
+        ranged.schema.fields
+        + [T.StructField(prefix + c, ranged.schema[c].dataType, True) for c in carry_cols]
+        + [T.StructField(FIRST, T.BooleanType(), False)]
+    )
+    local = ranged.mapInArrow(_local_predecessors(list(group_cols), list(carry_cols), prefix), schema)
+
+    # Last row of every non-empty partition, then for each partition the last row before it.
+    in_struct = list(dict.fromkeys(keys + carried))
+    last = ranged.groupBy(PID).agg(F.max(F.struct(*[F.col(c) for c in in_struct])).alias("_last"))
+    before = last.select(
+        F.col(PID).alias("_b_pid"), F.lag("_last").over(Window.orderBy(PID)).alias("_before")
+    ).where(F.col("_before").isNotNull())
+
+    firsts = local.where(F.col(FIRST)).join(F.broadcast(before), F.col(PID) == F.col("_b_pid"), "left")
+    same = F.lit(True)
+    for g in group_cols:
+        same = same & F.coalesce(F.col(g) == F.col(f"_before.{g}"), F.lit(False))
+    fixed = firsts.select(
+        *ranged.columns,
+        *[F.when(same, F.col(f"_before.{c}")).alias(prefix + c) for c in carry_cols],
+    )
+    rest = local.where(~F.col(FIRST)).select(*ranged.columns, *[prefix + c for c in carry_cols])
+    return rest.unionByName(fixed).drop(PID)
