@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cancellations, delays, geography, quality, raw_lines, revisions, rotations, routes, star
+from contrail.plans import cancellations, delays, geography, network, quality, raw_lines, revisions, rotations, routes, star
 from contrail.sources.parquet import read_table
 
 
@@ -409,3 +409,26 @@ def flight_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled and actual departure and arrival timestamps per flight."""
     return rotations.flight_timestamps(_t(spark, tables_dir, "flights"))
+
+
+# Route network
+
+
+def route_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected parts of the operated route network."""
+    return network.route_graph_components(_t(spark, tables_dir, "flights"))
+
+
+def hops_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest legs from JFK to each reachable airport."""
+    return network.hops_from_hub(_t(spark, tables_dir, "flights"))
+
+
+def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of airports over operated flight counts."""
+    return network.airport_pagerank(_t(spark, tables_dir, "flights"))
+
+
+def earliest_arrival_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest scheduled arrival at each airport from JFK on 15 January 2015."""
+    return network.earliest_arrival_from_hub(_t(spark, tables_dir, "flights"))
