@@ -9,7 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cancellations, delays, geography, network, quality, raw_lines, revisions, rotations, routes, star
+from contrail.plans import (
+    cancellations,
+    delays,
+    geography,
+    models,
+    network,
+    quality,
+    raw_lines,
+    revisions,
+    rotations,
+    routes,
+    sketches,
+    star,
+)
 from contrail.sources.parquet import read_table
 
 
@@ -432,3 +445,36 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earliest_arrival_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest scheduled arrival at each airport from JFK on 15 January 2015."""
     return network.earliest_arrival_from_hub(_t(spark, tables_dir, "flights"))
+
+
+# Sketches and models
+
+
+def approx_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of arrival delay per carrier."""
+    return sketches.approx_delay_percentiles(_t(spark, tables_dir, "flights"))
+
+
+def approx_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier and month."""
+    return sketches.approx_distinct_tails(_t(spark, tables_dir, "flights"))
+
+
+def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes carrying at least 0.2% of all flights."""
+    return sketches.heavy_hitter_routes(_t(spark, tables_dir, "flights"))
+
+
+def predict_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted arrival delay of the scored flights."""
+    return models.predict_arrival_delay(_t(spark, tables_dir, "flights"))
+
+
+def predict_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of the scored flights."""
+    return models.predict_cancellation(_t(spark, tables_dir, "flights"))
+
+
+def airport_delay_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin airports in four clusters by mean delay and cancelled share."""
+    return models.airport_delay_clusters(_t(spark, tables_dir, "flights"))
