@@ -2,7 +2,8 @@
 
 A job is a function of (spark, tables_dir). The folder holds <table>.parquet
 for flights, airlines, airports, cancellation, flight_lines and
-flight_revisions. Jobs only build the plan; the caller decides when to act.
+flight_revisions; with fmt='csv' the four star tables are read from header
+CSV files <table>.csv instead. Jobs only build the plan; the caller decides when to act.
 """
 
 from __future__ import annotations
@@ -23,458 +24,483 @@ from contrail.plans import (
     sketches,
     star,
 )
+from contrail.schema import STAR_SCHEMAS
+from contrail.sources.csv import read_csv
 from contrail.sources.parquet import read_table
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A table of the folder: <name>.parquet, or <name>.csv with its declared schema when fmt is 'csv'."""
+    if fmt == "csv":
+        if name in STAR_SCHEMAS:
+            return read_csv(spark, tables_dir, name)
+        raise ValueError(f"{name} has no CSV form")
     return read_table(spark, tables_dir, name)
 
 
 # Delays
 
 
-def above_average_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def above_average_delays(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Top 10 flights with both delays above their table-wide means."""
-    return delays.above_average_delays(_t(spark, tables_dir, "flights"))
+    return delays.above_average_delays(_t(spark, tables_dir, "flights", fmt))
 
 
-def above_average_delays_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def above_average_delays_as_text(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The same top 10, ranked by the delays' decimal text."""
-    return delays.above_average_delays(_t(spark, tables_dir, "flights"), compare_as_text=True)
+    return delays.above_average_delays(_t(spark, tables_dir, "flights", fmt), compare_as_text=True)
 
 
-def monthly_airline_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_airline_delays(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean delays per year, month and carrier."""
-    return delays.monthly_airline_delays(_t(spark, tables_dir, "flights"))
+    return delays.monthly_airline_delays(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_grew_en_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_grew_en_route(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights whose arrival delay exceeds their departure delay, with carrier names."""
-    return delays.delay_grew_en_route(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"))
+    return delays.delay_grew_en_route(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt))
 
 
-def delay_grew_en_route_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_grew_en_route_as_text(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The en-route filter comparing the delays' decimal text."""
     return delays.delay_grew_en_route(
-        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"), compare_as_text=True
+        _t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt), compare_as_text=True
     )
 
 
-def early_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def early_departures(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Ten early departures ranked by scheduled departure minus delay."""
-    return delays.early_departures(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"))
+    return delays.early_departures(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt))
 
 
-def shortest_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shortest_turnaround(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Ten carrier flight numbers with the smallest HHMM arrival minus departure, in SQL."""
     return delays.shortest_turnaround(
-        spark, _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines")
+        spark, _t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt)
     )
 
 
-def weekday_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_arrival_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean arrival delay per day of week."""
-    return delays.weekday_arrival_delay(_t(spark, tables_dir, "flights"))
+    return delays.weekday_arrival_delay(_t(spark, tables_dir, "flights", fmt))
 
 
-def daily_delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_delay_causes(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean minutes of four delay causes per day for the default carrier, origin and month."""
-    return delays.daily_delay_causes(_t(spark, tables_dir, "flights"))
+    return delays.daily_delay_causes(_t(spark, tables_dir, "flights", fmt))
 
 
-def monthly_taxi_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_taxi_times(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean taxi times per carrier and month."""
-    return delays.monthly_taxi_times(_t(spark, tables_dir, "flights"))
+    return delays.monthly_taxi_times(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_histogram(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Arrival delays per carrier in 15-minute bins."""
-    return delays.delay_histogram(_t(spark, tables_dir, "flights"))
+    return delays.delay_histogram(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_percentiles(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Exact nearest-rank median and 90th percentile of arrival delay per carrier."""
-    return delays.delay_percentiles(_t(spark, tables_dir, "flights"))
+    return delays.delay_percentiles(_t(spark, tables_dir, "flights", fmt))
 
 
 # Routes
 
 
-def kpi_cancelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_cancelled(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Cancelled flights of the default selection."""
-    return routes.kpi_cancelled(_t(spark, tables_dir, "flights"))
+    return routes.kpi_cancelled(_t(spark, tables_dir, "flights", fmt))
 
 
-def kpi_diverted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_diverted(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Diverted flights of the default selection."""
-    return routes.kpi_diverted(_t(spark, tables_dir, "flights"))
+    return routes.kpi_diverted(_t(spark, tables_dir, "flights", fmt))
 
 
-def kpi_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_late_arrivals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Late arrivals of the default selection."""
-    return routes.kpi_late_arrivals(_t(spark, tables_dir, "flights"))
+    return routes.kpi_late_arrivals(_t(spark, tables_dir, "flights", fmt))
 
 
-def kpi_late_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_late_departures(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Late departures of the default selection."""
-    return routes.kpi_late_departures(_t(spark, tables_dir, "flights"))
+    return routes.kpi_late_departures(_t(spark, tables_dir, "flights", fmt))
 
 
-def kpi_early_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_early_arrivals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Early arrivals of the default selection."""
-    return routes.kpi_early_arrivals(_t(spark, tables_dir, "flights"))
+    return routes.kpi_early_arrivals(_t(spark, tables_dir, "flights", fmt))
 
 
-def kpi_early_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_early_departures(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Early departures of the default selection."""
-    return routes.kpi_early_departures(_t(spark, tables_dir, "flights"))
+    return routes.kpi_early_departures(_t(spark, tables_dir, "flights", fmt))
 
 
-def kpi_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_on_time(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights of the default selection with both delays exactly zero."""
-    return routes.kpi_on_time(_t(spark, tables_dir, "flights"))
+    return routes.kpi_on_time(_t(spark, tables_dir, "flights", fmt))
 
 
-def route_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_scorecard(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The seven dashboard counts for every carrier, route, month and day."""
-    return routes.route_scorecard(_t(spark, tables_dir, "flights"))
+    return routes.route_scorecard(_t(spark, tables_dir, "flights", fmt))
 
 
-def route_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_cancellations(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Cancellations per carrier name on the default route and month."""
     return routes.route_cancellations(
-        spark, _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"), _t(spark, tables_dir, "airlines")
+        spark, _t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt), _t(spark, tables_dir, "airlines", fmt)
     )
 
 
-def route_diversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_diversions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Diversions per carrier name on the default route."""
     return routes.route_diversions(
-        spark, _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"), _t(spark, tables_dir, "airlines")
+        spark, _t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt), _t(spark, tables_dir, "airlines", fmt)
     )
 
 
-def route_air_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_air_time(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean air time per carrier on the default route-day."""
-    return routes.route_air_time(_t(spark, tables_dir, "flights"))
+    return routes.route_air_time(_t(spark, tables_dir, "flights", fmt))
 
 
-def route_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_airlines(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Carriers on the default route-day."""
-    return routes.route_airlines(_t(spark, tables_dir, "flights"))
+    return routes.route_airlines(_t(spark, tables_dir, "flights", fmt))
 
 
-def route_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_monthly_performance(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Per route and month: volume, cancellations, diversions, late arrivals, mean delays."""
-    return routes.route_monthly_performance(_t(spark, tables_dir, "flights"))
+    return routes.route_monthly_performance(_t(spark, tables_dir, "flights", fmt))
 
 
-def route_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_popularity(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The ten busiest directed routes."""
-    return routes.route_popularity(_t(spark, tables_dir, "flights"))
+    return routes.route_popularity(_t(spark, tables_dir, "flights", fmt))
 
 
-def route_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_competition(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Carriers and Herfindahl index per directed route."""
-    return routes.route_competition(_t(spark, tables_dir, "flights"))
+    return routes.route_competition(_t(spark, tables_dir, "flights", fmt))
 
 
-def schedule_padding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_padding(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean scheduled minus elapsed time per carrier and route."""
-    return routes.schedule_padding(_t(spark, tables_dir, "flights"))
+    return routes.schedule_padding(_t(spark, tables_dir, "flights", fmt))
 
 
-def carrier_airport_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_airport_share(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Carrier shares of departures at each origin airport."""
-    return routes.carrier_airport_share(_t(spark, tables_dir, "flights"))
+    return routes.carrier_airport_share(_t(spark, tables_dir, "flights", fmt))
 
 
-def airport_delay_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_delay_rank(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Origin airports ranked by mean departure delay within each month."""
-    return routes.airport_delay_rank(_t(spark, tables_dir, "flights"))
+    return routes.airport_delay_rank(_t(spark, tables_dir, "flights", fmt))
 
 
-def hourly_departure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_departure_profile(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Volume, cancellations and mean delay by scheduled departure hour."""
-    return routes.hourly_departure_profile(_t(spark, tables_dir, "flights"))
+    return routes.hourly_departure_profile(_t(spark, tables_dir, "flights", fmt))
 
 
-def weekday_hour_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_hour_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean arrival delay by day of week and departure hour."""
-    return routes.weekday_hour_delay(_t(spark, tables_dir, "flights"))
+    return routes.weekday_hour_delay(_t(spark, tables_dir, "flights", fmt))
 
 
-def carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_punctuality(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Late share of measured arrivals per carrier and month."""
-    return routes.carrier_punctuality(_t(spark, tables_dir, "flights"))
+    return routes.carrier_punctuality(_t(spark, tables_dir, "flights", fmt))
 
 
-def monthly_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_volume_trend(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Monthly volume, share of year, mean arrival delay and change from the previous month."""
-    return routes.monthly_volume_trend(_t(spark, tables_dir, "flights"))
+    return routes.monthly_volume_trend(_t(spark, tables_dir, "flights", fmt))
 
 
 # Cancellations
 
 
-def city_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_cancellations(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Cancellations per origin city for the default carrier and month."""
-    return cancellations.city_cancellations(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    return cancellations.city_cancellations(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
 
 
-def airline_cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airline_cancellation_reasons(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Cancellations per carrier and reason label in the default month, zeros included."""
-    return cancellations.airline_cancellation_reasons(_t(spark, tables_dir, "flights"))
+    return cancellations.airline_cancellation_reasons(_t(spark, tables_dir, "flights", fmt))
 
 
-def cancellation_reason_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cancellation_reason_share(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Per month, cancellations by reason and each reason's share."""
-    return cancellations.cancellation_reason_share(_t(spark, tables_dir, "flights"))
+    return cancellations.cancellation_reason_share(_t(spark, tables_dir, "flights", fmt))
 
 
-def disrupted_airport_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def disrupted_airport_days(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Airport-days with a large cancelled share of departures."""
-    return cancellations.disrupted_airport_days(_t(spark, tables_dir, "flights"))
+    return cancellations.disrupted_airport_days(_t(spark, tables_dir, "flights", fmt))
 
 
 # Geography
 
 
-def nearby_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nearby_airports(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Ordered pairs of airports within 100 km."""
-    return geography.nearby_airports(_t(spark, tables_dir, "airports"))
+    return geography.nearby_airports(_t(spark, tables_dir, "airports", fmt))
 
 
-def nearby_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nearby_airport_traffic(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Each airport's departures beside those of its neighbours within 100 km."""
-    return geography.nearby_airport_traffic(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    return geography.nearby_airport_traffic(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
 
 
-def route_distance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_distance_check(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Reported route distances beside the great-circle distance."""
-    return geography.route_distance_check(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    return geography.route_distance_check(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
 
 
-def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_traffic(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights per origin airport name and coordinates."""
-    return geography.airport_traffic(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    return geography.airport_traffic(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
 
 
-def geo_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geo_rollup(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights and cancellations by origin country, state and city with subtotals."""
-    return geography.geo_rollup(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    return geography.geo_rollup(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
 
 
 # Star-wide
 
 
-def enrich_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Every flight with its dimension attributes."""
     return star.enrich_flights(
-        _t(spark, tables_dir, "flights"),
-        _t(spark, tables_dir, "airlines"),
-        _t(spark, tables_dir, "airports"),
-        _t(spark, tables_dir, "cancellation"),
+        _t(spark, tables_dir, "flights", fmt),
+        _t(spark, tables_dir, "airlines", fmt),
+        _t(spark, tables_dir, "airports", fmt),
+        _t(spark, tables_dir, "cancellation", fmt),
     )
 
 
-def airline_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airline_share(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights per carrier name and percentage of all flights."""
-    return star.airline_share(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"))
+    return star.airline_share(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt))
 
 
-def parameter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parameter_domains(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Allowed values of the dashboard parameters."""
-    return star.parameter_domains(_t(spark, tables_dir, "flights"))
+    return star.parameter_domains(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_cube(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights and mean arrival delay over the carrier, origin and month cube."""
-    return star.delay_cube(_t(spark, tables_dir, "flights"))
+    return star.delay_cube(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_by_haul(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_by_haul(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean delays and cancellation rate by haul class."""
-    return star.delay_by_haul(_t(spark, tables_dir, "flights"))
+    return star.delay_by_haul(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_cause_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_cause_totals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Delay minutes by cause per carrier and month."""
-    return star.delay_cause_totals(_t(spark, tables_dir, "flights"))
+    return star.delay_cause_totals(_t(spark, tables_dir, "flights", fmt))
 
 
-def taxi_time_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+def taxi_time_by_airport(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean taxi-out of departures and taxi-in of arrivals per airport."""
-    return star.taxi_time_by_airport(_t(spark, tables_dir, "flights"))
+    return star.taxi_time_by_airport(_t(spark, tables_dir, "flights", fmt))
 
 
-def exact_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exact_distinct_tails(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Exact distinct aircraft per carrier and month."""
-    return star.exact_distinct_tails(_t(spark, tables_dir, "flights"))
+    return star.exact_distinct_tails(_t(spark, tables_dir, "flights", fmt))
 
 
 # Raw on-time lines
 
 
-def read_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Typed flight rows parsed from raw on-time lines."""
-    return raw_lines.read_flight_lines(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.read_flight_lines(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def airline_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airline_departure_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean departure delay per carrier text from raw lines."""
-    return raw_lines.airline_departure_delay(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.airline_departure_delay(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def weekday_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Mean field 12 (taxi-out) per day of week from raw lines."""
-    return raw_lines.weekday_delay(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.weekday_delay(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def weekday_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_totals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Sum of truncated field 12 and record count per day of week from raw lines."""
-    return raw_lines.weekday_totals(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.weekday_totals(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def haul_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def haul_statistics(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flight count and distance totals per haul class from raw lines."""
-    return raw_lines.haul_statistics(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.haul_statistics(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def parse_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_error_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Counts of raw lines whose delay, weekday or field 12 fail to parse."""
-    return raw_lines.parse_error_report(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.parse_error_report(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Unusable raw lines with the reason."""
-    return raw_lines.quarantine_flight_lines(_t(spark, tables_dir, "flight_lines"))
+    return raw_lines.quarantine_flight_lines(_t(spark, tables_dir, "flight_lines", fmt))
 
 
 # Corrections and quality
 
 
-def upsert_flight_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_flight_revisions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights with the whole correction feed applied."""
-    return revisions.upsert_flight_revisions(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "flight_revisions"))
+    return revisions.upsert_flight_revisions(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "flight_revisions", fmt))
 
 
-def flights_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flights_as_of(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights as they stood on 2015-07-01 00:00 UTC."""
-    return revisions.flights_as_of(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "flight_revisions"))
+    return revisions.flights_as_of(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "flight_revisions", fmt))
 
 
-def late_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_revision_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Corrections per flight month and how late they arrived."""
-    return revisions.late_revision_report(_t(spark, tables_dir, "flight_revisions"))
+    return revisions.late_revision_report(_t(spark, tables_dir, "flight_revisions", fmt))
 
 
-def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights with repeated copies removed."""
-    return quality.dedupe_flights(_t(spark, tables_dir, "flights"))
+    return quality.dedupe_flights(_t(spark, tables_dir, "flights", fmt))
 
 
-def validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Failed rows per flight rule."""
     return quality.validate_flights(
-        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"), _t(spark, tables_dir, "airports")
+        _t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt), _t(spark, tables_dir, "airports", fmt)
     )
 
 
-def orphan_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphan_keys_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Fact codes missing from dimensions and dimension keys never used."""
     return quality.orphan_keys_report(
-        _t(spark, tables_dir, "flights"),
-        _t(spark, tables_dir, "airlines"),
-        _t(spark, tables_dir, "airports"),
-        _t(spark, tables_dir, "cancellation"),
+        _t(spark, tables_dir, "flights", fmt),
+        _t(spark, tables_dir, "airlines", fmt),
+        _t(spark, tables_dir, "airports", fmt),
+        _t(spark, tables_dir, "cancellation", fmt),
     )
 
 
-def validate_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_airports(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Problems found in the airport dimension."""
-    return quality.validate_airports(_t(spark, tables_dir, "airports"))
+    return quality.validate_airports(_t(spark, tables_dir, "airports", fmt))
 
 
 # Aircraft rotations
 
 
-def tail_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tail_turnaround(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Ground minutes between consecutive legs of each aircraft-day."""
-    return rotations.tail_turnaround(_t(spark, tables_dir, "flights"))
+    return rotations.tail_turnaround(_t(spark, tables_dir, "flights", fmt))
 
 
-def aircraft_daily_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aircraft_daily_legs(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Legs, cancellations, airports and air time per aircraft-day."""
-    return rotations.aircraft_daily_legs(_t(spark, tables_dir, "flights"))
+    return rotations.aircraft_daily_legs(_t(spark, tables_dir, "flights", fmt))
 
 
-def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_propagation(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """How arrival delay carries into the next departure, per carrier."""
-    return rotations.delay_propagation(_t(spark, tables_dir, "flights"))
+    return rotations.delay_propagation(_t(spark, tables_dir, "flights", fmt))
 
 
-def flight_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flight_connections(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """One-stop same-carrier connections per origin, hub, destination and month."""
-    return rotations.flight_connections(_t(spark, tables_dir, "flights"))
+    return rotations.flight_connections(_t(spark, tables_dir, "flights", fmt))
 
 
-def flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flight_timestamps(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Scheduled and actual departure and arrival timestamps per flight."""
-    return rotations.flight_timestamps(_t(spark, tables_dir, "flights"))
+    return rotations.flight_timestamps(_t(spark, tables_dir, "flights", fmt))
 
 
 # Route network
 
 
-def route_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_graph_components(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Connected parts of the operated route network."""
-    return network.route_graph_components(_t(spark, tables_dir, "flights"))
+    return network.route_graph_components(_t(spark, tables_dir, "flights", fmt))
 
 
-def hops_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hops_from_hub(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Fewest legs from JFK to each reachable airport."""
-    return network.hops_from_hub(_t(spark, tables_dir, "flights"))
+    return network.hops_from_hub(_t(spark, tables_dir, "flights", fmt))
 
 
-def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_pagerank(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """PageRank of airports over operated flight counts."""
-    return network.airport_pagerank(_t(spark, tables_dir, "flights"))
+    return network.airport_pagerank(_t(spark, tables_dir, "flights", fmt))
 
 
-def earliest_arrival_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+def earliest_arrival_from_hub(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Earliest scheduled arrival at each airport from JFK on 15 January 2015."""
-    return network.earliest_arrival_from_hub(_t(spark, tables_dir, "flights"))
+    return network.earliest_arrival_from_hub(_t(spark, tables_dir, "flights", fmt))
 
 
 # Sketches and models
 
 
-def approx_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_delay_percentiles(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per carrier."""
-    return sketches.approx_delay_percentiles(_t(spark, tables_dir, "flights"))
+    return sketches.approx_delay_percentiles(_t(spark, tables_dir, "flights", fmt))
 
 
-def approx_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_tails(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Estimated distinct aircraft per carrier and month."""
-    return sketches.approx_distinct_tails(_t(spark, tables_dir, "flights"))
+    return sketches.approx_distinct_tails(_t(spark, tables_dir, "flights", fmt))
 
 
-def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heavy_hitter_routes(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Routes carrying at least 0.2% of all flights."""
-    return sketches.heavy_hitter_routes(_t(spark, tables_dir, "flights"))
+    return sketches.heavy_hitter_routes(_t(spark, tables_dir, "flights", fmt))
 
 
-def predict_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_arrival_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Predicted arrival delay of the scored flights."""
-    return models.predict_arrival_delay(_t(spark, tables_dir, "flights"))
+    return models.predict_arrival_delay(_t(spark, tables_dir, "flights", fmt))
 
 
-def predict_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_cancellation(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Cancellation probability of the scored flights."""
-    return models.predict_cancellation(_t(spark, tables_dir, "flights"))
+    return models.predict_cancellation(_t(spark, tables_dir, "flights", fmt))
 
 
-def airport_delay_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_delay_clusters(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Origin airports in four clusters by mean delay and cancelled share."""
-    return models.airport_delay_clusters(_t(spark, tables_dir, "flights"))
+    return models.airport_delay_clusters(_t(spark, tables_dir, "flights", fmt))
+
+
+# Snapshots
+
+
+def write_star_snapshot(spark: SparkSession, tables_dir: str, fmt: str = "parquet", snapshot_root: str | None = None) -> DataFrame:
+    """Write the star as a snapshot (flights by year and month) and report the rows written.
+
+    Without snapshot_root the snapshot goes to a new folder below the
+    session's shared folder (spark.checkpoint.dir).
+    """
+    from contrail.session import new_work_dir
+    from contrail.sources.sinks import snapshot_report, write_snapshot
+
+    root = snapshot_root or new_work_dir(spark, "star-snapshot")
+    tables = {name: _t(spark, tables_dir, name, fmt) for name in ("flights", "airlines", "airports", "cancellation")}
+    version = write_snapshot(spark, tables, root)
+    return snapshot_report(spark, root, version)

@@ -91,15 +91,13 @@ def haul_statistics(lines: DataFrame, short_below: int = 500, long_above: int =
     )
 
 
-def parse_error_report(lines: DataFrame) -> DataFrame:
-    """Counts of kept records whose departure delay, weekday or field 12 fail to parse.
+def failed_checks(lines: DataFrame) -> DataFrame:
+    """(check_name, airline, raw_value): one row for every check a kept record fails.
 
-    Rows: 'bad_delay' (non-empty field 11 that is not a strict integer), the
-    same per carrier and raw value as 'bad_delay_value', and
-    'invalid_weekday_record' (field 3 not a strict integer or field 12 not a
-    decimal number, empty counting as invalid). Each record emits the checks it
-    fails and one aggregate counts them, combined map-side before the shuffle.
-    The two totals are always present, 0 when nothing fails.
+    'bad_delay': a non-empty field 11 that is not a strict integer, also emitted
+    per carrier and raw value as 'bad_delay_value'; 'invalid_weekday_record':
+    field 3 not a strict integer or field 12 not a decimal number, empty
+    counting as invalid.
     """
     delay = _f(DEPARTURE_DELAY)
     bad_delay = delay.isNotNull() & (delay != "") & ~is_strict_int(delay)
@@ -117,14 +115,22 @@ def parse_error_report(lines: DataFrame) -> DataFrame:
         ),
         lambda c: c.isNotNull(),
     )
-    counted = (
-        kept_records(lines)
-        .select(F.explode(failed).alias("c"))
-        .select("c.*")
-        .groupBy("check_name", "airline", "raw_value")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    return with_zero_totals(counted)
+    return kept_records(lines).select(F.explode(failed).alias("c")).select("c.*")
+
+
+def count_checks(lines: DataFrame) -> DataFrame:
+    """Records per (check_name, airline, raw_value), combined map-side before the shuffle."""
+    return failed_checks(lines).groupBy("check_name", "airline", "raw_value").agg(F.count(F.lit(1)).alias("records"))
+
+
+def parse_error_report(lines: DataFrame) -> DataFrame:
+    """Counts of kept records whose departure delay, weekday or field 12 fail to parse.
+
+    Each record emits the checks it fails (see failed_checks) and one
+    aggregate counts them. The two totals are always present, 0 when nothing
+    fails; bad_delay_value rows appear for the pairs seen.
+    """
+    return with_zero_totals(count_checks(lines))
 
 
 def with_zero_totals(counted: DataFrame) -> DataFrame:

@@ -69,9 +69,8 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     file's path relative to root. Delivered files are a few megabytes each.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
+        spark.read.option("recursiveFileLookup", True)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     return explode_file_lines(files, root)
@@ -84,10 +83,10 @@ def explode_file_lines(files: DataFrame, root: str) -> DataFrame:
     rel = F.when(at > 0, F.expr(f"substring(path, instr(path, '{tail}') + {len(tail)})")).otherwise(
         F.col("path")
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n$", "")
     return files.select(
         rel.alias("file_name"),
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
 
 

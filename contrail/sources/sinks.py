@@ -101,3 +101,12 @@ def snapshot_report(spark: SparkSession, root: str, version: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 20) -> None:
     """Print the first n rows of a result, the way the batch scripts report."""
     df.show(n, truncate=False)
+
+
+# Rows per flights partition and per dimension, as written by a full snapshot of the star.
+WRITE_STAR_SNAPSHOT_SQL = """
+SELECT 'flights' AS table_name, year, month, count(*) AS rows_written FROM flights GROUP BY year, month
+UNION ALL SELECT 'airlines', NULL, NULL, count(*) FROM airlines
+UNION ALL SELECT 'airports', NULL, NULL, count(*) FROM airports
+UNION ALL SELECT 'cancellation', NULL, NULL, count(*) FROM cancellation
+"""
