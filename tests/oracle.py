@@ -21,8 +21,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    from datetime import datetime, timezone
     from decimal import Decimal
 
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         v = float(v)
     if isinstance(v, float):
