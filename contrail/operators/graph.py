@@ -69,6 +69,7 @@ def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFra
 # Per-node vectors up to this many nodes are broadcast in each round; beyond it the
 # rounds use shuffled joins.
 BROADCAST_NODES = 2_000_000
+ROWS_PER_PARTITION = 2_000_000
 
 
 def pagerank(
@@ -89,37 +90,47 @@ def pagerank(
     below tolerance, which bounds the relative L1 error of the ranks by about
     tolerance * d / (1 - d).
 
-    The vector has one value per node. When the node count is at most
-    BROADCAST_NODES it is broadcast to the partitions of the transition
-    table, so a round shuffles only the partial sums per destination.
+    The transition table is hash-partitioned by destination once (with a
+    zero-weight row per node, so every node is a group) and cached; a round
+    then joins it with the vector and sums per destination without any
+    shuffle. The vector, one value per node, is broadcast when the node count
+    is at most BROADCAST_NODES; otherwise rounds use shuffled joins. The
+    vector is checkpointed at each convergence check.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     w = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = _persist(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     nodes = _persist(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     )
-    small = nodes.count() <= BROADCAST_NODES
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
+    n_nodes = nodes.count()
+    small = n_nodes <= BROADCAST_NODES
+    routes = _persist(
+        w.join(out, "src")
+        .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+        .unionByName(nodes.select(F.lit(None).cast("string").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
+    )
+    # Partitions of about ROWS_PER_PARTITION transitions each, at most the session's shuffle width.
+    width = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = min(width, max(1, -(-routes.count() // ROWS_PER_PARTITION)))
+    trans = routes.repartition(parts, "dst").cache()
+
+    def step(cur: DataFrame) -> DataFrame:
+        vec = F.broadcast(cur) if small else cur
+        return (
+            trans.join(vec, trans["src"] == vec["node"], "left")
+            .groupBy(F.col("dst").alias("node"))
+            .agg((F.lit(1.0) + F.lit(damping) * F.coalesce(F.sum(F.col("z") * F.col("p")), F.lit(0.0))).alias("z"))
+        )
 
     z = _persist(nodes.select("node", F.lit(1.0).alias("z")))
     rounds = 0
-    while rounds < max_rounds:
+    while rounds < max_rounds and n_nodes:
         prev = z
         cur = z
         for _ in range(rounds_per_check):
-            flow = (
-                trans.join(side(cur), trans["src"] == cur["node"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("z") * F.col("p")).alias("flow"))
-            )
-            cur = nodes.join(side(flow), "node", "left").select(
-                "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("z")
-            )
+            cur = step(cur)
         rounds += rounds_per_check
         z = _persist(cur)
         row = (
@@ -129,6 +140,7 @@ def pagerank(
         )
         if row is None or row["t"] is None or row["d"] <= tolerance * row["t"]:
             break
+    trans.unpersist()
     total = z.agg(F.sum("z")).scalar()
     return z.select("node", (F.col("z") / total).alias("rank"))
 

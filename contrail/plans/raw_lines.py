@@ -154,9 +154,8 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def line_status(line: Column) -> Column:
-    """'header', 'short', 'bad_value' or 'ok' for a raw line; the first rule that applies wins."""
-    fields = split_fields(line)
+def line_status(line: Column, fields: Column) -> Column:
+    """'header', 'short', 'bad_value' or 'ok' for a raw line and its split fields; the first rule wins."""
     taxi = F.get(fields, TAXI_OUT_POSITION)
     bad = _non_empty(taxi) & ~is_decimal_text(taxi)
     for pos in NUMERIC_POSITIONS:
@@ -172,7 +171,8 @@ def line_status(line: Column) -> Column:
 
 def classify_flight_lines(lines: DataFrame) -> DataFrame:
     """Every raw line with its status."""
-    return lines.withColumn("reason", line_status(F.col("line")))
+    split = lines.withColumn("_fields", split_fields(F.col("line")))
+    return split.withColumn("reason", line_status(F.col("line"), F.col("_fields"))).drop("_fields")
 
 
 def quarantine_flight_lines(lines: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ from contrail.sources.lines import explode_file_lines, parse_flight_lines
 from contrail.streaming.keyed_table import KeyedTable, replace_by_key
 
 
+# Files taken into one micro-batch at most; a restart resumes with the next unprocessed file.
+FILES_PER_BATCH = 100
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -44,7 +48,7 @@ def _parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: i
 # Route scorecard
 
 
-def run_route_scorecard(spark: SparkSession, source: str, state_root: str, files_per_batch: int = 1) -> None:
+def run_route_scorecard(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep the seven dashboard counts per route, day and carrier up to date as flight files arrive.
 
     The counts live in Spark's state store; each micro-batch emits the groups
@@ -76,7 +80,7 @@ def _with_sequence_time(df: DataFrame) -> DataFrame:
 
 
 def run_revision_dedup(
-    spark: SparkSession, source: str, state_root: str, horizon_revisions: int = 100_000, files_per_batch: int = 1
+    spark: SparkSession, source: str, state_root: str, horizon_revisions: int = 100_000, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Land the correction feed with rows delivered twice dropped, exactly once.
 
@@ -103,7 +107,7 @@ def read_revision_dedup(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def run_daily_revision_counts(
-    spark: SparkSession, source: str, state_root: str, lateness: str = "2 days", files_per_batch: int = 1
+    spark: SparkSession, source: str, state_root: str, lateness: str = "2 days", files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Count distinct revisions per UTC load day and operation as the feed arrives.
 
@@ -164,7 +168,7 @@ def init_flights_table(spark: SparkSession, flights: DataFrame, state_root: str)
     table.merge(_winners(base), 0, lambda current, batch: batch)
 
 
-def run_revision_upsert(spark: SparkSession, source: str, state_root: str, files_per_batch: int = 1) -> None:
+def run_revision_upsert(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Apply the correction feed to the stored flights table, micro-batch by micro-batch.
 
     Each stored row keeps the rank (loaded_at, revision_id) of the revision
@@ -204,7 +208,7 @@ def _line_stream(spark: SparkSession, source: str, files_per_batch: int) -> Data
     return explode_file_lines(files, source)
 
 
-def run_line_ingest(spark: SparkSession, source: str, state_root: str, files_per_batch: int = 1) -> None:
+def run_line_ingest(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Parse raw on-time files as they arrive and append the typed rows, exactly once.
 
     Each file is read whole, so its line numbers are exact; the file sink's
@@ -220,7 +224,7 @@ def read_line_ingest(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.parquet(join_path(state_root, "lines"))
 
 
-def run_parse_errors(spark: SparkSession, source: str, state_root: str, files_per_batch: int = 1) -> None:
+def run_parse_errors(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Maintain the raw-line parse error counts while files arrive; counts are kept in the state store."""
     counted = count_checks(_line_stream(spark, source, files_per_batch))
     table = KeyedTable(spark, join_path(state_root, "errors"), "check_name")
