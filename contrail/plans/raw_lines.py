@@ -150,21 +150,26 @@ def with_zero_totals(counted: DataFrame) -> DataFrame:
 NUMERIC_POSITIONS = [p for p in range(len(ON_TIME_NAMES)) if p not in STRING_POSITIONS and p != TAXI_OUT_POSITION]
 
 
-def _non_empty(c: Column) -> Column:
-    return c.isNotNull() & (c != "")
+def _bad_fields(fields: Column) -> Column:
+    """True when a non-empty numeric field fails its parse; one pass over the array."""
+
+    def bad(value: Column, pos: Column) -> Column:
+        filled = value.isNotNull() & (value != "")
+        return (
+            F.when(pos == TAXI_OUT_POSITION, filled & ~is_decimal_text(value))
+            .when(pos.isin(NUMERIC_POSITIONS), filled & ~is_strict_int(value))
+            .otherwise(F.lit(False))
+        )
+
+    return F.array_contains(F.transform(fields, bad), True)
 
 
 def line_status(line: Column, fields: Column) -> Column:
     """'header', 'short', 'bad_value' or 'ok' for a raw line and its split fields; the first rule wins."""
-    taxi = F.get(fields, TAXI_OUT_POSITION)
-    bad = _non_empty(taxi) & ~is_decimal_text(taxi)
-    for pos in NUMERIC_POSITIONS:
-        v = F.get(fields, pos)
-        bad = bad | (_non_empty(v) & ~is_strict_int(v))
     return (
         F.when(F.upper(line).startswith("YEAR,"), F.lit("header"))
         .when(F.size(fields) < MIN_FIELDS, F.lit("short"))
-        .when(bad, F.lit("bad_value"))
+        .when(_bad_fields(fields), F.lit("bad_value"))
         .otherwise(F.lit("ok"))
     )
 

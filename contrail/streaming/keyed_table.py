@@ -60,15 +60,19 @@ class KeyedTable:
 
     def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Merge one micro-batch: combine(current rows of the touched partitions, batch) becomes those partitions."""
-        keyed = batch.withColumn(PART, F.col(self.partition_col).cast("string"))
-        parts = [r[0] for r in keyed.select(PART).distinct().collect()]
-        if not parts:
-            return
-        current = self.read(parts, before=batch_id)
-        merged = combine(current, batch).withColumn(PART, F.col(self.partition_col).cast("string"))
-        merged.write.mode("overwrite").partitionBy(PART).parquet(join_path(self.root, f"b={batch_id:020d}"))
-        record = self.spark.createDataFrame([(batch_id, parts)], "batch long, parts array<string>")
-        record.coalesce(1).write.mode("append").parquet(join_path(self.root, "_commits"))
+        batch = batch.persist()
+        try:
+            keyed = batch.withColumn(PART, F.col(self.partition_col).cast("string"))
+            parts = [r[0] for r in keyed.select(PART).distinct().collect()]
+            if not parts:
+                return
+            current = self.read(parts, before=batch_id)
+            merged = combine(current, batch).withColumn(PART, F.col(self.partition_col).cast("string"))
+            merged.write.mode("overwrite").partitionBy(PART).parquet(join_path(self.root, f"b={batch_id:020d}"))
+            record = self.spark.createDataFrame([(batch_id, parts)], "batch long, parts array<string>")
+            record.coalesce(1).write.mode("append").parquet(join_path(self.root, "_commits"))
+        finally:
+            batch.unpersist()
 
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
