@@ -127,19 +127,39 @@ def pagerank(
     z = _persist(nodes.select("node", F.lit(1.0).alias("z")))
     rounds = 0
     while rounds < max_rounds and n_nodes:
-        prev = z
         cur = z
-        for _ in range(rounds_per_check):
+        for _ in range(max(1, rounds_per_check - 2)):
             cur = step(cur)
-        rounds += rounds_per_check
-        z = _persist(cur)
-        row = (
-            z.join(prev.withColumnRenamed("z", "old"), "node")
-            .agg(F.sum(F.abs(F.col("z") - F.col("old"))).alias("d"), F.sum("z").alias("t"))
-            .first()
+        a = _persist(cur)
+        b = _persist(step(a))
+        c = _persist(step(b))
+        rounds += max(1, rounds_per_check - 2) + 2
+        diffs = (
+            a.withColumnRenamed("z", "za")
+            .join(b.withColumnRenamed("z", "zb"), "node")
+            .join(c.withColumnRenamed("z", "zc"), "node")
+            .select((F.col("zb") - F.col("za")).alias("d1"), (F.col("zc") - F.col("zb")).alias("d2"), "zc")
         )
-        if row is None or row["t"] is None or row["d"] <= tolerance * row["t"]:
+        row = diffs.agg(
+            F.sum(F.col("d1") * F.col("d2")).alias("d12"),
+            F.sum(F.col("d1") * F.col("d1")).alias("d11"),
+            F.sum(F.abs("d2")).alias("change"),
+            F.sum("zc").alias("total"),
+        ).first()
+        z = c
+        if row is None or row["total"] is None or row["change"] <= tolerance * row["total"]:
             break
+        # The slowest error modes of z = 1 + dP'z decay by exactly d per round (one per closed
+        # class of the graph). When the measured ratio of successive changes is d, the error is
+        # that mode alone and one extrapolation removes it; otherwise (periodic classes give
+        # -d and other roots) the plain iteration continues.
+        ratio = row["d12"] / row["d11"] if row["d11"] else 0.0
+        if abs(ratio - damping) < 1e-4 * damping:
+            z = _persist(
+                b.withColumnRenamed("z", "zb")
+                .join(c, "node")
+                .select("node", (F.col("z") + (F.col("z") - F.col("zb")) * F.lit(damping / (1 - damping))).alias("z"))
+            )
     trans.unpersist()
     total = z.agg(F.sum("z")).scalar()
     return z.select("node", (F.col("z") / total).alias("rank"))

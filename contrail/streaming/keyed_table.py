@@ -68,7 +68,13 @@ class KeyedTable:
                 return
             current = self.read(parts, before=batch_id)
             merged = combine(current, batch).withColumn(PART, F.col(self.partition_col).cast("string"))
-            merged.write.mode("overwrite").partitionBy(PART).parquet(join_path(self.root, f"b={batch_id:020d}"))
+            # One task, and so one file, per touched partition.
+            (
+                merged.repartition(len(parts), PART)
+                .write.mode("overwrite")
+                .partitionBy(PART)
+                .parquet(join_path(self.root, f"b={batch_id:020d}"))
+            )
             record = self.spark.createDataFrame([(batch_id, parts)], "batch long, parts array<string>")
             record.coalesce(1).write.mode("append").parquet(join_path(self.root, "_commits"))
         finally:
