@@ -164,17 +164,30 @@ LIMIT {k}
 """
 
 
-def shortest_turnaround(spark, flights: DataFrame, airlines: DataFrame, k: int = 10) -> DataFrame:
+# The same with clock minutes: the difference modulo a day, so an overnight flight counts
+# its real duration.
+SHORTEST_TURNAROUND_MINUTES_VIEW_SQL = SHORTEST_TURNAROUND_VIEW_SQL.replace(
+    "MIN(arrival_time - departure_time)",
+    "MIN(pmod((arrival_time DIV 100 * 60 + arrival_time % 100) - (departure_time DIV 100 * 60 + departure_time % 100), 1440))",
+)
+
+
+def shortest_turnaround(
+    spark, flights: DataFrame, airlines: DataFrame, k: int = 10, clock_minutes: bool = False
+) -> DataFrame:
     """The k carrier flight numbers with the smallest arrival_time minus departure_time.
 
     The difference is taken on the stored HHMM integers, so overnight flights
-    give large negatives. The tables are exposed as the views `flight` and
-    `airlines` and the answer is SQL; a code without a name keeps its code.
+    give large negatives; with clock_minutes the times are turned into minutes
+    and the difference is taken modulo a day. The tables are exposed as the
+    views `flight` and `airlines` and the answer is SQL; a code without a name
+    keeps its code.
     """
     from contrail.sources.sql import register_views
 
     register_views({"flights": flights, "airlines": airlines})
-    return spark.sql(SHORTEST_TURNAROUND_VIEW_SQL.format(k=int(k)))
+    sql = SHORTEST_TURNAROUND_MINUTES_VIEW_SQL if clock_minutes else SHORTEST_TURNAROUND_VIEW_SQL
+    return spark.sql(sql.format(k=int(k)))
 
 
 SHORTEST_TURNAROUND_SQL = """

@@ -29,19 +29,25 @@ def read_flight_lines(lines: DataFrame) -> DataFrame:
     return parse_flight_lines(lines)
 
 
-def airline_departure_delay(lines: DataFrame) -> DataFrame:
+def airline_departure_delay(lines: DataFrame, airlines: DataFrame | None = None) -> DataFrame:
     """Mean departure delay per carrier text, labelled from the built-in carrier names.
 
     Records whose departure delay is empty or not a strict integer are
     skipped, so a carrier without a valid value has no row. Ordered by code.
+    Given an airlines dimension, its names take precedence over the built-in
+    ones; a code in neither is its own name.
     """
     valid = kept_records(lines).where(is_strict_int(_f(DEPARTURE_DELAY)))
-    return (
-        valid.groupBy(_f(CARRIER).alias("airline"))
-        .agg(F.avg(parse_int(_f(DEPARTURE_DELAY))).alias("avg_departure_delay"))
-        .select("airline", carrier_name("airline").alias("airline_name"), "avg_departure_delay")
-        .orderBy("airline")
+    means = valid.groupBy(_f(CARRIER).alias("airline")).agg(
+        F.avg(parse_int(_f(DEPARTURE_DELAY))).alias("avg_departure_delay")
     )
+    if airlines is None:
+        name = carrier_name("airline")
+    else:
+        names = airlines.select(F.col("iata_code"), F.col("airline").alias("_dim_name"))
+        means = means.join(names, means["airline"] == names["iata_code"], "left")
+        name = F.coalesce(F.col("_dim_name"), carrier_name("airline"))
+    return means.select("airline", name.alias("airline_name"), "avg_departure_delay").orderBy("airline")
 
 
 def _weekday_records(lines: DataFrame) -> DataFrame:

@@ -41,13 +41,19 @@ def scorecard_aggregates() -> list[Column]:
     return [F.count_if(F.coalesce(pred, F.lit(False))).alias(name) for name, pred in scorecard_counts()]
 
 
-def route_day(flights: DataFrame, origin: str, destination: str, month: int, day: int) -> DataFrame:
-    return flights.where(
+def route_day(
+    flights: DataFrame, origin: str, destination: str, month: int, day: int, year: int | None = None
+) -> DataFrame:
+    """Rows of one route on one month and day, in any year unless year is given."""
+    cond = (
         (F.col("origin_airport") == origin)
         & (F.col("destination_airport") == destination)
         & (F.col("month") == month)
         & (F.col("day") == day)
     )
+    if year is not None:
+        cond = cond & (F.col("year") == year)
+    return flights.where(cond)
 
 
 def selection(
@@ -57,9 +63,10 @@ def selection(
     airline: str = DEFAULT_AIRLINE,
     month: int = DEFAULT_MONTH,
     day: int = DEFAULT_DAY,
+    year: int | None = None,
 ) -> DataFrame:
     """Rows of one carrier on one route-day. The filter reaches the Parquet scan."""
-    return route_day(flights, origin, destination, month, day).where(F.col("airline") == airline)
+    return route_day(flights, origin, destination, month, day, year).where(F.col("airline") == airline)
 
 
 def route_kpis(flights: DataFrame, **sel) -> DataFrame:

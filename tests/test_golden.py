@@ -163,3 +163,18 @@ def test_enrich_keeps_every_row(t):
     assert rows(wide.where("flight_number = 4").select("airline_name", "origin_city", "cancellation_description")) == [
         ("Alpha Air", "New York", "Weather")
     ]
+
+
+def test_turnaround_in_clock_minutes(spark, t):
+    got = rows(delays.shortest_turnaround(spark, t["flights"], t["airlines"], k=3, clock_minutes=True))
+    # Flight 3 leaves 23:56 and lands 02:53: 177 minutes, not a negative HHMM difference.
+    assert got[:2] == [("ZZ", 9, 95), ("Alpha Air", 8, 99)]
+    assert ("Alpha Air", 3, 177) in rows(delays.shortest_turnaround(spark, t["flights"], t["airlines"], k=10, clock_minutes=True))
+
+
+def test_year_filter_and_carrier_name_override(spark, t, lines):
+    assert rows(routes.route_kpis(t["flights"], year=2016)) == [(0, 0, 0, 0, 0, 0, 0)]
+    assert rows(routes.route_kpis(t["flights"], year=2015)) == [(1, 0, 1, 1, 1, 1, 1)]
+    named = rows(raw_lines.airline_departure_delay(lines, t["airlines"]).select("airline", "airline_name"))
+    assert named == [("AA", "Alpha Air"), ("DL", "Dune Lines"), ("ZZ", "ZZ")]
+    assert rows(raw_lines.airline_departure_delay(lines).select("airline_name")) == [("American Airlines",), ("Delta Airlines",), ("ZZ",)]
