@@ -185,13 +185,10 @@ def orphan_keys_report(
         part = dims[dim].select(F.lit(rel).alias("relation"), F.col(key).alias("value"), F.lit(True).alias("known"))
         keys = part if keys is None else keys.unionByName(part)
     joined = used.join(keys, ["relation", "value"], "full")
-    missing = joined.where(F.col("known").isNull()).select(
-        "relation", F.lit("missing").alias("kind"), "value", F.col("n").alias("flights")
-    )
-    unused = joined.where(F.col("n").isNull()).select(
-        "relation", F.lit("unused").alias("kind"), "value", F.lit(0).cast("long").alias("flights")
-    )
-    return missing.unionByName(unused)
+    kind = F.when(F.col("known").isNull(), F.lit("missing")).when(F.col("n").isNull(), F.lit("unused"))
+    return joined.select(
+        "relation", kind.alias("kind"), "value", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("flights")
+    ).where(F.col("kind").isNotNull())
 
 
 def _orphan_sql() -> str:
