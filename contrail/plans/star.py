@@ -65,10 +65,8 @@ LEFT JOIN cancellation c ON f.cancellation_reason = c.cancellation_reason
 def airline_share(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Flights per carrier name and their percentage of all flights (0..100).
 
-    Counted per code first; the total is taken over the per-name rows.
+    Counted per code first; the total is a scalar subquery over those counts.
     """
-    from pyspark.sql import Window
-
     per_code = flights.groupBy("airline").agg(F.count(F.lit(1)).alias("n"))
     names = airlines.select("iata_code", F.col("airline").alias("airline_name"))
     per_name = (
@@ -76,7 +74,7 @@ def airline_share(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         .groupBy("airline_name")
         .agg(F.sum("n").cast("long").alias("flights"))
     )
-    total = F.sum("flights").over(Window.partitionBy())
+    total = per_code.agg(F.sum("n")).scalar()
     return per_name.withColumn("pct_of_total", F.col("flights") * 100.0 / total)
 
 

@@ -43,6 +43,9 @@ def test_report_layouts_and_no_overwrite(spark, scratch, tables):
     assert text and all("\tTotal Flights: " in t and ", Avg Distance: " in t for t in text)
     with pytest.raises(Exception):
         write_report(raw_lines.haul_statistics(lines), path, "haul", ["haul"])
+    apath = scratch + "/airline"
+    write_report(raw_lines.airline_departure_delay(lines), apath, "airline_delay", ["airline"])
+    assert all(len(r.value.split("\t")) == 2 for r in spark.read.text(apath).collect())
     wpath = scratch + "/weekday"
     write_report(raw_lines.weekday_delay(lines), wpath, "weekday_delay", ["day_of_week"])
     assert all(r.value.startswith("Day of Week: ") and "\tAverage Delay: " in r.value for r in spark.read.text(wpath).collect())
