@@ -504,3 +504,16 @@ def write_star_snapshot(spark: SparkSession, tables_dir: str, fmt: str = "parque
     tables = {name: _t(spark, tables_dir, name, fmt) for name in ("flights", "airlines", "airports", "cancellation")}
     version = write_snapshot(spark, tables, root)
     return snapshot_report(spark, root, version)
+
+
+# Trends and utilisation
+
+
+def route_delay_trend(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Weekly flights and mean arrival delay per route with the week-on-week change."""
+    return routes.route_delay_trend(_t(spark, tables_dir, "flights", fmt))
+
+
+def tail_utilisation(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Days flown, legs and block minutes per aircraft and month."""
+    return rotations.tail_utilisation(_t(spark, tables_dir, "flights", fmt))

@@ -449,3 +449,34 @@ SELECT a.year, a.month, a.flights, a.flights / sum(a.flights) OVER (PARTITION BY
        a.avg_arrival_delay, a.flights - b.flights AS change_from_previous
 FROM m a LEFT JOIN m b ON a.year = b.year AND b.month = a.month - 1
 """
+
+
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Per directed route and week: flights, mean arrival delay and its change from the week before.
+
+    week_start is the Monday of the flight date's week. The change is null
+    when the route had no flights in the previous week. The window runs over
+    one route's weeks only, at most 53 rows a year.
+    """
+    week = F.date_trunc("week", F.make_date("year", "month", "day")).cast("date")
+    weeks = flights.groupBy("origin_airport", "destination_airport", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("arrival_delay").alias("avg_arrival_delay")
+    )
+    w = Window.partitionBy("origin_airport", "destination_airport").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev_delay = F.lag("avg_arrival_delay").over(w)
+    return weeks.withColumn(
+        "change_from_previous_week",
+        F.when(F.date_add(prev_week, 7) == F.col("week_start"), F.col("avg_arrival_delay") - prev_delay),
+    )
+
+
+ROUTE_DELAY_TREND_SQL = """
+WITH w AS (
+  SELECT origin_airport, destination_airport, CAST(date_trunc('week', make_date(year, month, day)) AS DATE) AS week_start,
+         count(*) AS flights, avg(arrival_delay) AS avg_arrival_delay
+  FROM flights GROUP BY 1, 2, 3)
+SELECT a.*, a.avg_arrival_delay - b.avg_arrival_delay AS change_from_previous_week
+FROM w a LEFT JOIN w b ON a.origin_airport = b.origin_airport AND a.destination_airport = b.destination_airport
+  AND b.week_start = a.week_start - INTERVAL 7 DAY
+"""
