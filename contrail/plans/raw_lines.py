@@ -201,7 +201,7 @@ def split_flight_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-# Reference SQL (DuckDB) over the view flight_lines. Lists are 1-based there.
+# SQL (DuckDB) stating what the raw-line jobs return, over the view flight_lines. Lists are 1-based there.
 KEPT_LINES_SQL = """
 WITH split AS (
   SELECT file_name, line_number, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f
