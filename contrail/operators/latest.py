@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are identical copies."""
-    return df.dropDuplicates([key])
+    """One row per key, for tables whose rows sharing a key are identical copies.
+
+    Copies agree in every column, so removing repeated whole rows is the same
+    as keeping one row per key; it runs as a hash aggregate with map-side
+    combining, where a keep-first per key would need a sort. Select the needed
+    columns (the key among them) and filter before calling it: columns cannot
+    be pruned through the deduplication afterwards.
+    """
+    if key not in df.columns:
+        raise ValueError(f"{key} must be among the columns")
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, key: str, value: Column, order: Column, name: str = "latest") -> DataFrame:

@@ -29,8 +29,14 @@ DELAY_LEVELS: list[list[str]] = [
 MIN_SUPPORT = 30
 
 
+MODEL_COLUMNS = [
+    "id", "year", "month", "day", "airline", "tail_number", "origin_airport", "destination_airport",
+    "scheduled_departure", "cancelled", "diverted", "arrival_delay",
+]
+
+
 def _split(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    legs = one_per_key(flights, "id").withColumn("hour", departure_hour("scheduled_departure"))
+    legs = one_per_key(flights.select(*MODEL_COLUMNS), "id").withColumn("hour", departure_hour("scheduled_departure"))
     return legs.where(F.col("id") % 5 != 0), legs.where(F.col("id") % 5 == 0)
 
 

@@ -60,7 +60,7 @@ def earliest_arrival_from_hub(
 
     day_flights = flights.where(
         (F.col("cancelled") == 0) & (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
-    ).dropDuplicates(["id"])
+    ).select("id", "origin_airport", "destination_airport", "scheduled_departure", "scheduled_arrival").distinct()
     midnight = F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(day), F.lit(0), F.lit(0), F.lit(0))
     dep_m, arr_m = clock_minutes("scheduled_departure"), clock_minutes("scheduled_arrival")
     legs = day_flights.select(

@@ -102,7 +102,11 @@ def utc_date(ts) -> F.Column:
 
 def late_revision_report(revisions: DataFrame, late_after_days: int = 60) -> DataFrame:
     """Per flight month: corrections that arrived, those later than late_after_days, and the latest."""
-    counted = revisions.where(F.col("op").isin("U", "I")).dropDuplicates(["revision_id"])
+    counted = (
+        revisions.where(F.col("op").isin("U", "I"))
+        .select("revision_id", "year", "month", "day", "loaded_at")
+        .distinct()
+    )
     flight_date = F.make_date("year", "month", "day")
     lateness = F.datediff(utc_date(F.col("loaded_at")), flight_date)
     return (
