@@ -26,3 +26,8 @@ def hhmm_is_valid(hhmm: Column | str) -> Column:
     """True when the value is a clock time 0..2400 whose last two digits are at most 59."""
     c = _col(hhmm)
     return (c >= 0) & (c <= 2400) & (F.pmod(c, F.lit(100)) <= 59)
+
+
+def flight_date(year: Column | str = "year", month: Column | str = "month", day: Column | str = "day") -> Column:
+    """The calendar date of year, month and day; null for an impossible date instead of an error."""
+    return F.try_make_timestamp_ntz(_col(year), _col(month), _col(day), F.lit(0), F.lit(0), F.lit(0)).cast("date")

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.clock import flight_date
 from contrail.operators.latest import latest_per_key
 from contrail.schema import ON_TIME_NAMES
 
@@ -107,8 +108,7 @@ def late_revision_report(revisions: DataFrame, late_after_days: int = 60) -> Dat
         .select("revision_id", "year", "month", "day", "loaded_at")
         .distinct()
     )
-    flight_date = F.make_date("year", "month", "day")
-    lateness = F.datediff(utc_date(F.col("loaded_at")), flight_date)
+    lateness = F.datediff(utc_date(F.col("loaded_at")), flight_date())
     return (
         counted.select("year", "month", lateness.alias("lateness_days"))
         .groupBy("year", "month")

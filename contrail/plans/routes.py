@@ -458,7 +458,9 @@ def route_delay_trend(flights: DataFrame) -> DataFrame:
     when the route had no flights in the previous week. The window runs over
     one route's weeks only, at most 53 rows a year.
     """
-    week = F.date_trunc("week", F.make_date("year", "month", "day")).cast("date")
+    from contrail.functions.clock import flight_date
+
+    week = F.date_trunc("week", flight_date()).cast("date")
     weeks = flights.groupBy("origin_airport", "destination_airport", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("flights"), F.avg("arrival_delay").alias("avg_arrival_delay")
     )

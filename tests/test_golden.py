@@ -178,3 +178,12 @@ def test_year_filter_and_carrier_name_override(spark, t, lines):
     named = rows(raw_lines.airline_departure_delay(lines, t["airlines"]).select("airline", "airline_name"))
     assert named == [("AA", "Alpha Air"), ("DL", "Dune Lines"), ("ZZ", "ZZ")]
     assert rows(raw_lines.airline_departure_delay(lines).select("airline_name")) == [("American Airlines",), ("Delta Airlines",), ("ZZ",)]
+
+
+def test_flight_date_is_null_for_impossible_dates(spark):
+    from contrail.functions.clock import clock_minutes, flight_date
+
+    df = spark.createDataFrame([(2015, 2, 30, 2400), (2015, 2, 28, 5)], "year int, month int, day int, hhmm int")
+    got = [(r[0], r[1]) for r in df.select(flight_date(), clock_minutes("hhmm")).collect()]
+    assert got[0] == (None, 0)
+    assert str(got[1][0]) == "2015-02-28" and got[1][1] == 5
