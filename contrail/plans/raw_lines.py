@@ -296,3 +296,11 @@ SELECT * FROM r WHERE reason <> 'ok'
 
 
 QUARANTINE_FLIGHT_LINES_SQL = _quarantine_sql()
+
+
+def write_line_split(spark, lines: DataFrame, root: str) -> str:
+    """Write the typed ok rows ('flights') and the quarantined lines ('quarantine') as one committed version."""
+    from contrail.sources.tables import write_versioned
+
+    ok, bad = split_flight_lines(lines)
+    return write_versioned(spark, root, {"flights": ok, "quarantine": bad})

@@ -114,16 +114,27 @@ def run_daily_revision_counts(
     Rows may arrive out of loaded_at order by less than `lateness`; the
     watermark trails by that much, so no row is late, and a day's window is
     final (and its state dropped) once the watermark passes its end. Updated
-    windows replace their rows in the result table.
+    windows replace their rows in the result table, which is always current;
+    a second query appends each window once, when it closes.
     """
-    feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch).withWatermark("loaded_at", lateness)
-    unique = feed.dropDuplicatesWithinWatermark(["revision_id"])
-    counts = unique.groupBy(F.window("loaded_at", "1 day").alias("w"), "op").agg(F.count(F.lit(1)).alias("revisions"))
-    out = counts.select(F.col("w.start").alias("window_start"), "op", "revisions")
+    def counts() -> DataFrame:
+        feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch).withWatermark("loaded_at", lateness)
+        unique = feed.dropDuplicatesWithinWatermark(["revision_id"])
+        per_day = unique.groupBy(F.window("loaded_at", "1 day").alias("w"), "op").agg(F.count(F.lit(1)).alias("revisions"))
+        return per_day.select(F.col("w.start").alias("window_start"), "op", "revisions")
+
     table = KeyedTable(spark, join_path(state_root, "daily"), "op")
     combine = replace_by_key(["window_start", "op"])
-    writer = out.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
+    writer = counts().writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
     _run(writer, join_path(state_root, "_checkpoint"))
+    # Closed days: each window is appended once, when the watermark passes its end.
+    final = counts().writeStream.outputMode("append").format("parquet").option("path", join_path(state_root, "closed"))
+    _run(final, join_path(state_root, "_checkpoint_closed"))
+
+
+def read_closed_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFrame:
+    """The days whose windows the watermark has closed, each written once."""
+    return spark.read.schema("window_start timestamp, op string, revisions bigint").parquet(join_path(state_root, "closed"))
 
 
 def read_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFrame:

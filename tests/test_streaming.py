@@ -98,3 +98,30 @@ def test_keyed_table_merge_is_idempotent(spark, scratch):
     table.merge(second, 1, combine)
     table.merge(second, 1, combine)
     assert sorted(tuple(r) for r in table.read().select("k", "p", "v").collect()) == [(1, "a", 1), (2, "a", 20), (3, "b", 3)]
+
+
+def test_daily_revision_counts_stream(spark, scratch, tables):
+    revs = read_table(spark, tables, "flight_revisions")
+    landing, state = scratch + "/landing", scratch + "/state"
+    revs.orderBy("loaded_at").coalesce(1).write.parquet(landing + "/arrival_0")
+    feeds.run_daily_revision_counts(spark, landing, state)
+    feeds.run_daily_revision_counts(spark, landing, state)
+    want = (
+        revs.groupBy(F.window("loaded_at", "1 day").start.alias("window_start"), "op")
+        .agg(F.countDistinct("revision_id").alias("revisions"))
+    )
+    got = feeds.read_daily_revision_counts(spark, state)
+    assert _sorted(got, want.columns) == _sorted(want, want.columns)
+    closed = _sorted(feeds.read_closed_daily_revision_counts(spark, state), want.columns)
+    assert closed and set(closed) <= set(_sorted(want, want.columns))
+    assert len(closed) == len(set(closed))
+
+
+def test_line_split_writer(spark, scratch, tables):
+    from contrail.sources.tables import read_versioned
+
+    lines = read_table(spark, tables, "flight_lines")
+    raw_lines.write_line_split(spark, lines, scratch + "/split")
+    ok = read_versioned(spark, scratch + "/split", "flights")
+    bad = read_versioned(spark, scratch + "/split", "quarantine")
+    assert ok.count() + bad.count() == lines.count()
