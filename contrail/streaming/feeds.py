@@ -3,9 +3,10 @@
 Every job takes a source folder that files arrive in and a state root (a
 folder below the shared checkpoint folder in a cluster). `run_*` processes
 all files available now and returns when done, so it can be scheduled
-repeatedly; a stop or crash at any point is recovered from the checkpoint on
-the next run, and files that arrived in between are picked up. `read_*`
-returns the current result.
+repeatedly; with processing_time (for example "1 minute") it instead starts
+a continuous query and returns its handle. A stop or crash at any point is
+recovered from the checkpoint on the next start, and files that arrived in
+between are picked up. `read_*` returns the current result.
 
 Exactly-once: appends go through Spark's file sink, whose commit log drops
 partial batches; updated aggregates and the revision upsert go through
@@ -29,11 +30,16 @@ from contrail.streaming.keyed_table import KeyedTable, replace_by_key
 FILES_PER_BATCH = 100
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, processing_time: str | None = None):
+    """Run until the available input is processed, or, with processing_time, start and return the query."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def _parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
@@ -48,7 +54,13 @@ def _parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: i
 # Route scorecard
 
 
-def run_route_scorecard(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+def run_route_scorecard(
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    processing_time: str | None = None,
+):
     """Keep the seven dashboard counts per route, day and carrier up to date as flight files arrive.
 
     The counts live in Spark's state store; each micro-batch emits the groups
@@ -59,7 +71,7 @@ def run_route_scorecard(spark: SparkSession, source: str, state_root: str, files
     combine = replace_by_key(SCORECARD_KEYS)
     counts = _parquet_stream(spark, source, FLIGHTS, files_per_batch).groupBy(*SCORECARD_KEYS).agg(*scorecard_aggregates())
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
-    _run(writer, join_path(state_root, "_checkpoint"))
+    return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_route_scorecard(spark: SparkSession, state_root: str) -> DataFrame:
@@ -80,8 +92,13 @@ def _with_sequence_time(df: DataFrame) -> DataFrame:
 
 
 def run_revision_dedup(
-    spark: SparkSession, source: str, state_root: str, horizon_revisions: int = 100_000, files_per_batch: int = FILES_PER_BATCH
-) -> None:
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    horizon_revisions: int = 100_000,
+    files_per_batch: int = FILES_PER_BATCH,
+    processing_time: str | None = None,
+):
     """Land the correction feed with rows delivered twice dropped, exactly once.
 
     A copy arrives within a few rows of the first delivery, so deduplication
@@ -96,7 +113,7 @@ def run_revision_dedup(
         .drop("_seq_at")
     )
     writer = unique.writeStream.format("parquet").option("path", join_path(state_root, "revisions"))
-    _run(writer, join_path(state_root, "_checkpoint"))
+    return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_revision_dedup(spark: SparkSession, state_root: str) -> DataFrame:
@@ -107,8 +124,13 @@ def read_revision_dedup(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def run_daily_revision_counts(
-    spark: SparkSession, source: str, state_root: str, lateness: str = "2 days", files_per_batch: int = FILES_PER_BATCH
-) -> None:
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    lateness: str = "2 days",
+    files_per_batch: int = FILES_PER_BATCH,
+    processing_time: str | None = None,
+):
     """Count distinct revisions per UTC load day and operation as the feed arrives.
 
     Rows may arrive out of loaded_at order by less than `lateness`; the
@@ -126,10 +148,11 @@ def run_daily_revision_counts(
     table = KeyedTable(spark, join_path(state_root, "daily"), "op")
     combine = replace_by_key(["window_start", "op"])
     writer = counts().writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
-    _run(writer, join_path(state_root, "_checkpoint"))
+    updated = _run(writer, join_path(state_root, "_checkpoint"), processing_time)
     # Closed days: each window is appended once, when the watermark passes its end.
     final = counts().writeStream.outputMode("append").format("parquet").option("path", join_path(state_root, "closed"))
-    _run(final, join_path(state_root, "_checkpoint_closed"))
+    closed = _run(final, join_path(state_root, "_checkpoint_closed"), processing_time)
+    return [updated, closed] if processing_time is not None else None
 
 
 def read_closed_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFrame:
@@ -179,7 +202,13 @@ def init_flights_table(spark: SparkSession, flights: DataFrame, state_root: str)
     table.merge(_winners(base), 0, lambda current, batch: batch)
 
 
-def run_revision_upsert(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+def run_revision_upsert(
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    processing_time: str | None = None,
+):
     """Apply the correction feed to the stored flights table, micro-batch by micro-batch.
 
     Each stored row keeps the rank (loaded_at, revision_id) of the revision
@@ -198,7 +227,7 @@ def run_revision_upsert(spark: SparkSession, source: str, state_root: str, files
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(_winners(batch), batch_id + 1, _combine_revisions)
 
-    _run(feed.writeStream.foreachBatch(apply), join_path(state_root, "_checkpoint"))
+    return _run(feed.writeStream.foreachBatch(apply), join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_revision_upsert(spark: SparkSession, state_root: str) -> DataFrame:
@@ -219,7 +248,13 @@ def _line_stream(spark: SparkSession, source: str, files_per_batch: int) -> Data
     return explode_file_lines(files, source)
 
 
-def run_line_ingest(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+def run_line_ingest(
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    processing_time: str | None = None,
+):
     """Parse raw on-time files as they arrive and append the typed rows, exactly once.
 
     Each file is read whole, so its line numbers are exact; the file sink's
@@ -228,20 +263,26 @@ def run_line_ingest(spark: SparkSession, source: str, state_root: str, files_per
     """
     rows = parse_flight_lines(_line_stream(spark, source, files_per_batch))
     writer = rows.writeStream.format("parquet").option("path", join_path(state_root, "lines"))
-    _run(writer, join_path(state_root, "_checkpoint"))
+    return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_line_ingest(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.parquet(join_path(state_root, "lines"))
 
 
-def run_parse_errors(spark: SparkSession, source: str, state_root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+def run_parse_errors(
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    processing_time: str | None = None,
+):
     """Maintain the raw-line parse error counts while files arrive; counts are kept in the state store."""
     counted = count_checks(_line_stream(spark, source, files_per_batch))
     table = KeyedTable(spark, join_path(state_root, "errors"), "check_name")
     combine = replace_by_key(["check_name", "airline", "raw_value"])
     writer = counted.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
-    _run(writer, join_path(state_root, "_checkpoint"))
+    return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_parse_errors(spark: SparkSession, state_root: str) -> DataFrame:

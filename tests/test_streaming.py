@@ -125,3 +125,18 @@ def test_line_split_writer(spark, scratch, tables):
     ok = read_versioned(spark, scratch + "/split", "flights")
     bad = read_versioned(spark, scratch + "/split", "quarantine")
     assert ok.count() + bad.count() == lines.count()
+
+
+def test_continuous_scorecard_query(spark, scratch, tables):
+    flights = read_table(spark, tables, "flights")
+    landing, state = scratch + "/landing", scratch + "/state"
+    flights.where("month <= 6").coalesce(1).write.parquet(landing + "/arrival_0")
+    query = feeds.run_route_scorecard(spark, landing, state, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        flights.where("month > 6").coalesce(1).write.parquet(landing + "/arrival_1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = routes.route_scorecard(flights)
+    assert _sorted(feeds.read_route_scorecard(spark, state), want.columns) == _sorted(want, want.columns)
