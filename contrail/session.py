@@ -35,3 +35,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def join_path(root: str, name: str) -> str:
     """Join a directory and a name, whether or not the directory ends with a slash."""
     return root.rstrip("/") + "/" + name
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Session settings for a run over input_bytes of Parquet on `cores` executor cores.
+
+    Shuffle partitions start at about partition_bytes of input each (and at
+    least two per core); adaptive execution then coalesces small partitions,
+    splits skewed ones in joins and turns joins with a small runtime side into
+    broadcasts. Pass the result to SparkSession.builder.config before the
+    session starts; the library never changes a running session's settings.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

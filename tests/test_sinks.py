@@ -104,3 +104,13 @@ def test_views_and_bound_parameters(spark, tables):
     register_views({"flights": read_table(spark, tables, "flights")})
     n = parameterized_sql(spark, "SELECT count(*) AS n FROM flight WHERE origin_airport = :o", o="JFK").first().n
     assert n == read_table(spark, tables, "flights").where("origin_airport = 'JFK'").count()
+
+
+def test_scale_settings_size_partitions():
+    from contrail.session import scale_settings
+
+    small = scale_settings(10 << 20, cores=8)
+    big = scale_settings(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
