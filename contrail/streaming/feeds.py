@@ -95,7 +95,7 @@ def run_revision_dedup(
     spark: SparkSession,
     source: str,
     state_root: str,
-    horizon_revisions: int = 100_000,
+    horizon_revisions: int = 1_000_000,
     files_per_batch: int = FILES_PER_BATCH,
     processing_time: str | None = None,
 ):
@@ -104,7 +104,9 @@ def run_revision_dedup(
     A copy arrives within a few rows of the first delivery, so deduplication
     state only needs to remember recent revision ids: the feed sequence number
     serves as event time and the watermark keeps the last horizon_revisions of
-    them. Output is appended through the file sink.
+    them. Sequence numbers grow along the feed; a row more than
+    horizon_revisions behind the newest one seen would count as late. Output
+    is appended through the file sink.
     """
     feed = _with_sequence_time(_parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch))
     unique = (
