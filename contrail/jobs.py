@@ -517,3 +517,13 @@ def route_delay_trend(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
 def tail_utilisation(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Days flown, legs and block minutes per aircraft and month."""
     return rotations.tail_utilisation(_t(spark, tables_dir, "flights", fmt))
+
+
+def delay_cause_share(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Delay minutes by cause and their share per carrier."""
+    return star.delay_cause_share(_t(spark, tables_dir, "flights", fmt))
+
+
+def carrier_on_time_rate(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Share of measured arrivals less than 15 minutes late, per carrier and month."""
+    return star.carrier_on_time_rate(_t(spark, tables_dir, "flights", fmt))

@@ -216,3 +216,63 @@ def exact_distinct_tails(flights: DataFrame) -> DataFrame:
 EXACT_DISTINCT_TAILS_SQL = """
 SELECT airline, month, count(DISTINCT tail_number) AS tails, count(*) AS flights FROM flights GROUP BY 1, 2
 """
+
+
+def delay_cause_share(flights: DataFrame) -> DataFrame:
+    """Each carrier's delay minutes by cause and the cause's share of the carrier's cause minutes.
+
+    Five rows per carrier with cause minutes; share is null when the carrier
+    has no cause minutes at all. Shares of a carrier add up to 1.
+    """
+    totals = flights.groupBy("airline").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DELAY_CAUSES]
+    )
+    all_minutes = sum((F.col(c) for c in DELAY_CAUSES[1:]), F.col(DELAY_CAUSES[0]))
+    long_form = totals.withColumn("_all", all_minutes).select(
+        "airline",
+        "_all",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("cause"), F.col(c).alias("minutes")) for c in DELAY_CAUSES])),
+    )
+    return long_form.select(
+        "airline", "cause", "minutes", F.when(F.col("_all") > 0, F.col("minutes") / F.col("_all")).alias("share")
+    )
+
+
+DELAY_CAUSE_SHARE_SQL = " UNION ALL ".join(
+    f"SELECT airline, '{c}' AS cause, CAST(coalesce(sum({c}), 0) AS BIGINT) AS minutes, "
+    f"CASE WHEN coalesce(sum(air_system_delay), 0) + coalesce(sum(security_delay), 0) + coalesce(sum(airline_delay), 0) "
+    f"+ coalesce(sum(late_aircraft_delay), 0) + coalesce(sum(weather_delay), 0) > 0 THEN coalesce(sum({c}), 0) / "
+    f"(coalesce(sum(air_system_delay), 0) + coalesce(sum(security_delay), 0) + coalesce(sum(airline_delay), 0) "
+    f"+ coalesce(sum(late_aircraft_delay), 0) + coalesce(sum(weather_delay), 0)) END AS share FROM flights GROUP BY airline"
+    for c in DELAY_CAUSES
+)
+
+ON_TIME_GRACE_MINUTES = 15
+
+
+def carrier_on_time_rate(flights: DataFrame, grace_minutes: int = ON_TIME_GRACE_MINUTES) -> DataFrame:
+    """Per carrier and month: flights, measured arrivals, arrivals within the grace and the on-time rate.
+
+    A measured arrival (non-null arrival delay) is on time when it is less
+    than grace_minutes late; cancelled and diverted flights have no arrival
+    delay and are counted only in flights. The rate is null without measured
+    arrivals.
+    """
+    arr = F.col("arrival_delay")
+    return (
+        flights.groupBy("airline", "month")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count(arr).alias("measured"),
+            F.count_if(F.coalesce(arr < grace_minutes, F.lit(False))).alias("on_time"),
+        )
+        .withColumn("on_time_rate", F.when(F.col("measured") > 0, F.col("on_time") / F.col("measured")))
+    )
+
+
+CARRIER_ON_TIME_RATE_SQL = """
+SELECT airline, month, count(*) AS flights, count(arrival_delay) AS measured,
+  count(*) FILTER (WHERE arrival_delay < 15) AS on_time,
+  CASE WHEN count(arrival_delay) > 0 THEN (count(*) FILTER (WHERE arrival_delay < 15)) / count(arrival_delay) END AS on_time_rate
+FROM flights GROUP BY 1, 2
+"""
