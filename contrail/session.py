@@ -43,8 +43,9 @@ def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 2
     Shuffle partitions start at about partition_bytes of input each (and at
     least two per core); adaptive execution then coalesces small partitions,
     splits skewed ones in joins and turns joins with a small runtime side into
-    broadcasts. Pass the result to SparkSession.builder.config before the
-    session starts; the library never changes a running session's settings.
+    broadcasts. Streaming state goes to the RocksDB state store. Pass the
+    result to SparkSession.builder.config before the session starts; the
+    library never changes a running session's settings.
     """
     partitions = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
@@ -55,4 +56,7 @@ def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 2
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (scorecard counts, dedup keys, windows) kept off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
