@@ -45,6 +45,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = new
         if changed.isEmpty():
             break
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -63,6 +65,8 @@ def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFra
             break
         visited = _persist(visited.unionByName(fresh))
         frontier = fresh.select("node")
+    else:
+        raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
     return visited
 
 
@@ -149,6 +153,8 @@ def pagerank(
         z = c
         if row is None or row["total"] is None or row["change"] <= tolerance * row["total"]:
             break
+        if rounds >= max_rounds:
+            raise RuntimeError(f"PageRank did not reach tolerance {tolerance} in {max_rounds} rounds")
         # The slowest error modes of z = 1 + dP'z decay by exactly d per round (one per closed
         # class of the graph). When the measured ratio of successive changes is d, the error is
         # that mode alone and one extrapolation removes it; otherwise (periodic classes give
@@ -205,4 +211,6 @@ def earliest_arrivals(legs: DataFrame, source: str, start_at, min_connection_min
         best = new
         if improved.isEmpty():
             break
+    else:
+        raise RuntimeError(f"earliest arrivals did not settle in {max_rounds} rounds")
     return best.drop("is_source")

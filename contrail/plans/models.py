@@ -190,6 +190,8 @@ def airport_delay_clusters(flights: DataFrame, k: int = 4, seed: int = 7, max_ro
         centres = new
         if moved <= 1e-12 * (1.0 + max(abs(v) for c in centres for v in c)):
             break
+    else:
+        raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")
     final = points.withColumn("cluster", _nearest(centres).cast("int"))
     means = final.groupBy("cluster").agg(
         F.avg("avg_departure_delay").alias("center_delay"), F.avg("cancel_pct").alias("center_cancel_pct")
