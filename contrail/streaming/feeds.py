@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans.raw_lines import count_checks, with_zero_totals
-from contrail.plans.routes import SCORECARD_KEYS, scorecard_aggregates
+from contrail.plans.routes import SCORECARD_KEYS, scorecard_aggregates, scorecard_counts
 from contrail.schema import FLIGHT_REVISIONS, FLIGHTS, ON_TIME_NAMES
 from contrail.session import join_path
 from contrail.sources.lines import explode_file_lines, parse_flight_lines
@@ -75,13 +75,11 @@ def run_route_scorecard(
 
 
 def read_route_scorecard(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current scorecard: one row per route, month, day and carrier seen so far."""
     df = KeyedTable(spark, join_path(state_root, "scorecard"), "month").read()
-    cols = SCORECARD_KEYS + [name for name in
-                             ["cancelled_flights", "diverted_flights", "late_arrivals", "late_departures",
-                              "early_arrivals", "early_departures", "on_time_flights"]]
     if df is None:
         return spark.createDataFrame([], FLIGHTS).groupBy(*SCORECARD_KEYS).agg(*scorecard_aggregates())
-    return df.select(*cols)
+    return df.select(*SCORECARD_KEYS, *[name for name, _ in scorecard_counts()])
 
 
 # Revision feed: dedup
@@ -119,6 +117,7 @@ def run_revision_dedup(
 
 
 def read_revision_dedup(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every revision landed so far, once per revision_id."""
     return spark.read.schema(FLIGHT_REVISIONS).parquet(join_path(state_root, "revisions"))
 
 
@@ -163,6 +162,7 @@ def read_closed_daily_revision_counts(spark: SparkSession, state_root: str) -> D
 
 
 def read_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFrame:
+    """Current counts per UTC load day and operation."""
     df = KeyedTable(spark, join_path(state_root, "daily"), "op").read()
     if df is None:
         return spark.createDataFrame([], "window_start timestamp, op string, revisions bigint")
@@ -233,6 +233,7 @@ def run_revision_upsert(
 
 
 def read_revision_upsert(spark: SparkSession, state_root: str) -> DataFrame:
+    """The stored flights table with every applied revision: one row per surviving id."""
     df = KeyedTable(spark, join_path(state_root, "flights"), "_bucket").read()
     return df.where(F.col("op") != "D").select("id", *ON_TIME_NAMES)
 
@@ -269,6 +270,7 @@ def run_line_ingest(
 
 
 def read_line_ingest(spark: SparkSession, state_root: str) -> DataFrame:
+    """Typed rows of every raw line ingested so far."""
     return spark.read.parquet(join_path(state_root, "lines"))
 
 
@@ -288,6 +290,7 @@ def run_parse_errors(
 
 
 def read_parse_errors(spark: SparkSession, state_root: str) -> DataFrame:
+    """Current parse-error counts, with the two totals always present."""
     df = KeyedTable(spark, join_path(state_root, "errors"), "check_name").read()
     if df is None:
         df = spark.createDataFrame([], "check_name string, airline string, raw_value string, records bigint")
