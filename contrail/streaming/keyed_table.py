@@ -25,11 +25,10 @@ PART = "_part"
 class KeyedTable:
     """A table below root, partitioned by `partition_col`, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition_col: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
-        self.schema = schema
 
     def _commits(self) -> DataFrame | None:
         try:
