@@ -61,13 +61,12 @@ def _rule_flags(known_airline: Column, known_origin: Column, known_dest: Column)
 def flagged_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per id with its copy count `n` and the list `failed` of row rules it breaks.
 
-    Rows sharing an id are copies, so they are counted rather than kept: the
-    reduction per id runs map-side and a heavily repeated id costs one row.
+    Rows sharing an id are copies, so they are counted rather than kept:
+    grouping by every column is grouping by id, runs as a hash aggregate
+    combined map-side, and a heavily repeated id costs one row.
     """
     cols = flights.columns
-    per_id = flights.groupBy("id").agg(
-        F.any_value(F.struct(*[F.col(c) for c in cols if c != "id"])).alias("r"), F.count(F.lit(1)).alias("n")
-    ).select("id", "r.*", "n")
+    per_id = flights.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     codes = airlines.select(F.col("iata_code").alias("_airline_code"))
     places = airports.select("airport_code")
     o = places.select(F.col("airport_code").alias("_origin_code"))
