@@ -174,8 +174,9 @@ def pagerank(
 def earliest_arrivals(legs: DataFrame, source: str, start_at, min_connection_minutes: int, max_rounds: int = 10_000) -> DataFrame:
     """(node, arrival_at, legs): earliest time each node can be reached from source.
 
-    legs has origin, destination, departure_at and arrival_at timestamps. The
-    traveller is at the source from start_at; a leg from another node can be
+    legs has origin, destination, departure_at and arrival_at timestamps, and
+    start_at is a Column of the same type. The traveller is at the source from
+    start_at; a leg from another node can be
     taken when it departs at least min_connection_minutes after arriving there.
     Each round relaxes all legs once, as in Bellman-Ford over time.
     """
@@ -184,7 +185,7 @@ def earliest_arrivals(legs: DataFrame, source: str, start_at, min_connection_min
     trips = _persist(legs.select("origin", "destination", "departure_at", "arrival_at"))
     best = _persist(
         spark.range(1).select(
-            F.lit(source).alias("node"), F.lit(start_at).alias("arrival_at"), F.lit(0).alias("legs"), F.lit(True).alias("is_source")
+            F.lit(source).alias("node"), start_at.alias("arrival_at"), F.lit(0).alias("legs"), F.lit(True).alias("is_source")
         )
     )
     for _ in range(max_rounds):

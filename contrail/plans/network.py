@@ -56,8 +56,6 @@ def earliest_arrival_from_hub(
     airport, earliest_arrival_at (wall-clock, no zone), legs (flights used on
     that earliest path). The hub is listed at midnight with 0 legs.
     """
-    from datetime import datetime
-
     day_flights = flights.where(
         (F.col("cancelled") == 0) & (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
     ).select("id", "origin_airport", "destination_airport", "scheduled_departure", "scheduled_arrival").distinct()
@@ -71,7 +69,6 @@ def earliest_arrival_from_hub(
             "arrival_at"
         ),
     )
-    start = datetime(year, month, day)
-    return earliest_arrivals(legs, hub, start, min_connection_minutes).select(
-        F.col("node").alias("airport"), F.col("arrival_at").cast("timestamp_ntz").alias("earliest_arrival_at"), "legs"
+    return earliest_arrivals(legs, hub, midnight, min_connection_minutes).select(
+        F.col("node").alias("airport"), F.col("arrival_at").alias("earliest_arrival_at"), "legs"
     )
