@@ -96,3 +96,8 @@ def _strip_scheme(path: str) -> str:
     elif path.startswith("file:"):
         path = path[5:]
     return path
+
+
+def read_flight_files(spark: SparkSession, root: str) -> DataFrame:
+    """Typed flight rows from delivered on-time text files below root (file_name relative to root)."""
+    return parse_flight_lines(read_text_files(spark, root))

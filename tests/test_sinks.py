@@ -114,3 +114,19 @@ def test_scale_settings_size_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_raw_files_round_trip(spark, tmp_path, tables):
+    from contrail.sources.lines import read_flight_files
+
+    lines = read_table(spark, tables, "flight_lines")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    for name in names:
+        text = [r[0] for r in lines.where(F.col("file_name") == name).orderBy("line_number").select("line").collect()]
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(t + "\n" for t in text), encoding="utf-8")
+    got = read_flight_files(spark, str(tmp_path))
+    want = raw_lines.read_flight_lines(lines)
+    cols = [c for c in want.columns if c != "fields"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
