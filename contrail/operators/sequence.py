@@ -7,7 +7,8 @@ hot group across many tasks. Each partition finds its rows' predecessors in
 one sequential Arrow pass; only the first row of a partition can have its
 predecessor elsewhere, namely the last row of the nearest earlier non-empty
 partition. Those last rows form a table of at most one row per partition,
-broadcast to fix up the partition boundaries.
+broadcast (up to BROADCAST_BOUNDARIES partitions) to fix up the partition
+boundaries.
 
 The range-partitioned rows are checkpointed to the shared checkpoint folder so
 that both uses see the same partitions, and a lost executor recomputes
@@ -26,6 +27,8 @@ from contrail.session import ensure_checkpoint_dir
 
 PID = "_seq_pid"
 FIRST = "_seq_first"
+# The boundary table has one row per partition; it is broadcast up to this many partitions.
+BROADCAST_BOUNDARIES = 100_000
 
 
 def _local_predecessors(group_cols: list[str], carry_cols: list[str], prefix: str):
@@ -97,7 +100,8 @@ def with_predecessor(
         F.col(PID).alias("_b_pid"), F.lag("_last").over(Window.orderBy(PID)).alias("_before")
     ).where(F.col("_before").isNotNull())
 
-    firsts = local.where(F.col(FIRST)).join(F.broadcast(before), F.col(PID) == F.col("_b_pid"), "left")
+    boundary = F.broadcast(before) if n <= BROADCAST_BOUNDARIES else before
+    firsts = local.where(F.col(FIRST)).join(boundary, F.col(PID) == F.col("_b_pid"), "left")
     same = F.lit(True)
     for g in group_cols:
         same = same & F.coalesce(F.col(g) == F.col(f"_before.{g}"), F.lit(False))
