@@ -71,43 +71,43 @@ def predict_arrival_delay(flights: DataFrame, min_support: int = MIN_SUPPORT) ->
     return out.select("id", F.coalesce(*estimates, overall, F.lit(0.0)).alias("predicted_arrival_delay"))
 
 
-CANCEL_LEVELS: list[list[str]] = [
-    ["origin_airport", *DATE],
-    ["destination_airport", *DATE],
-    ["airline", *DATE],
-]
 PRIOR_WEIGHT = 5.0
 
 
+def _shrunk_rate(train: DataFrame, keys: list[str], prior: Column, weight: float, name: str) -> DataFrame:
+    """Per group: (cancellations + weight * prior) / (flights + weight), from training rows."""
+    label = F.col("cancelled").cast("double")
+    return train.groupBy(*keys).agg(
+        ((F.sum(label) + F.lit(weight) * prior) / (F.count(F.lit(1)) + F.lit(weight))).alias(name)
+    )
+
+
+def _logit(p: Column) -> Column:
+    return F.log(p / (F.lit(1.0) - p))
+
+
 def predict_cancellation(flights: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Probability of cancellation for every scored flight, in [0, 1].
 
-    Cancellations come in bursts at an airport on a day (storms) and differ by
-    carrier and season. The carrier-month rate, shrunk toward the global rate,
-    is the prior; the rates of the origin-day, destination-day and carrier-day
-    are each shrunk toward that prior with prior_weight pseudo-flights, and
-    the score is their mean.
+    Cancellation rates differ by carrier and season, and bad days cancel
+    flights everywhere at once. Two training rates, each shrunk toward the
+    global rate with prior_weight pseudo-flights, are combined as independent
+    evidence on the log-odds scale: the carrier's rate in the month and the
+    rate on the flight's date, minus the global log-odds counted twice. A
+    group never seen in training falls back to the global rate.
     """
     train, scored = _split(flights)
-    label = F.col("cancelled").cast("double")
-    global_rate = train.agg(F.avg(label).alias("r")).select("r").scalar()
-    month_stats = train.groupBy("airline", "month").agg(F.sum(label).alias("c_am"), F.count(F.lit(1)).alias("n_am"))
-    out = scored.select("id", "airline", "month", *{c for level in CANCEL_LEVELS for c in level}).join(
-        month_stats, ["airline", "month"], "left"
-    )
-    g = F.coalesce(global_rate, F.lit(0.0))
-    prior = (F.coalesce("c_am", F.lit(0.0)) + F.lit(prior_weight) * g) / (F.coalesce("n_am", F.lit(0)) + prior_weight)
-    out = out.withColumn("prior", prior)
-    parts = []
-    for i, keys in enumerate(CANCEL_LEVELS):
-        stats = train.groupBy(*keys).agg(F.sum(label).alias(f"c{i}"), F.count(F.lit(1)).alias(f"n{i}"))
-        out = out.join(stats, keys, "left")
-        parts.append(
-            (F.coalesce(F.col(f"c{i}"), F.lit(0.0)) + F.lit(prior_weight) * F.col("prior"))
-            / (F.coalesce(F.col(f"n{i}"), F.lit(0)) + prior_weight)
-        )
-    score = sum(parts[1:], parts[0]) / len(parts)
-    return out.select("id", F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("cancel_probability"))
+    overall = train.agg(F.avg(F.col("cancelled").cast("double")).alias("g")).select("g").scalar()
+    g = F.least(F.greatest(F.coalesce(overall, F.lit(0.0)), F.lit(1e-6)), F.lit(1 - 1e-6))
+    carrier_month = _shrunk_rate(train, ["airline", "month"], g, prior_weight, "p_carrier_month")
+    date = _shrunk_rate(train, DATE, g, prior_weight, "p_date")
+    out = scored.select("id", "airline", *DATE).join(carrier_month, ["airline", "month"], "left").join(date, DATE, "left")
+
+    def clipped(c: str) -> Column:
+        return F.least(F.greatest(F.coalesce(F.col(c), g), F.lit(1e-6)), F.lit(1 - 1e-6))
+
+    score = _logit(clipped("p_carrier_month")) + _logit(clipped("p_date")) - _logit(g)
+    return out.select("id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-score))).alias("cancel_probability"))
 
 
 def airport_delay_features(flights: DataFrame) -> DataFrame:
