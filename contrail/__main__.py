@@ -13,6 +13,7 @@ from contrail import jobs
 
 
 def available_jobs() -> dict:
+    """Every job of contrail.jobs by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -21,6 +22,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

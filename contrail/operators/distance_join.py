@@ -29,6 +29,7 @@ def cell_side(radius_km: float) -> float:
 
 
 def with_cells(points: DataFrame, side: float) -> DataFrame:
+    """Points with the integer coordinates (cx, cy, cz) of their cube on the unit sphere."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return points.select(
         "key",

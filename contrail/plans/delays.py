@@ -14,10 +14,12 @@ from contrail.schema import DEFAULT_AIRLINE, DEFAULT_MONTH, DEFAULT_ORIGIN
 
 
 def dep() -> Column:
+    """The departure delay column."""
     return F.col("departure_delay")
 
 
 def arr() -> Column:
+    """The arrival delay column."""
     return F.col("arrival_delay")
 
 

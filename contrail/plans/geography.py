@@ -51,6 +51,7 @@ ORDER BY 1, 2
 
 
 def departures_by_origin(flights: DataFrame) -> DataFrame:
+    """Flight rows per origin code, as own_departures."""
     return flights.groupBy("origin_airport").agg(F.count(F.lit(1)).alias("own_departures"))
 
 

@@ -15,10 +15,12 @@ from contrail.schema import DEFAULT_AIRLINE, DEFAULT_DAY, DEFAULT_DESTINATION, D
 
 
 def dep() -> Column:
+    """The departure delay column."""
     return F.col("departure_delay")
 
 
 def arr() -> Column:
+    """The arrival delay column."""
     return F.col("arrival_delay")
 
 
@@ -38,6 +40,7 @@ SCORECARD_KEYS = ["origin_airport", "destination_airport", "month", "day", "airl
 
 
 def scorecard_aggregates() -> list[Column]:
+    """The seven dashboard counts as aggregate columns; a null predicate counts as false."""
     return [F.count_if(F.coalesce(pred, F.lit(False))).alias(name) for name, pred in scorecard_counts()]
 
 
@@ -362,6 +365,7 @@ SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY avg_departure_delay DESC
 
 
 def hour_of(hhmm: str) -> Column:
+    """Hour of an HHMM column, 2400 as hour 0."""
     from contrail.functions.clock import departure_hour
 
     return departure_hour(hhmm)

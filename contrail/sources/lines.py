@@ -24,6 +24,7 @@ def split_fields(line: Column) -> Column:
 
 
 def is_header(line: Column) -> Column:
+    """A header line starts with YEAR (case matters)."""
     return line.startswith("YEAR")
 
 
