@@ -110,6 +110,9 @@ def pagerank(
     )
     n_nodes = nodes.count()
     small = n_nodes <= BROADCAST_NODES
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
     routes = _persist(
         w.join(out, "src")
         .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
@@ -121,7 +124,7 @@ def pagerank(
     trans = routes.repartition(parts, "dst").cache()
 
     def step(cur: DataFrame) -> DataFrame:
-        vec = F.broadcast(cur) if small else cur
+        vec = side(cur)
         return (
             trans.join(vec, trans["src"] == vec["node"], "left")
             .groupBy(F.col("dst").alias("node"))
@@ -139,9 +142,9 @@ def pagerank(
         c = _persist(step(b))
         rounds += max(1, rounds_per_check - 2) + 2
         diffs = (
-            a.withColumnRenamed("z", "za")
-            .join(b.withColumnRenamed("z", "zb"), "node")
-            .join(c.withColumnRenamed("z", "zc"), "node")
+            c.withColumnRenamed("z", "zc")
+            .join(side(b.withColumnRenamed("z", "zb")), "node")
+            .join(side(a.withColumnRenamed("z", "za")), "node")
             .select((F.col("zb") - F.col("za")).alias("d1"), (F.col("zc") - F.col("zb")).alias("d2"), "zc")
         )
         row = diffs.agg(
@@ -162,8 +165,7 @@ def pagerank(
         ratio = row["d12"] / row["d11"] if row["d11"] else 0.0
         if abs(ratio - damping) < 1e-4 * damping:
             z = _persist(
-                b.withColumnRenamed("z", "zb")
-                .join(c, "node")
+                c.join(side(b.withColumnRenamed("z", "zb")), "node")
                 .select("node", (F.col("z") + (F.col("z") - F.col("zb")) * F.lit(damping / (1 - damping))).alias("z"))
             )
     trans.unpersist()

@@ -76,15 +76,12 @@ def with_predecessor(
     key). Rows without a predecessor get nulls. Group columns must be non-null.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols) + [c for c in order_cols if c not in group_cols]
     ensure_checkpoint_dir(spark)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without a fixed count, adaptive execution may coalesce the range partitions of small inputs.
+    split = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = split.sortWithinPartitions(*keys).withColumn(PID, F.spark_partition_id()).checkpoint(eager=True)
+    n = ranged.rdd.getNumPartitions()
     carried = list(dict.fromkeys(list(group_cols) + list(carry_cols)))
     schema = T.StructType(
         ranged.schema.fields
