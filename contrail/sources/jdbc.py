@@ -30,6 +30,23 @@ def id_bounds(spark: SparkSession, url: str, table: str, column: str, properties
     return row[0], row[1]
 
 
+def id_range_predicates(column: str, lo: int, hi: int, parts: int) -> list[str]:
+    """WHERE clauses that split a column into `parts` ranges covering every row exactly once.
+
+    The first range also takes values below lo and nulls, the last values at
+    or above its start, so rows outside the observed bounds are not lost.
+    """
+    parts = max(1, min(parts, hi - lo + 1))
+    if parts == 1:
+        return ["1 = 1"]
+    step = (hi - lo + 1) / parts
+    cuts = [lo + int(round(step * k)) for k in range(1, parts)]
+    preds = [f"{column} < {cuts[0]} OR {column} IS NULL"]
+    preds += [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    preds.append(f"{column} >= {cuts[-1]}")
+    return preds
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -41,9 +58,10 @@ def read_jdbc_table(
     """Read one star table with its declared types.
 
     With a partition column, the read is split into num_partitions ranges of
-    that column, read in parallel. Spark's ranges are open at both ends, so no
-    row is missed or read twice whatever the bounds; nulls go to the first range.
-    Decimal coordinates come back as double.
+    that column (id_range_predicates), one task each, read in parallel. The
+    ranges are open at both ends, so no row is missed or read twice whatever
+    the bounds; nulls go to the first range. Decimal coordinates come back as
+    double.
     """
     props = dict(properties or {})
     if partition_column is None:
@@ -53,15 +71,8 @@ def read_jdbc_table(
         if lo is None:
             df = spark.read.jdbc(url, table, properties=props)
         else:
-            df = spark.read.jdbc(
-                url,
-                table,
-                column=partition_column,
-                lowerBound=int(lo),
-                upperBound=int(hi) + 1,
-                numPartitions=max(1, num_partitions),
-                properties=props,
-            )
+            preds = id_range_predicates(partition_column, int(lo), int(hi), num_partitions)
+            df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     return _typed(df, JDBC_SCHEMAS[table]) if table in JDBC_SCHEMAS else df
 
 

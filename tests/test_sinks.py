@@ -130,3 +130,15 @@ def test_raw_files_round_trip(spark, tmp_path, tables):
     want = raw_lines.read_flight_lines(lines)
     cols = [c for c in want.columns if c != "fields"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_id_range_predicates_cover_each_row_once(spark):
+    from contrail.sources.jdbc import id_range_predicates
+
+    ids = spark.createDataFrame([(None,), (-50,), (0,), (1,), (7,), (99,), (100,), (101,), (10**12,)], "id long")
+    for lo, hi, parts in [(0, 100, 7), (1, 1, 4), (0, 3, 16), (-5, 10**6, 64)]:
+        preds = id_range_predicates("id", lo, hi, parts)
+        hits = [ids.where(p).count() for p in preds]
+        assert sum(hits) == ids.count()
+        flags = ids.select(*[F.expr(f"coalesce({p}, false)").cast("int").alias(f"p{i}") for i, p in enumerate(preds)])
+        assert all(sum(r) == 1 for r in flags.collect())
