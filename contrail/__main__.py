@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet or <table>.csv")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to print")
+    run.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     found = available_jobs()
     if args.command == "list":
@@ -41,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from contrail.sources.sinks import preview
 
-    spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"contrail-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     preview(found[args.job](spark, args.tables, args.format), args.show)
     return 0
 
