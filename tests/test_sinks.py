@@ -142,3 +142,19 @@ def test_id_range_predicates_cover_each_row_once(spark):
         assert sum(hits) == ids.count()
         flags = ids.select(*[F.expr(f"coalesce({p}, false)").cast("int").alias(f"p{i}") for i, p in enumerate(preds)])
         assert all(sum(r) == 1 for r in flags.collect())
+
+
+def test_failed_snapshot_leaves_the_previous_one(spark, scratch, tables):
+    star = read_star(spark, tables)
+    root = scratch + "/snap_fail"
+    write_snapshot(spark, star, root)
+    broken = dict(star)
+    # The last part fails while it is written, after the flights part has been written.
+    broken["cancellation"] = star["cancellation"].withColumn(
+        "cancellation_description", F.raise_error(F.lit("write interrupted for the test"))
+    )
+    with pytest.raises(Exception):
+        write_snapshot(spark, broken, root)
+    back = read_snapshot(spark, root, "cancellation")
+    assert sorted(back.collect()) == sorted(star["cancellation"].collect())
+    assert read_snapshot(spark, root, "flights").count() == star["flights"].count()
