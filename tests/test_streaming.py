@@ -140,3 +140,28 @@ def test_continuous_scorecard_query(spark, scratch, tables):
         query.stop()
     want = routes.route_scorecard(flights)
     assert _sorted(feeds.read_route_scorecard(spark, state), want.columns) == _sorted(want, want.columns)
+
+
+def test_scorecard_stream_survives_a_crash_inside_a_batch(spark, scratch, tables, monkeypatch):
+    flights = read_table(spark, tables, "flights")
+    landing, state = scratch + "/landing", scratch + "/state"
+    flights.coalesce(1).write.parquet(landing + "/arrival_0")
+    real_merge = KeyedTable.merge
+    calls = {"n": 0}
+
+    def crash_after_write(self, batch, batch_id, combine):
+        # The first batch writes its rows, then dies before its commit record.
+        calls["n"] += 1
+        if calls["n"] == 1:
+            merged = combine(None, batch)
+            merged.write.mode("overwrite").parquet(self.root + f"/b={batch_id:020d}/_part=partial")
+            raise RuntimeError("simulated crash inside a micro-batch")
+        return real_merge(self, batch, batch_id, combine)
+
+    monkeypatch.setattr(KeyedTable, "merge", crash_after_write)
+    with pytest.raises(Exception):
+        feeds.run_route_scorecard(spark, landing, state)
+    feeds.run_route_scorecard(spark, landing, state)
+    feeds.run_route_scorecard(spark, landing, state)
+    want = routes.route_scorecard(flights)
+    assert _sorted(feeds.read_route_scorecard(spark, state), want.columns) == _sorted(want, want.columns)
