@@ -165,3 +165,28 @@ def test_scorecard_stream_survives_a_crash_inside_a_batch(spark, scratch, tables
     feeds.run_route_scorecard(spark, landing, state)
     want = routes.route_scorecard(flights)
     assert _sorted(feeds.read_route_scorecard(spark, state), want.columns) == _sorted(want, want.columns)
+
+
+def test_revision_upsert_stream_survives_a_crash_inside_a_batch(spark, scratch, tables, monkeypatch):
+    flights = read_table(spark, tables, "flights")
+    revs = read_table(spark, tables, "flight_revisions")
+    landing, state = scratch + "/landing", scratch + "/state"
+    feeds.init_flights_table(spark, flights, state)
+    revs.coalesce(1).write.parquet(landing + "/arrival_0")
+    real_merge = KeyedTable.merge
+    calls = {"n": 0}
+
+    def crash_before_commit(self, batch, batch_id, combine):
+        # The first feed batch dies after reading the table and before writing anything back.
+        calls["n"] += 1
+        if calls["n"] == 1:
+            combine(self.read(before=batch_id), batch).count()
+            raise RuntimeError("simulated crash inside a micro-batch")
+        return real_merge(self, batch, batch_id, combine)
+
+    monkeypatch.setattr(KeyedTable, "merge", crash_before_commit)
+    with pytest.raises(Exception):
+        feeds.run_revision_upsert(spark, landing, state)
+    feeds.run_revision_upsert(spark, landing, state)
+    want = revisions.upsert_flight_revisions(flights, revs)
+    assert _sorted(feeds.read_revision_upsert(spark, state), want.columns) == _sorted(want, want.columns)
