@@ -86,7 +86,7 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
 
     vectors is (vec_id, v) with integer components. query_ids has one column, the vec_ids to search for; all other
     rows are candidates. A query with fewer candidates gets them all. Equal scores go to the smaller vec_id. Vectors of different length
-    don't meet. Rows that repeat vec_id and vector count once.
+    don't meet. Of rows that repeat a vec_id one counts.
     """
     vectors = stored(vectors.dropDuplicates(["vec_id"]), "vectors")
     wanted = query_ids.select(F.col(query_ids.columns[0]).alias("vec_id")).distinct()

@@ -237,9 +237,10 @@ def records(source: pa.NativeFile, tests: list[tuple[str, Callable]], payloads:
         if all(test(row[column]) for column, test in tests):
             http = 0
             if fields.get("content-type", "").startswith("application/http"):
-                while (http := member.data.find(b"\r\n\r\n", body) + 4) < 4 and member.read_to(min(len(member.data) + 1024, body + size)) and len(member.data) < body + size:
-                    pass
-                http = max(0, http - body)
+                end = member.data.find(b"\r\n\r\n", body)
+                while end < 0 and len(member.data) < body + size and member.read_to(min(len(member.data) + 1024, body + size)):
+                    end = member.data.find(b"\r\n\r\n", body)
+                http = end + 4 - body if 0 <= end <= body + size - 4 else 0
             row["payload_bytes"] = size - http
             if row["record_type"] == "revisit":
                 lines = member.data[body:body + http].decode("latin-1").lower().split("\r\n")
