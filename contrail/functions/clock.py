@@ -16,6 +16,12 @@ def clock_minutes(hhmm: Column | str) -> Column:
     return F.pmod(F.floor(c / 100) * 60 + F.pmod(c, F.lit(100)), F.lit(1440)).cast("int")
 
 
+def schedule_minutes(hhmm: Column | str) -> Column:
+    """Minutes after midnight of an HHMM value with 2400 at the day's end (1440); null stays null."""
+    c = _col(hhmm)
+    return (F.floor(c / 100) * 60 + F.pmod(c, F.lit(100))).cast("int")
+
+
 def departure_hour(hhmm: Column | str) -> Column:
     """Hour of an HHMM value by integer division, with 2400 counted as hour 0."""
     c = _col(hhmm)

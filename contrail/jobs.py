@@ -25,8 +25,11 @@ from contrail.plans import (
     star,
 )
 from contrail.schema import STAR_SCHEMAS
+from contrail.session import new_work_dir
 from contrail.sources.csv import read_csv
 from contrail.sources.parquet import read_table
+from contrail.sources.sinks import write_report
+from contrail.sources.tables import read_versioned, write_versioned
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -38,6 +41,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") ->
     return read_table(spark, tables_dir, name)
 
 
+def _reported(result: DataFrame, path: str | None, layout: str, order_by: list[str]) -> DataFrame:
+    """Write a small result as a text report to path (default: a new folder below the shared one) and return it."""
+    write_report(result, path or new_work_dir(result.sparkSession, f"{layout}-report"), layout, order_by)
+    return result
+
+
 # Delays
 
 
@@ -329,14 +338,14 @@ def read_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     return raw_lines.read_flight_lines(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def airline_departure_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Mean departure delay per carrier text from raw lines."""
-    return raw_lines.airline_departure_delay(_t(spark, tables_dir, "flight_lines", fmt))
+def airline_departure_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet", report_path: str | None = None) -> DataFrame:
+    """Mean departure delay per carrier code, also written as a text report to report_path."""
+    return _reported(raw_lines.airline_departure_delay(_t(spark, tables_dir, "flight_lines", fmt)), report_path, "airline_delay", ["airline"])
 
 
-def weekday_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Mean field 12 (taxi-out) per day of week from raw lines."""
-    return raw_lines.weekday_delay(_t(spark, tables_dir, "flight_lines", fmt))
+def weekday_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet", report_path: str | None = None) -> DataFrame:
+    """Mean of field 12 per day of week, also written as a text report to report_path."""
+    return _reported(raw_lines.weekday_delay(_t(spark, tables_dir, "flight_lines", fmt)), report_path, "weekday_delay", ["day_of_week"])
 
 
 def weekday_totals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -344,9 +353,9 @@ def weekday_totals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -
     return raw_lines.weekday_totals(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def haul_statistics(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Flight count and distance totals per haul class from raw lines."""
-    return raw_lines.haul_statistics(_t(spark, tables_dir, "flight_lines", fmt))
+def haul_statistics(spark: SparkSession, tables_dir: str, fmt: str = "parquet", report_path: str | None = None) -> DataFrame:
+    """Flight count and distance totals per haul class, also written as a text report to report_path."""
+    return _reported(raw_lines.haul_statistics(_t(spark, tables_dir, "flight_lines", fmt)), report_path, "haul", ["haul"])
 
 
 def parse_error_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -354,17 +363,22 @@ def parse_error_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     return raw_lines.parse_error_report(_t(spark, tables_dir, "flight_lines", fmt))
 
 
-def quarantine_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Unusable raw lines with the reason."""
-    return raw_lines.quarantine_flight_lines(_t(spark, tables_dir, "flight_lines", fmt))
+def quarantine_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Write typed lines and unusable lines as two tables below root (default: a new shared folder); return the unusable ones."""
+    root = root or new_work_dir(spark, "flight-lines")
+    version = raw_lines.write_line_split(spark, _t(spark, tables_dir, "flight_lines", fmt), root)
+    return read_versioned(spark, root, "quarantine", version)
 
 
 # Corrections and quality
 
 
-def upsert_flight_revisions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Flights with the whole correction feed applied."""
-    return revisions.upsert_flight_revisions(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "flight_revisions", fmt))
+def upsert_flight_revisions(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Store flights below root (default: a new shared folder), merge the correction feed into the stored table and return it."""
+    root = root or new_work_dir(spark, "flights")
+    write_versioned(spark, root, {"flights": _t(spark, tables_dir, "flights", fmt)})
+    version = revisions.merge_revisions_into(spark, root, _t(spark, tables_dir, "flight_revisions", fmt))
+    return read_versioned(spark, root, "flights", version)
 
 
 def flights_as_of(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -377,16 +391,18 @@ def late_revision_report(spark: SparkSession, tables_dir: str, fmt: str = "parqu
     return revisions.late_revision_report(_t(spark, tables_dir, "flight_revisions", fmt))
 
 
-def dedupe_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Flights with repeated copies removed."""
-    return quality.dedupe_flights(_t(spark, tables_dir, "flights", fmt))
+def dedupe_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Store flights below root (default: a new shared folder), remove repeated rows from the stored table and return it."""
+    root = root or new_work_dir(spark, "flights")
+    write_versioned(spark, root, {"flights": _t(spark, tables_dir, "flights", fmt)})
+    return read_versioned(spark, root, "flights", quality.dedupe_table_in_place(spark, root))
 
 
-def validate_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Failed rows per flight rule."""
-    return quality.validate_flights(
-        _t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airlines", fmt), _t(spark, tables_dir, "airports", fmt)
-    )
+def validate_flights(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Count the rows that break each rule; write clean and failing rows as two tables below root (default: a new shared folder)."""
+    tables = [_t(spark, tables_dir, name, fmt) for name in ("flights", "airlines", "airports")]
+    quality.write_validated(spark, *tables, root or new_work_dir(spark, "validated-flights"))
+    return quality.validate_flights(*tables)
 
 
 def orphan_keys_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -497,7 +513,6 @@ def write_star_snapshot(spark: SparkSession, tables_dir: str, fmt: str = "parque
     Without snapshot_root the snapshot goes to a new folder below the
     session's shared folder (spark.checkpoint.dir).
     """
-    from contrail.session import new_work_dir
     from contrail.sources.sinks import snapshot_report, write_snapshot
 
     root = snapshot_root or new_work_dir(spark, "star-snapshot")

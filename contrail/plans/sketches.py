@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 
 # Relative rank error of percentile_approx is 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct counts (2^14 registers,
-# about 12 KB per group), and the estimate below which a group is counted exactly:
-# in a small group a single register collision is already a large relative miss.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
+# Distinct counts use sketches of 2^14 buckets: exact for small groups, within about 1% for large ones.
+DISTINCT_BUCKETS_LOG2 = 14
 
 
 def approx_delay_percentiles(flights: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -31,28 +28,10 @@ def approx_delay_percentiles(flights: DataFrame, accuracy: int = PERCENTILE_ACCU
     ).select("airline", "n", F.col("q")[0].alias("p50_approx"), F.col("q")[1].alias("p90_approx"))
 
 
-def approx_distinct_tails(flights: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct non-null tail numbers per carrier and month.
-
-    A HyperLogLog++ sketch per group gives the estimate; groups the sketch puts
-    below exact_below are then counted exactly from their distinct tails,
-    which are few by definition. Large groups keep the sketch (5% is five
-    standard errors at rsd 0.01), so the exact pass never handles a big group.
-    """
-    keys = ["airline", "month"]
-    est = flights.groupBy(*keys).agg(F.approx_count_distinct("tail_number", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(*keys)
-    exact = (
-        flights.join(small, keys, "left_semi")
-        .where(F.col("tail_number").isNotNull())
-        .select(*keys, "tail_number")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.when(F.col("est") < exact_below, F.coalesce("exact", F.lit(0))).otherwise(F.col("est")).cast("long").alias("approx_tails")
-    )
+def approx_distinct_tails(flights: DataFrame) -> DataFrame:
+    """Estimated distinct non-null tail numbers per carrier and month, from one sketch per group; 0 for a group without any."""
+    sketch = F.hll_sketch_agg("tail_number", DISTINCT_BUCKETS_LOG2)
+    return flights.groupBy("airline", "month").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("approx_tails"))
 
 
 def heavy_hitter_routes(flights: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -113,10 +113,14 @@ def delay_cube(flights: DataFrame) -> DataFrame:
 
     level = 4 if the carrier is rolled up, + 2 for the origin, + 1 for the month.
     """
-    return flights.cube("airline", "origin_airport", "month").agg(
+    # Rows are summed per full combination first, so only these sums are multiplied by the cube.
+    summed = flights.groupBy("airline", "origin_airport", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.count("arrival_delay").alias("measured"), F.sum("arrival_delay").alias("delay")
+    )
+    return summed.cube("airline", "origin_airport", "month").agg(
         F.grouping_id().cast("int").alias("level"),
-        F.count(F.lit(1)).alias("flights"),
-        F.avg("arrival_delay").alias("avg_arrival_delay"),
+        F.sum("n").alias("flights"),
+        F.try_divide(F.sum("delay"), F.sum("measured")).alias("avg_arrival_delay"),
     ).select("airline", "origin_airport", "month", "level", "flights", "avg_arrival_delay")
 
 

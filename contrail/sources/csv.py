@@ -28,6 +28,7 @@ def _raw(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -63,6 +64,7 @@ def read_csv_inferred(spark: SparkSession, csv_dir: str, table: str = "flights")
     df = (
         spark.read.option("header", True)
         .option("inferSchema", True)
+        .option("escape", '"')
         .csv(csv_path(csv_dir, table))
     )
     aliases = HEADER_ALIASES.get(table, {})

@@ -20,7 +20,7 @@ MIN_FIELDS = 24
 
 def split_fields(line: Column) -> Column:
     """Fields of a line split on every comma, trailing empty fields removed."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def is_header(line: Column) -> Column:
@@ -81,13 +81,13 @@ def explode_file_lines(files: DataFrame, root: str) -> DataFrame:
     """Turn (path, value) rows of whole files into numbered lines, paths relative to root."""
     tail = _strip_scheme(root).rstrip("/") + "/"
     at = F.instr(F.col("path"), tail)
-    rel = F.when(at > 0, F.expr(f"substring(path, instr(path, '{tail}') + {len(tail)})")).otherwise(
+    rel = F.when(at > 0, F.substring(F.col("path"), at + len(tail), F.length("path"))).otherwise(
         F.col("path")
     )
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return files.select(
         rel.alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+        F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
 
 

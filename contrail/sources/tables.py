@@ -36,9 +36,11 @@ def write_versioned(
     version = version or new_version()
     partition_by = partition_by or {}
     for name, df in parts.items():
-        writer = df.write.mode("overwrite")
-        if partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
+        keys = partition_by.get(name)
+        # Rows of a partition meet in few tasks, so it gets few files; adaptive execution splits large ones.
+        writer = (df.hint("rebalance", *keys) if keys else df).write.mode("overwrite")
+        if keys:
+            writer = writer.partitionBy(*keys)
         writer.parquet(join_path(root, f"v={version}/{name}"))
     commit = spark.createDataFrame([(version, sorted(parts))], "version string, parts array<string>")
     commit.coalesce(1).write.mode("append").parquet(join_path(root, COMMITS))

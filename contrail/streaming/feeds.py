@@ -85,34 +85,21 @@ def read_route_scorecard(spark: SparkSession, state_root: str) -> DataFrame:
 # Revision feed: dedup
 
 
-def _with_sequence_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("_seq_at", F.timestamp_seconds(F.col("revision_id")))
-
-
 def run_revision_dedup(
     spark: SparkSession,
     source: str,
     state_root: str,
-    horizon_revisions: int = 1_000_000,
     files_per_batch: int = FILES_PER_BATCH,
     processing_time: str | None = None,
 ):
     """Land the correction feed with rows delivered twice dropped, exactly once.
 
-    A copy arrives within a few rows of the first delivery, so deduplication
-    state only needs to remember recent revision ids: the feed sequence number
-    serves as event time and the watermark keeps the last horizon_revisions of
-    them. Sequence numbers grow along the feed; a row more than
-    horizon_revisions behind the newest one seen would count as late. Output
-    is appended through the file sink.
+    A copy may arrive at any distance from the first delivery, so the state
+    store keeps every revision_id seen (keep it on disk: see session.scale_settings)
+    and no revision is ever late. Output is appended through the file sink.
     """
-    feed = _with_sequence_time(_parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch))
-    unique = (
-        feed.withWatermark("_seq_at", f"{horizon_revisions} seconds")
-        .dropDuplicatesWithinWatermark(["revision_id"])
-        .drop("_seq_at")
-    )
-    writer = unique.writeStream.format("parquet").option("path", join_path(state_root, "revisions"))
+    feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch)
+    writer = feed.dropDuplicates(["revision_id"]).writeStream.format("parquet").option("path", join_path(state_root, "revisions"))
     return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
@@ -128,37 +115,46 @@ def run_daily_revision_counts(
     spark: SparkSession,
     source: str,
     state_root: str,
-    lateness: str = "2 days",
     files_per_batch: int = FILES_PER_BATCH,
     processing_time: str | None = None,
 ):
     """Count distinct revisions per UTC load day and operation as the feed arrives.
 
-    Rows may arrive out of loaded_at order by less than `lateness`; the
-    watermark trails by that much, so no row is late, and a day's window is
-    final (and its state dropped) once the watermark passes its end. Updated
-    windows replace their rows in the result table, which is always current;
-    a second query appends each window once, when it closes.
+    Rows may arrive in any order and however late: counts have no watermark, so
+    none is dropped. Changed counts replace their rows in the result table, which is
+    always current. Once a newer day has been seen, a day's counts are also
+    appended to the list of closed days, and again whenever a late revision changes them.
     """
-    def counts() -> DataFrame:
-        feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch).withWatermark("loaded_at", lateness)
-        unique = feed.dropDuplicatesWithinWatermark(["revision_id"])
-        per_day = unique.groupBy(F.window("loaded_at", "1 day").alias("w"), "op").agg(F.count(F.lit(1)).alias("revisions"))
-        return per_day.select(F.col("w.start").alias("window_start"), "op", "revisions")
-
+    feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch).dropDuplicates(["revision_id"])
+    counts = feed.groupBy(F.window("loaded_at", "1 day").alias("w"), "op").agg(F.count(F.lit(1)).alias("revisions"))
     table = KeyedTable(spark, join_path(state_root, "daily"), "op")
     combine = replace_by_key(["window_start", "op"])
-    writer = counts().writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
-    updated = _run(writer, join_path(state_root, "_checkpoint"), processing_time)
-    # Closed days: each window is appended once, when the watermark passes its end.
-    final = counts().writeStream.outputMode("append").format("parquet").option("path", join_path(state_root, "closed"))
-    closed = _run(final, join_path(state_root, "_checkpoint_closed"), processing_time)
-    return [updated, closed] if processing_time is not None else None
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id, combine)
+        _append_closed_days(spark, state_root, batch_id)
+
+    per_day = counts.select(F.col("w.start").alias("window_start"), "op", "revisions")
+    return _run(per_day.writeStream.outputMode("update").foreachBatch(apply), join_path(state_root, "_checkpoint"), processing_time)
+
+
+CLOSED_DAYS = "window_start timestamp, op string, revisions bigint, batch bigint"
+
+
+def _append_closed_days(spark: SparkSession, state_root: str, batch_id: int) -> None:
+    """Append the counts of days before the newest one that aren't in the list as they stand now."""
+    current = read_daily_revision_counts(spark, state_root)
+    closed = current.where(F.col("window_start") < current.agg(F.max("window_start")).scalar())
+    if batch_id:
+        listed = read_closed_daily_revision_counts(spark, state_root).where(F.col("batch") < batch_id)
+        last = listed.groupBy("window_start", "op").agg(F.max_by("revisions", "batch").alias("revisions"))
+        closed = closed.join(last, ["window_start", "op", "revisions"], "left_anti")
+    closed.write.mode("overwrite").parquet(join_path(state_root, f"closed/batch={batch_id}"))
 
 
 def read_closed_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The days whose windows the watermark has closed, each written once."""
-    return spark.read.schema("window_start timestamp, op string, revisions bigint").parquet(join_path(state_root, "closed"))
+    """Counts of closed days in the order of `batch`; the last row of a day and operation holds."""
+    return spark.read.schema(CLOSED_DAYS).parquet(join_path(state_root, "closed"))
 
 
 def read_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFrame:

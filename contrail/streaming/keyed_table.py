@@ -4,10 +4,9 @@ Rows are grouped into partitions by one column. Each micro-batch rewrites
 only the partitions it touches: the touched partitions' current rows and the
 batch are merged, and the result is written below a folder named after the
 batch id, then recorded in a commit log. Readers take, per partition, the
-newest committed batch, so a batch that dies half-way is invisible and a batch
-that Spark re-runs after a restart overwrites its own folder with the same
-rows. A merge must therefore be idempotent: merging a batch twice gives the
-same rows as merging it once.
+newest committed batch, so a batch that dies half-way is invisible. When Spark runs
+a batch again after a restart, a half-written one overwrites its own folder and
+a committed one changes nothing.
 """
 
 from __future__ import annotations
@@ -58,7 +57,14 @@ class KeyedTable:
         return self.spark.read.parquet(*paths)
 
     def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Merge one micro-batch: combine(current rows of the touched partitions, batch) becomes those partitions."""
+        """Merge one micro-batch: combine(current rows of the touched partitions, batch) becomes those partitions.
+
+        A batch that is already committed is left as it is: Spark runs a batch again when a job
+        ends between this commit and its own, and readers may be using the files.
+        """
+        commits = self._commits()
+        if commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty():
+            return
         batch = batch.persist()
         try:
             keyed = batch.withColumn(PART, F.col(self.partition_col).cast("string"))
@@ -67,9 +73,9 @@ class KeyedTable:
                 return
             current = self.read(parts, before=batch_id)
             merged = combine(current, batch).withColumn(PART, F.col(self.partition_col).cast("string"))
-            # One task, and so one file, per touched partition.
+            # Few files per partition; adaptive execution splits those of large ones over several tasks.
             (
-                merged.repartition(len(parts), PART)
+                merged.hint("rebalance", PART)
                 .write.mode("overwrite")
                 .partitionBy(PART)
                 .parquet(join_path(self.root, f"b={batch_id:020d}"))

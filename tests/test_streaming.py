@@ -27,6 +27,17 @@ def _two_arrivals(df, landing, run):
     run()
 
 
+def _stored_order_arrivals(df, landing, run, arrivals=4):
+    """Land a table in its stored order, one file per arrival, and restart the job after each."""
+    rows = df.collect()
+    size = -(-len(rows) // arrivals)
+    for k in range(arrivals):
+        part = df.sparkSession.createDataFrame(rows[k * size:(k + 1) * size], df.schema)
+        part.coalesce(1).write.parquet(f"{landing}/arrival_{k}")
+        run()
+    run()
+
+
 def _sorted(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
@@ -59,9 +70,7 @@ def test_revision_upsert_stream_ignores_order_and_repeats(spark, scratch, tables
 def test_revision_dedup_stream(spark, scratch, tables):
     revs = read_table(spark, tables, "flight_revisions")
     landing, state = scratch + "/landing", scratch + "/state"
-    revs.coalesce(1).write.parquet(landing + "/arrival_0")
-    feeds.run_revision_dedup(spark, landing, state)
-    feeds.run_revision_dedup(spark, landing, state)
+    _stored_order_arrivals(revs, landing, lambda: feeds.run_revision_dedup(spark, landing, state, files_per_batch=1))
     got = feeds.read_revision_dedup(spark, state)
     assert got.count() == revs.select("revision_id").distinct().count()
     assert _sorted(got, revs.columns) == _sorted(revs.distinct(), revs.columns)
@@ -103,18 +112,19 @@ def test_keyed_table_merge_is_idempotent(spark, scratch):
 def test_daily_revision_counts_stream(spark, scratch, tables):
     revs = read_table(spark, tables, "flight_revisions")
     landing, state = scratch + "/landing", scratch + "/state"
-    revs.orderBy("loaded_at").coalesce(1).write.parquet(landing + "/arrival_0")
-    feeds.run_daily_revision_counts(spark, landing, state)
-    feeds.run_daily_revision_counts(spark, landing, state)
+    _stored_order_arrivals(revs, landing, lambda: feeds.run_daily_revision_counts(spark, landing, state, files_per_batch=1))
     want = (
         revs.groupBy(F.window("loaded_at", "1 day").start.alias("window_start"), "op")
         .agg(F.countDistinct("revision_id").alias("revisions"))
     )
     got = feeds.read_daily_revision_counts(spark, state)
     assert _sorted(got, want.columns) == _sorted(want, want.columns)
-    closed = _sorted(feeds.read_closed_daily_revision_counts(spark, state), want.columns)
-    assert closed and set(closed) <= set(_sorted(want, want.columns))
-    assert len(closed) == len(set(closed))
+    # Late rows change days that were listed before; the last row of each closed day holds.
+    listed = feeds.read_closed_daily_revision_counts(spark, state)
+    last = listed.groupBy("window_start", "op").agg(F.max_by("revisions", "batch").alias("revisions"))
+    newest = want.agg(F.max("window_start")).first()[0]
+    assert _sorted(last, want.columns) == _sorted(want.where(F.col("window_start") < newest), want.columns)
+    assert listed.count() > last.count()
 
 
 def test_line_split_writer(spark, scratch, tables):
