@@ -69,7 +69,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = _part_of("doc_id", 3) == 1
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -79,21 +79,23 @@ def _bradley_terry(differences: np.ndarray, regularisation: float = 1e-3, rounds
     return w
 
 
-def train(labelled: DataFrame, sample: int = 8000, pairs: int = 40_000) -> QualityModel:
-    """Fit on about `sample` random labelled rows; labelled has text and quality (1 good, 0 bad).
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, pairs: int = 40_000) -> QualityModel:
+    """Fit on the documents (doc_id, text) of about `sample` random rows of labels (doc_id, quality: 1 good, 0 bad).
 
+    The sample is broadcast, so documents are read once and not shuffled.
     Rows without a label teach nothing; a null text counts as empty. With one class only, or none, all documents score alike.
     """
-    known = labelled.where(F.col("quality").isin(0, 1)).select("text", "quality")
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     size = known.count()
-    few = known.where(F.rand(11) < (sample / size if size > sample else 1.0)).select("quality", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    few = known.where(F.rand(11) < (sample / size if size > sample else 1.0))
+    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")).join(F.broadcast(few), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.array([describe(t) for t in batch.column("text").to_pylist()], type=pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.int32()), rows], ["quality", "features"])
+            features = pa.array([describe(t) for t in batch.column("text").to_pylist()], type=pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.int32()), features], ["quality", "features"])
 
-    found = few.mapInArrow(run, "quality int, features array<double>").toArrow()
+    found = rows.select("quality", "text").mapInArrow(run, "quality int, features array<double>").toArrow()
     good = found.column("quality").to_numpy() == 1
     width = len(FEATURES)
     if good.all() or not good.any():

@@ -185,9 +185,9 @@ def test_quality_of_held_out_documents(spark):
         bad = i % 4 == 0
         rows.append((i, (text.upper().replace(" ", "!! ") if i % 8 else " ".join([text.split()[0]] * 90)) if bad else text, int(not bad)))
     frame = spark.createDataFrame(rows, "doc_id int, text string, quality int")
-    model = quality.train(frame.where("doc_id < 200"))
+    model = quality.train(frame, frame.where("doc_id < 200"))
     odd = spark.createDataFrame([(900, None), (901, "")], "doc_id int, text string")
     got = {r.doc_id: r for r in quality.score(frame.select("doc_id", "text").unionByName(odd), model).collect()}
     assert np.mean([got[i].predicted == label for i, _, label in rows if i >= 200]) > 0.95
     assert got[900].score == got[901].score and all(r.predicted == (r.score >= 0.5) for r in got.values())
-    assert quality.score(frame, quality.train(frame.limit(0))).count() == len(rows)
+    assert quality.score(frame, quality.train(frame, frame.limit(0))).count() == len(rows)
