@@ -2,6 +2,7 @@
 
     python -m contrail list
     python -m contrail run monthly_airline_delays --tables /data/star --format csv --show 20
+    python -m contrail run dashboard_for_selection --tables /data/star --set origin=JFK --set month=7
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet or <table>.csv")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to print")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job, such as an output folder")
     run.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     found = available_jobs()
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
 
     builder = SparkSession.builder.appName(f"contrail-{args.job}")
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    preview(found[args.job](spark, args.tables, args.format), args.show)
+    options = dict(pair.split("=", 1) for pair in args.set)
+    preview(found[args.job](spark, args.tables, args.format, **options), args.show)
     return 0
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import (
+    airspace,
     cancellations,
+    dashboard,
     delays,
     geography,
     models,
@@ -542,3 +544,28 @@ def delay_cause_share(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
 def carrier_on_time_rate(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Share of measured arrivals less than 15 minutes late, per carrier and month."""
     return star.carrier_on_time_rate(_t(spark, tables_dir, "flights", fmt))
+
+
+def airport_peak_load(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The busiest 60 minutes of each airport by take-offs and landings."""
+    return airspace.airport_peak_load(_t(spark, tables_dir, "flights", fmt))
+
+
+def restate_monthly_delays(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Monthly delays per carrier as first reported and after all corrections."""
+    return revisions.restate_monthly_delays(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "flight_revisions", fmt))
+
+
+def dashboard_for_selection(
+    spark: SparkSession,
+    tables_dir: str,
+    fmt: str = "parquet",
+    origin: str = "LAX",
+    destination: str = "JFK",
+    airline: str = "UA",
+    month: int = 1,
+    day: int = 15,
+) -> DataFrame:
+    """Every dashboard sheet for one route, carrier, month and day."""
+    tables = [_t(spark, tables_dir, name, fmt) for name in ("flights", "airports", "airlines")]
+    return dashboard.dashboard_for_selection(spark, *tables, origin, destination, airline, int(month), int(day))

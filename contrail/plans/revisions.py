@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import flight_date
-from contrail.operators.latest import latest_per_key
+from contrail.operators.latest import latest_per_key, one_per_key
 from contrail.schema import ON_TIME_NAMES
 
 DEFAULT_AS_OF = datetime(2015, 7, 1, tzinfo=timezone.utc)
@@ -127,3 +127,40 @@ SELECT year, month, count(*) AS revisions, count(*) FILTER (WHERE d > 60) AS lat
        CAST(max(d) AS INTEGER) AS max_lateness_days
 FROM l GROUP BY 1, 2
 """
+
+
+def restate_monthly_delays(flights: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The monthly delay report as first reported and after all corrections, side by side per year, month and carrier.
+
+    Each side counts a flight in the group its own date and carrier give. Counts are 0 and means null where a side lacks the group.
+    """
+    keys, values = ["year", "month", "airline"], ["cancelled", "departure_delay", "arrival_delay"]
+    reported = one_per_key(flights.select("id", *keys, *values), "id")
+    both = reported.drop("id").withColumn("corrected", F.lit(False)).unionByName(
+        apply_revisions(flights, revisions).select(*keys, *values).withColumn("corrected", F.lit(True))
+    )
+    sides = {"reported": ~F.col("corrected"), "corrected": F.col("corrected")}
+    return both.groupBy(*keys).agg(
+        *[F.count_if(side).alias(f"flights_{name}") for name, side in sides.items()],
+        *[F.count_if(side & (F.col("cancelled") == 1)).alias(f"cancelled_flights_{name}") for name, side in sides.items()],
+        *[F.avg(F.when(side, F.col(c))).alias(f"avg_{c}_{name}") for c in ("departure_delay", "arrival_delay") for name, side in sides.items()],
+    )
+
+
+def _restate_sql() -> str:
+    def side(name: str) -> str:
+        measures = f"count(*) AS flights_{name}, count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights_{name}"
+        means = ", ".join(f"avg({c}) AS avg_{c}_{name}" for c in ("departure_delay", "arrival_delay"))
+        return f"{name} AS (SELECT year, month, airline, {measures}, {means} FROM {name}_flights GROUP BY ALL)"
+
+    pair = lambda column, empty="": ", ".join(f"coalesce({column}_{n}, 0) AS {column}_{n}" if empty else f"{column}_{n}" for n in ("reported", "corrected"))
+    return f"""
+WITH reported_flights AS (SELECT DISTINCT * FROM flights), corrected_flights AS ({UPSERT_FLIGHT_REVISIONS_SQL}), {side("reported")}, {side("corrected")}
+SELECT coalesce(r.year, c.year) AS year, coalesce(r.month, c.month) AS month, coalesce(r.airline, c.airline) AS airline,
+  {pair("flights", "0")}, {pair("cancelled_flights", "0")}, {pair("avg_departure_delay")}, {pair("avg_arrival_delay")}
+FROM reported r FULL JOIN corrected c
+  ON r.year IS NOT DISTINCT FROM c.year AND r.month IS NOT DISTINCT FROM c.month AND r.airline IS NOT DISTINCT FROM c.airline
+"""
+
+
+RESTATE_MONTHLY_DELAYS_SQL = _restate_sql()

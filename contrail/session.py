@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir, for checkpoints and work tables.
 
     Jobs that cut lineage or keep streaming progress write below this folder so
-    that their files survive the loss of any executor.
+    that their files survive the loss of any executor. Only a local run without
+    the setting gets a new folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        # A local run has one machine, so a folder of its own serves all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work files")
     return base.rstrip("/")

@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from contrail.__main__ import available_jobs
+from contrail.__main__ import available_jobs, main
 
 
 def test_every_job_is_listed():
@@ -22,3 +22,9 @@ def test_run_prints_rows(data_root):
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "route_rank" in out.stdout
+
+
+def test_run_takes_job_arguments(spark, data_root, capfd):
+    tables = os.path.join(data_root, "sf0.001")
+    assert main(["run", "dashboard_for_selection", "--tables", tables, "--set", "origin=JFK", "--set", "month=2", "--show", "5"]) == 0
+    assert "kpi_cancelled" in capfd.readouterr().out
