@@ -45,6 +45,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") ->
 
 def _reported(result: DataFrame, path: str | None, layout: str, order_by: list[str]) -> DataFrame:
     """Write a small result as a text report to path (default: a new folder below the shared one) and return it."""
+    result = result.persist()  # a few rows, used for the report and by the caller
     write_report(result, path or new_work_dir(result.sparkSession, f"{layout}-report"), layout, order_by)
     return result
 
