@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.plans import (
     airspace,
     cancellations,
+    connections,
     dashboard,
     delays,
     geography,
@@ -443,7 +444,22 @@ def delay_propagation(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
 
 def flight_connections(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """One-stop same-carrier connections per origin, hub, destination and month."""
-    return rotations.flight_connections(_t(spark, tables_dir, "flights", fmt))
+    return connections.flight_connections(_t(spark, tables_dir, "flights", fmt))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Planned connections per hub, carrier and month, and those broken by cancellations or delays."""
+    return connections.missed_connections(_t(spark, tables_dir, "flights", fmt))
+
+
+def nonstop_route_candidates(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Airport pairs that carriers connect only with a stop."""
+    return connections.nonstop_route_candidates(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
+
+
+def delay_root_causes(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Airports and causes where delays passed on by late aircraft began."""
+    return rotations.delay_root_causes(_t(spark, tables_dir, "flights", fmt))
 
 
 def flight_timestamps(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:

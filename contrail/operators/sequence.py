@@ -1,14 +1,13 @@
-"""The previous row of each row within its group, under a total order, at any group size.
+"""The nearest earlier row of each row within its group, under a total order, at any group size.
 
 A window partitioned by the group would put a whole group into one task, so
 a hot group would stall the job. Instead the rows are range-partitioned on
 (group, order) and sorted within each partition, which splits even a single
 hot group across many tasks. Each partition finds its rows' predecessors in
-one sequential Arrow pass; only the first row of a partition can have its
-predecessor elsewhere, namely the last row of the nearest earlier non-empty
-partition. Those last rows form a table of at most one row per partition,
-broadcast (up to BROADCAST_BOUNDARIES partitions) to fix up the partition
-boundaries.
+one sequential Arrow pass. Rows before a partition's first candidate may have
+theirs in an earlier partition, where only the last candidate comes into
+question. Those last candidates form a table of at most one row per partition,
+broadcast (up to BROADCAST_BOUNDARIES partitions) to the rows that need it.
 
 The range-partitioned rows are checkpointed to the shared checkpoint folder so
 that both uses see the same partitions, and a lost executor recomputes
@@ -17,6 +16,7 @@ nothing upstream.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -26,38 +26,39 @@ from pyspark.sql import types as T
 from contrail.session import ensure_checkpoint_dir
 
 PID = "_seq_pid"
-FIRST = "_seq_first"
+OPEN = "_seq_open"
+CANDIDATE = "_seq_candidate"
 # The boundary table has one row per partition; it is broadcast up to this many partitions.
 BROADCAST_BOUNDARIES = 100_000
 
 
 def _local_predecessors(group_cols: list[str], carry_cols: list[str], prefix: str):
+    """Add each row's nearest earlier candidate of its partition; OPEN marks rows that have none there."""
+    kept = list(dict.fromkeys([*group_cols, *carry_cols]))
+
     def run(batches):
-        carried: dict[str, pa.Scalar] | None = None
+        carried = None  # the last candidate of the batches before, as a table of one row
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            cols = {name: batch.column(name) for name in batch.schema.names}
-            shifted = {}
-            for name in set(group_cols) | set(carry_cols):
-                arr = cols[name]
-                head = pa.array([carried[name].as_py() if carried else None], type=arr.type)
-                shifted[name] = pa.concat_arrays([head, arr.slice(0, n - 1)])
-            same = None
+            rows = pa.Table.from_batches([batch])
+            pool = rows.select(kept) if carried is None else pa.concat_tables([carried, rows.select(kept)])
+            shift = pool.num_rows - n
+            candidate = rows.column(CANDIDATE).to_numpy()
+            # Position in the pool of the last candidate up to each row; -1 while there is none.
+            upto = np.maximum.accumulate(np.where(candidate, np.arange(n) + shift, shift - 1))
+            before = np.concatenate([[shift - 1], upto[:-1]])
+            found = pool.take(pa.array(before, mask=before < 0))
+            same = pa.array(before >= 0)
             for g in group_cols:
-                eq = pc.fill_null(pc.equal(cols[g], shifted[g]), False)
-                same = eq if same is None else pc.and_(same, eq)
-            first = pa.array([carried is None] + [False] * (n - 1))
-            out_names = list(batch.schema.names)
-            out_arrays = [cols[c] for c in out_names]
+                same = pc.and_(same, pc.fill_null(pc.equal(rows.column(g), found.column(g)), False))
+            out = rows
             for c in carry_cols:
-                out_names.append(prefix + c)
-                out_arrays.append(pc.if_else(same, shifted[c], pa.nulls(n, type=cols[c].type)))
-            out_names.append(FIRST)
-            out_arrays.append(first)
-            yield pa.RecordBatch.from_arrays(out_arrays, names=out_names)
-            carried = {name: cols[name][n - 1] for name in set(group_cols) | set(carry_cols)}
+                values = found.column(c)
+                out = out.append_column(prefix + c, pc.if_else(same, values, pa.scalar(None, values.type)))
+            yield from out.append_column(OPEN, pa.array(before < 0)).combine_chunks().to_batches()
+            carried = pool.slice(int(upto[-1]), 1) if upto[-1] >= 0 else None
 
     return run
 
@@ -69,42 +70,41 @@ def with_predecessor(
     carry_cols: list[str],
     prefix: str = "prev_",
     num_partitions: int | None = None,
+    candidates: str | None = None,
 ) -> DataFrame:
-    """Add prefix+c for each carry column, taken from the previous row of the same group.
+    """Add prefix+c for each carry column, taken from the nearest earlier row of the same group.
 
-    order_cols must give a total order within each group (end with a unique
+    With candidates, the name of a boolean column, only rows where it is true are looked at; without it,
+    that is the row just before. order_cols must give a total order within each group (end with a unique
     key). Rows without a predecessor get nulls. Group columns must be non-null.
     """
     spark = df.sparkSession
-    keys = list(group_cols) + [c for c in order_cols if c not in group_cols]
+    keys = list(dict.fromkeys([*group_cols, *order_cols]))
     ensure_checkpoint_dir(spark)
+    marked = df.withColumn(CANDIDATE, F.coalesce(F.col(candidates), F.lit(False)) if candidates else F.lit(True))
     # Without a fixed count, adaptive execution may coalesce the range partitions of small inputs.
-    split = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    split = marked.repartitionByRange(num_partitions, *keys) if num_partitions else marked.repartitionByRange(*keys)
     ranged = split.sortWithinPartitions(*keys).withColumn(PID, F.spark_partition_id()).checkpoint(eager=True)
     n = ranged.rdd.getNumPartitions()
-    carried = list(dict.fromkeys(list(group_cols) + list(carry_cols)))
     schema = T.StructType(
         ranged.schema.fields
         + [T.StructField(prefix + c, ranged.schema[c].dataType, True) for c in carry_cols]
-        + [T.StructField(FIRST, T.BooleanType(), False)]
+        + [T.StructField(OPEN, T.BooleanType(), False)]
     )
     local = ranged.mapInArrow(_local_predecessors(list(group_cols), list(carry_cols), prefix), schema)
 
-    # Last row of every non-empty partition, then for each partition the last row before it.
-    in_struct = list(dict.fromkeys(keys + carried))
-    last = ranged.groupBy(PID).agg(F.max(F.struct(*[F.col(c) for c in in_struct])).alias("_last"))
-    before = last.select(
-        F.col(PID).alias("_b_pid"), F.lag("_last").over(Window.orderBy(PID)).alias("_before")
-    ).where(F.col("_before").isNotNull())
+    # The last candidate of every partition, then for each partition the last one before it.
+    row = F.struct(*dict.fromkeys([*keys, *carry_cols]))
+    last = ranged.groupBy(PID).agg(F.max(F.when(F.col(CANDIDATE), row)).alias("_last"))
+    earlier = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select(F.col(PID).alias("_b_pid"), F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
 
     boundary = F.broadcast(before) if n <= BROADCAST_BOUNDARIES else before
-    firsts = local.where(F.col(FIRST)).join(boundary, F.col(PID) == F.col("_b_pid"), "left")
+    joined = local.join(boundary, F.col(OPEN) & (F.col(PID) == F.col("_b_pid")), "left")
     same = F.lit(True)
     for g in group_cols:
         same = same & F.coalesce(F.col(g) == F.col(f"_before.{g}"), F.lit(False))
-    fixed = firsts.select(
-        *ranged.columns,
-        *[F.when(same, F.col(f"_before.{c}")).alias(prefix + c) for c in carry_cols],
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col(OPEN), F.when(same, F.col(f"_before.{c}"))).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry_cols],
     )
-    rest = local.where(~F.col(FIRST)).select(*ranged.columns, *[prefix + c for c in carry_cols])
-    return rest.unionByName(fixed).drop(PID)

@@ -58,6 +58,25 @@ def _rule_flags(known_airline: Column, known_origin: Column, known_dest: Column)
     }
 
 
+def _with_flags(rows: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Rows with one boolean column for each row rule, true where the row breaks it."""
+    codes = airlines.select(F.col("iata_code").alias("_airline_code"))
+    o = airports.select(F.col("airport_code").alias("_origin_code"))
+    d = airports.select(F.col("airport_code").alias("_dest_code"))
+    joined = (
+        rows.join(codes, F.col("airline") == F.col("_airline_code"), "left")
+        .join(o, F.col("origin_airport") == F.col("_origin_code"), "left")
+        .join(d, F.col("destination_airport") == F.col("_dest_code"), "left")
+    )
+    flags = _rule_flags(
+        F.col("_airline_code").isNotNull(), F.col("_origin_code").isNotNull(), F.col("_dest_code").isNotNull()
+    )
+    return joined.select(*rows.columns, *[F.coalesce(broken, F.lit(False)).alias(name) for name, broken in flags.items()])
+
+
+ROW_RULES = [rule for rule in FLIGHT_RULES if rule != "repeated_row"]
+
+
 def flagged_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per id with its copy count `n` and the list `failed` of row rules it breaks.
 
@@ -65,38 +84,20 @@ def flagged_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame
     grouping by every column is grouping by id, runs as a hash aggregate
     combined map-side, and a heavily repeated id costs one row.
     """
-    cols = flights.columns
-    per_id = flights.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    codes = airlines.select(F.col("iata_code").alias("_airline_code"))
-    places = airports.select("airport_code")
-    o = places.select(F.col("airport_code").alias("_origin_code"))
-    d = places.select(F.col("airport_code").alias("_dest_code"))
-    joined = (
-        per_id.join(codes, per_id["airline"] == codes["_airline_code"], "left")
-        .join(o, per_id["origin_airport"] == o["_origin_code"], "left")
-        .join(d, per_id["destination_airport"] == d["_dest_code"], "left")
-    )
-    flags = _rule_flags(
-        F.col("_airline_code").isNotNull(), F.col("_origin_code").isNotNull(), F.col("_dest_code").isNotNull()
-    )
-    failed = F.filter(
-        F.array(*[F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in flags.items()]),
-        lambda x: x.isNotNull(),
-    )
-    return joined.select(*cols, "n", failed.alias("failed"))
+    per_id = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("n"))
+    failed = F.array_compact(F.array(*[F.when(F.col(rule), F.lit(rule)) for rule in ROW_RULES]))
+    return _with_flags(per_id, airlines, airports).select(*per_id.columns, failed.alias("failed"))
 
 
 def validate_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Rows failing each rule, one row per rule; repeated copies count for the row rules."""
-    flagged = flagged_flights(flights, airlines, airports)
-    sums = flagged.agg(
-        *[
-            F.coalesce(F.sum(F.when(F.array_contains("failed", r), F.col("n"))), F.lit(0)).cast("long").alias(r)
-            for r in FLIGHT_RULES
-            if r != "repeated_row"
-        ],
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row"),
+    """Rows failing each rule, one row per rule; repeated copies count for the row rules.
+
+    Every row is checked where it is read; only ids with their sums are shuffled, to count the copies.
+    """
+    per_id = _with_flags(flights, airlines, airports).groupBy("id").agg(
+        (F.count(F.lit(1)) - 1).alias("repeated_row"), *[F.count_if(F.col(rule)).alias(rule) for rule in ROW_RULES]
     )
+    sums = per_id.agg(*[F.coalesce(F.sum(rule), F.lit(0)).cast("long").alias(rule) for rule in FLIGHT_RULES])
     return sums.unpivot([], FLIGHT_RULES, "rule", "failed_rows")
 
 

@@ -29,30 +29,24 @@ def _epoch_micros(ts: datetime) -> int:
 def apply_revisions(flights: DataFrame, revisions: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Flights with the correction feed applied; one row per surviving id.
 
-    Base rows and revisions are unioned and reduced per id in one aggregate:
-    a base row ranks below every revision, revisions rank by (loaded_at,
-    revision_id). The result does not depend on the order or batching of the
-    feed. With as_of, only revisions loaded at or before that instant count.
+    The feed is reduced to the last revision of each id. Flights it doesn't
+    touch are kept as they are, so the large table is never sorted, and the
+    touched ids take their values from the feed. The result does not depend on
+    the order or batching of the feed. With as_of, only revisions loaded at or
+    before that instant count.
     """
     if as_of is not None:
         revisions = revisions.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(_epoch_micros(as_of))))
-    rank_null_ts = F.lit(None).cast("timestamp")
-    base = flights.select(
-        "id",
-        F.lit("B").alias("op"),
-        F.struct(F.lit(0).alias("r"), rank_null_ts.alias("t"), F.lit(None).cast("long").alias("s")).alias("rank"),
-        *ON_TIME_NAMES,
-    )
-    revs = revisions.select(
-        "id",
-        "op",
-        F.struct(F.lit(1).alias("r"), F.col("loaded_at").alias("t"), F.col("revision_id").alias("s")).alias("rank"),
-        *ON_TIME_NAMES,
-    )
-    both = base.unionByName(revs)
-    row = F.struct(F.col("op"), *[F.col(c) for c in ON_TIME_NAMES])
-    winners = latest_per_key(both, "id", row, F.col("rank"), "w")
-    return winners.where(F.col("w.op") != "D").select("id", *[F.col(f"w.{c}").alias(c) for c in ON_TIME_NAMES])
+    row = F.struct("op", *ON_TIME_NAMES)
+    last = latest_per_key(revisions, "id", row, F.struct("loaded_at", "revision_id"), "w")
+    restated = last.where(F.col("w.op") != "D").select("id", *[F.col(f"w.{c}").alias(c) for c in ON_TIME_NAMES])
+    return untouched_flights(flights, revisions).unionByName(restated)
+
+
+def untouched_flights(flights: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Flights without any revision, once per id."""
+    touched = revisions.select("id").distinct()
+    return one_per_key(flights.select("id", *ON_TIME_NAMES), "id").join(touched, "id", "left_anti")
 
 
 def merge_revisions_into(spark: SparkSession, table_root: str, revisions: DataFrame) -> str:

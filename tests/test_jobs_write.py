@@ -4,7 +4,7 @@ import os
 
 from contrail import jobs
 from contrail.functions.parse import parse_int
-from contrail.plans.rotations import flight_connections
+from contrail.plans.connections import flight_connections
 from contrail.schema import FLIGHTS
 from contrail.sources.tables import read_versioned
 

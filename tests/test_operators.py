@@ -25,6 +25,16 @@ def test_predecessor_matches_window_lag_with_a_hot_group(spark):
     assert sorted(got.select("g", "t", "id", "v", "prev_id", "prev_v").collect()) == sorted(want.collect())
 
 
+def test_predecessor_among_candidates(spark):
+    rnd = random.Random(6)
+    rows = [("hot" if i % 3 else f"g{rnd.randrange(40)}", rnd.randrange(200), i, rnd.random() < 0.02) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, id long, marked boolean")
+    got = with_predecessor(df, ["g"], ["t", "id"], ["id"], num_partitions=23, candidates="marked")
+    w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("prev_id", F.last(F.when(F.col("marked"), F.col("id")), ignorenulls=True).over(w))
+    assert sorted(got.select("id", "prev_id").collect()) == sorted(want.select("id", "prev_id").collect())
+
+
 def test_predecessor_with_more_partitions_than_rows(spark):
     df = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("b", 1, 3)], "g string, t int, id long")
     got = {r.id: r.prev_id for r in with_predecessor(df, ["g"], ["t", "id"], ["id"], num_partitions=16).collect()}

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from contrail import jobs
-from contrail.plans import routes
+from contrail.plans import quality, revisions, routes
 from contrail.sources.parquet import read_table
 
 # Jobs that run iterations or write files before returning are left out; the
@@ -61,3 +61,10 @@ def test_repartitioning_changes_no_result(spark, tables):
     a = sorted(routes.route_scorecard(flights).collect())
     b = sorted(routes.route_scorecard(flights.repartition(13, "tail_number")).collect())
     assert a == b
+
+
+def test_large_table_is_neither_sorted_nor_shuffled_whole(spark, tables):
+    flights, feed, airlines, airports = [read_table(spark, tables, t) for t in ("flights", "flight_revisions", "airlines", "airports")]
+    assert "Sort" not in _plan(revisions.untouched_flights(flights, feed))
+    plan = _plan(quality.validate_flights(flights, airlines, airports))
+    assert "hashpartitioning(id" in plan and "Sort" not in plan and plan.count("hashpartitioning") == 1
