@@ -3,7 +3,8 @@
 A job is a function of (spark, tables_dir). The folder holds <table>.parquet
 for flights, airlines, airports, cancellation, flight_lines and
 flight_revisions; with fmt='csv' the four star tables are read from header
-CSV files <table>.csv instead. Jobs only build the plan; the caller decides when to act.
+CSV files <table>.csv instead. With fmt='text' the folder holds raw on-time
+text files, which the jobs over raw lines read. Jobs only build the plan; the caller decides when to act.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from contrail.plans import (
     routes,
     sketches,
     star,
+    text_reports,
 )
 from contrail.schema import STAR_SCHEMAS
 from contrail.session import new_work_dir
 from contrail.sources.csv import read_csv
+from contrail.sources.lines import read_text_files, read_text_lines
 from contrail.sources.parquet import read_table
 from contrail.sources.sinks import write_report
 from contrail.sources.tables import read_versioned, write_versioned
@@ -44,6 +47,13 @@ def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") ->
     return read_table(spark, tables_dir, name)
 
 
+def _lines(spark: SparkSession, tables_dir: str, fmt: str, numbered: bool = False) -> DataFrame:
+    """Raw on-time lines: the flight_lines table, or the text files of the folder when fmt is 'text'."""
+    if fmt != "text":
+        return _t(spark, tables_dir, "flight_lines", fmt)
+    return read_text_files(spark, tables_dir) if numbered else read_text_lines(spark, tables_dir)
+
+
 def _reported(result: DataFrame, path: str | None, layout: str, order_by: list[str]) -> DataFrame:
     """Write a small result as a text report to path (default: a new folder below the shared one) and return it."""
     result = result.persist()  # a few rows, used for the report and by the caller
@@ -339,38 +349,45 @@ def exact_distinct_tails(spark: SparkSession, tables_dir: str, fmt: str = "parqu
 
 def read_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Typed flight rows parsed from raw on-time lines."""
-    return raw_lines.read_flight_lines(_t(spark, tables_dir, "flight_lines", fmt))
+    return raw_lines.read_flight_lines(_lines(spark, tables_dir, fmt, numbered=True))
 
 
 def airline_departure_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet", report_path: str | None = None) -> DataFrame:
     """Mean departure delay per carrier code, also written as a text report to report_path."""
-    return _reported(raw_lines.airline_departure_delay(_t(spark, tables_dir, "flight_lines", fmt)), report_path, "airline_delay", ["airline"])
+    return _reported(raw_lines.airline_departure_delay(_lines(spark, tables_dir, fmt)), report_path, "airline_delay", ["airline"])
 
 
 def weekday_delay(spark: SparkSession, tables_dir: str, fmt: str = "parquet", report_path: str | None = None) -> DataFrame:
     """Mean of field 12 per day of week, also written as a text report to report_path."""
-    return _reported(raw_lines.weekday_delay(_t(spark, tables_dir, "flight_lines", fmt)), report_path, "weekday_delay", ["day_of_week"])
+    return _reported(raw_lines.weekday_delay(_lines(spark, tables_dir, fmt)), report_path, "weekday_delay", ["day_of_week"])
 
 
 def weekday_totals(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Sum of truncated field 12 and record count per day of week from raw lines."""
-    return raw_lines.weekday_totals(_t(spark, tables_dir, "flight_lines", fmt))
+    return raw_lines.weekday_totals(_lines(spark, tables_dir, fmt))
 
 
 def haul_statistics(spark: SparkSession, tables_dir: str, fmt: str = "parquet", report_path: str | None = None) -> DataFrame:
     """Flight count and distance totals per haul class, also written as a text report to report_path."""
-    return _reported(raw_lines.haul_statistics(_t(spark, tables_dir, "flight_lines", fmt)), report_path, "haul", ["haul"])
+    return _reported(raw_lines.haul_statistics(_lines(spark, tables_dir, fmt)), report_path, "haul", ["haul"])
+
+
+def on_time_text_reports(spark: SparkSession, tables_dir: str, fmt: str = "text", report_root: str | None = None) -> DataFrame:
+    """The three text reports on the raw on-time files of a folder, each in a new folder below report_root."""
+    if fmt != "text":
+        raise ValueError("the text reports read raw on-time files: use the format 'text'")
+    return text_reports.on_time_text_reports(spark, tables_dir, report_root or new_work_dir(spark, "on-time-reports"))
 
 
 def parse_error_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Counts of raw lines whose delay, weekday or field 12 fail to parse."""
-    return raw_lines.parse_error_report(_t(spark, tables_dir, "flight_lines", fmt))
+    return raw_lines.parse_error_report(_lines(spark, tables_dir, fmt))
 
 
 def quarantine_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
     """Write typed lines and unusable lines as two tables below root (default: a new shared folder); return the unusable ones."""
     root = root or new_work_dir(spark, "flight-lines")
-    version = raw_lines.write_line_split(spark, _t(spark, tables_dir, "flight_lines", fmt), root)
+    version = raw_lines.write_line_split(spark, _lines(spark, tables_dir, fmt, numbered=True), root)
     return read_versioned(spark, root, "quarantine", version)
 
 

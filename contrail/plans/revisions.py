@@ -37,12 +37,16 @@ def apply_revisions(flights: DataFrame, revisions: DataFrame, as_of: datetime |
     """
     if as_of is not None:
         revisions = revisions.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(_epoch_micros(as_of))))
-    row = F.struct("op", *ON_TIME_NAMES)
-    last = latest_per_key(revisions, "id", row, F.struct("loaded_at", "revision_id"), "w")
-    restated = last.where(F.col("w.op") != "D").select("id", *[F.col(f"w.{c}").alias(c) for c in ON_TIME_NAMES])
+    restated = last_revisions(revisions).where(F.col("op") != "D").select("id", *ON_TIME_NAMES)
     return untouched_flights(flights, revisions).unionByName(restated)
 
 
+def last_revisions(revisions: DataFrame) -> DataFrame:
+    """The revision of each id that holds: the one loaded last, ties by the greatest revision_id."""
+    row = F.struct("revision_id", "op", "loaded_at", *ON_TIME_NAMES)
+    return latest_per_key(revisions, "id", row, F.struct("loaded_at", "revision_id"), "w").select("id", "w.*")
+
+
 def untouched_flights(flights: DataFrame, revisions: DataFrame) -> DataFrame:
     """Flights without any revision, once per id."""
     touched = revisions.select("id").distinct()

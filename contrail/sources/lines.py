@@ -8,12 +8,13 @@ number, and string fields are kept exactly, with an empty field as null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.parse import parse_decimal, parse_int
 from contrail.schema import ON_TIME_COLUMNS, TAXI_OUT_POSITION
+from contrail.session import ensure_checkpoint_dir
 
 MIN_FIELDS = 24
 
@@ -63,32 +64,47 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     return kept.select("file_name", "line_number", "fields", *typed_columns(F.col("fields")))
 
 
-def read_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """(file_name, line_number, line) from every text file below root.
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, block, line) from every text file below root; lines end in LF or CRLF.
 
-    Each file is read whole so that line numbers are exact; file_name is the
-    file's path relative to root. Delivered files are a few megabytes each.
+    Large files are read by several tasks, one block each; block is where a
+    block starts in its file. file_name is the file's path relative to root.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    return explode_file_lines(files, root)
+    return named_lines(spark.read.option("recursiveFileLookup", True).text(root), root)
 
 
-def explode_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Turn (path, value) rows of whole files into numbered lines, paths relative to root."""
-    tail = _strip_scheme(root).rstrip("/") + "/"
-    at = F.instr(F.col("path"), tail)
-    rel = F.when(at > 0, F.substring(F.col("path"), at + len(tail), F.length("path"))).otherwise(
-        F.col("path")
-    )
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return files.select(
-        rel.alias("file_name"),
-        F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
+def named_lines(text: DataFrame, root: str) -> DataFrame:
+    """(file_name, block, line) from lines that Spark reads, in a batch or a stream, from files below root."""
+    folder = _strip_scheme(root).rstrip("/") + "/"
+    # Spark gives the path as a URI, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    at = F.instr(path, folder)
+    name = F.when(at > 0, F.substring(path, at + len(folder), F.length(path))).otherwise(path)
+    return text.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_number, line) from (file_name, block, line) as read, each block in order within one partition.
+
+    Lines are counted per block, and a block's first number follows from the counts of the
+    blocks before it. The input is read twice and must have the same partitions both times.
+    """
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_name", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1
+    starts = blocks.select("file_name", "block", shift.alias("_shift"))
+    return placed.join(starts, ["file_name", "block"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_number"), "line")
+
+
+def read_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, line_number, line) from every text file below root.
+
+    The lines are stored once below the shared checkpoint folder, since Spark
+    may cut the files into other blocks when it reads them again.
+    """
+    ensure_checkpoint_dir(spark)
+    return number_lines(read_text_lines(spark, root).checkpoint())
 
 
 def _strip_scheme(path: str) -> str:

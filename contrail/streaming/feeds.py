@@ -8,9 +8,9 @@ a continuous query and returns its handle. A stop or crash at any point is
 recovered from the checkpoint on the next start, and files that arrived in
 between are picked up. `read_*` returns the current result.
 
-Exactly-once: appends go through Spark's file sink, whose commit log drops
-partial batches; updated aggregates and the revision upsert go through
-foreachBatch into a KeyedTable, whose merges are idempotent per batch id.
+Exactly-once: the deduplicated feed goes through Spark's file sink, whose commit log
+drops partial batches; everything else goes through foreachBatch into a KeyedTable,
+which takes each batch id once.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans.raw_lines import count_checks, with_zero_totals
+from contrail.plans.revisions import apply_revisions, last_revisions
 from contrail.plans.routes import SCORECARD_KEYS, scorecard_aggregates, scorecard_counts
 from contrail.schema import FLIGHT_REVISIONS, FLIGHTS, ON_TIME_NAMES
 from contrail.session import join_path
-from contrail.sources.lines import explode_file_lines, parse_flight_lines
+from contrail.sources.lines import named_lines, number_lines, parse_flight_lines
+from contrail.sources.tables import read_versioned, write_versioned
 from contrail.streaming.keyed_table import KeyedTable, replace_by_key
 
 
@@ -167,37 +169,10 @@ def read_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFram
 
 # Revision feed: upsert into the stored flights table
 
-RANK = "_rank"
-BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int").alias("_bucket")
-
-
-def _winners(df: DataFrame) -> DataFrame:
-    """One row per id: the row with the greatest rank (idempotent, order-free)."""
-    row = F.struct(F.col("op"), F.col(RANK), *[F.col(c) for c in ON_TIME_NAMES])
-    return df.groupBy("id").agg(F.max_by(row, F.col(RANK)).alias("w")).select(
-        "id", F.col("w.op").alias("op"), F.col(f"w.{RANK}").alias(RANK), *[F.col(f"w.{c}").alias(c) for c in ON_TIME_NAMES]
-    ).withColumn("_bucket", _bucket())
-
-
-def _combine_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    both = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return _winners(both)
-
 
 def init_flights_table(spark: SparkSession, flights: DataFrame, state_root: str) -> None:
-    """Store the starting flights table (one row per id) as batch 0 of the upsert target."""
-    table = KeyedTable(spark, join_path(state_root, "flights"), "_bucket")
-    base = flights.select(
-        "id",
-        F.lit("B").alias("op"),
-        F.struct(F.lit(0).alias("r"), F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("long").alias("s")).alias(RANK),
-        *ON_TIME_NAMES,
-    )
-    table.merge(_winners(base), 0, lambda current, batch: batch)
+    """Store the starting flights table as the upsert target."""
+    write_versioned(spark, join_path(state_root, "flights"), {"flights": flights.select("id", *ON_TIME_NAMES)})
 
 
 def run_revision_upsert(
@@ -209,42 +184,30 @@ def run_revision_upsert(
 ):
     """Apply the correction feed to the stored flights table, micro-batch by micro-batch.
 
-    Each stored row keeps the rank (loaded_at, revision_id) of the revision
-    that set it, and deletes stay as tombstones, so a revision arriving after
-    a newer one for the same id cannot override it, and a re-run batch changes
-    nothing. Only the id buckets a batch touches are rewritten.
+    Each batch adds the last revision of each id it holds beside the starting
+    table, which is never rewritten; readers put the two together. Every
+    revision keeps its load time and deletes stay, so one that arrives after a newer
+    one for the same id cannot override it.
     """
-    table = KeyedTable(spark, join_path(state_root, "flights"), "_bucket")
-    feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch).select(
-        "id",
-        "op",
-        F.struct(F.lit(1).alias("r"), F.col("loaded_at").alias("t"), F.col("revision_id").alias("s")).alias(RANK),
-        *ON_TIME_NAMES,
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_winners(batch), batch_id + 1, _combine_revisions)
-
-    return _run(feed.writeStream.foreachBatch(apply), join_path(state_root, "_checkpoint"), processing_time)
+    table = KeyedTable(spark, join_path(state_root, "revisions"), "batch")
+    feed = _parquet_stream(spark, source, FLIGHT_REVISIONS, files_per_batch)
+    writer = feed.writeStream.foreachBatch(lambda batch, batch_id: table.append(last_revisions(batch), batch_id))
+    return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_revision_upsert(spark: SparkSession, state_root: str) -> DataFrame:
     """The stored flights table with every applied revision: one row per surviving id."""
-    df = KeyedTable(spark, join_path(state_root, "flights"), "_bucket").read()
-    return df.where(F.col("op") != "D").select("id", *ON_TIME_NAMES)
+    flights = read_versioned(spark, join_path(state_root, "flights"), "flights")
+    applied = KeyedTable(spark, join_path(state_root, "revisions"), "batch").read()
+    return apply_revisions(flights, spark.createDataFrame([], FLIGHT_REVISIONS) if applied is None else applied)
 
 
 # Raw on-time files
 
 
 def _line_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    files = (
-        spark.readStream.option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(source, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    return explode_file_lines(files, source)
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_per_batch)
+    return named_lines(reader.text(source), source)
 
 
 def run_line_ingest(
@@ -256,18 +219,22 @@ def run_line_ingest(
 ):
     """Parse raw on-time files as they arrive and append the typed rows, exactly once.
 
-    Each file is read whole, so its line numbers are exact; the file sink's
-    commit log guarantees every (file_name, line_number) lands once however
-    often the job is stopped and restarted.
+    A file belongs to one micro-batch, which numbers its lines however many
+    tasks read it. A committed batch is never written again, so every (file_name,
+    line_number) lands once however often the job is stopped and restarted.
     """
-    rows = parse_flight_lines(_line_stream(spark, source, files_per_batch))
-    writer = rows.writeStream.format("parquet").option("path", join_path(state_root, "lines"))
+    table = KeyedTable(spark, join_path(state_root, "lines"), "batch")
+    lines = _line_stream(spark, source, files_per_batch)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: table.append(parse_flight_lines(number_lines(batch)), batch_id))
     return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
 def read_line_ingest(spark: SparkSession, state_root: str) -> DataFrame:
     """Typed rows of every raw line ingested so far."""
-    return spark.read.parquet(join_path(state_root, "lines"))
+    rows = KeyedTable(spark, join_path(state_root, "lines"), "batch").read()
+    if rows is None:
+        return parse_flight_lines(spark.createDataFrame([], "file_name string, line_number bigint, line string"))
+    return rows.drop("batch")
 
 
 def run_parse_errors(

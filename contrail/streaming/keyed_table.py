@@ -85,6 +85,10 @@ class KeyedTable:
         finally:
             batch.unpersist()
 
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch as a partition of its own, so that it writes no more than its own rows."""
+        self.merge(batch.withColumn(self.partition_col, F.lit(batch_id)), batch_id, lambda current, rows: rows)
+
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge where a batch row replaces the current row of its key (absolute values, as in update mode).

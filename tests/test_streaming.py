@@ -3,12 +3,17 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from contrail import jobs
 from contrail.plans import raw_lines, revisions, routes
+from contrail.plans.text_reports import ON_TIME_TEXT_REPORTS_SQL
+from contrail.sources.lines import read_text_files, read_text_lines
 from contrail.sources.parquet import read_table
 from contrail.streaming import feeds
 from contrail.streaming.keyed_table import KeyedTable, replace_by_key
+from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +43,20 @@ def _stored_order_arrivals(df, landing, run, arrivals=4):
     run()
 
 
+def _write_line_files(lines, root, line_end="\n"):
+    """Write each file's lines, in order, to <root>/<file_name>; yields after each file."""
+    root = root.split(":", 1)[1] if root.startswith("file:") else root
+    files = {}
+    for r in lines.orderBy("file_name", "line_number").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, text in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write("".join(t + line_end for t in text))
+        yield name
+
+
 def _sorted(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
@@ -79,25 +98,44 @@ def test_revision_dedup_stream(spark, scratch, tables):
 def test_line_streams(spark, scratch, tables):
     lines = read_table(spark, tables, "flight_lines")
     landing, state_a, state_b = scratch + "/landing", scratch + "/ingest", scratch + "/errors"
-    root = landing.split(":", 1)[1] if landing.startswith("file:") else landing
-    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    for name in names:
-        text = [r[0] for r in lines.where(F.col("file_name") == name).orderBy("line_number").select("line").collect()]
-        path = os.path.join(root, name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w", encoding="utf-8", newline="") as out:
-            out.write("".join(t + "\n" for t in text))
+    for _ in _write_line_files(lines, landing):
         feeds.run_line_ingest(spark, landing, state_a)
         feeds.run_parse_errors(spark, landing, state_b)
     feeds.run_line_ingest(spark, landing, state_a)
     want = raw_lines.read_flight_lines(lines)
     got = feeds.read_line_ingest(spark, state_a)
-    cols = [c for c in want.columns if c != "fields"]
-    assert _sorted(got, cols) == _sorted(want, cols)
+    assert got.columns == want.columns
+    assert _sorted(got, want.columns) == _sorted(want, want.columns)
     errors = raw_lines.parse_error_report(lines)
     assert _sorted(feeds.read_parse_errors(spark, state_b), errors.columns) == _sorted(errors, errors.columns)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_are_read_in_blocks_with_exact_line_numbers(spark, scratch, tables, line_end):
+    lines = read_table(spark, tables, "flight_lines")
+    folder = scratch + "/with space+'quote'%20"
+    files = list(_write_line_files(lines, folder, line_end))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert read_text_lines(spark, folder).select("file_name", "block").distinct().count() > 2 * len(files)
+        got = read_text_files(spark, folder)
+        assert _sorted(got, lines.columns) == _sorted(lines, lines.columns)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_text_reports_on_a_folder_of_files(spark, scratch, tables):
+    lines = read_table(spark, tables, "flight_lines")
+    list(_write_line_files(lines, scratch + "/files", "\r\n"))
+    got = jobs.on_time_text_reports(spark, scratch + "/files", report_root=scratch + "/reports")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(tables), ON_TIME_TEXT_REPORTS_SQL))
+    text = [r[0] for r in spark.read.text(scratch + "/reports/haul_statistics").collect()]
+    assert text and all("Total Flights: " in t for t in text)
+    with pytest.raises(AnalysisException):
+        jobs.on_time_text_reports(spark, scratch + "/files", report_root=scratch + "/reports")
+    assert [r[0] for r in spark.read.text(scratch + "/reports/haul_statistics").collect()] == text
+
+
 def test_keyed_table_merge_is_idempotent(spark, scratch):
     table = KeyedTable(spark, scratch + "/kt", "p")
     combine = replace_by_key(["k"])
@@ -200,3 +238,37 @@ def test_revision_upsert_stream_survives_a_crash_inside_a_batch(spark, scratch,
     feeds.run_revision_upsert(spark, landing, state)
     want = revisions.upsert_flight_revisions(flights, revs)
     assert _sorted(feeds.read_revision_upsert(spark, state), want.columns) == _sorted(want, want.columns)
+
+
+def test_revision_upsert_stream_survives_a_crash_after_a_commit(spark, scratch, tables, monkeypatch):
+    flights = read_table(spark, tables, "flights")
+    revs = read_table(spark, tables, "flight_revisions")
+    landing, state = scratch + "/landing", scratch + "/state"
+    feeds.init_flights_table(spark, flights, state)
+    revs.coalesce(1).write.parquet(landing + "/arrival_0")
+    real_merge = KeyedTable.merge
+
+    def crash_after_commit(self, batch, batch_id, combine):
+        real_merge(self, batch, batch_id, combine)
+        raise RuntimeError("simulated crash after the commit record")
+
+    monkeypatch.setattr(KeyedTable, "merge", crash_after_commit)
+    with pytest.raises(Exception):
+        feeds.run_revision_upsert(spark, landing, state)
+    monkeypatch.undo()
+    want = revisions.upsert_flight_revisions(flights, revs)
+    open_reader = feeds.read_revision_upsert(spark, state)
+    assert _sorted(open_reader, want.columns) == _sorted(want, want.columns)
+    feeds.run_revision_upsert(spark, landing, state)
+    # A reader that began before the restart still finds its files.
+    assert _sorted(open_reader, want.columns) == _sorted(want, want.columns)
+    assert _sorted(feeds.read_revision_upsert(spark, state), want.columns) == _sorted(want, want.columns)
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, scratch, tables):
+    revs = read_table(spark, tables, "flight_revisions").dropDuplicates(["id"]).limit(5)
+    landing, state = scratch + "/landing", scratch + "/state"
+    feeds.init_flights_table(spark, read_table(spark, tables, "flights"), state)
+    revs.coalesce(1).write.parquet(landing + "/arrival_0")
+    feeds.run_revision_upsert(spark, landing, state)
+    assert KeyedTable(spark, state + "/revisions", "batch").read().count() == 5
