@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import (
+    airport_ids,
     airspace,
     cancellations,
     connections,
@@ -286,6 +287,14 @@ def route_distance_check(spark: SparkSession, tables_dir: str, fmt: str = "parqu
     return geography.route_distance_check(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
 
 
+def restore_october_airports(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """The airport behind each numeric October id; writes flights with the codes restored below root (default: a new shared folder)."""
+    flights = _t(spark, tables_dir, "flights", fmt)
+    restored = airport_ids.restore_october_airports(flights, _t(spark, tables_dir, "airports", fmt)).checkpoint()
+    airport_ids.write_restored_flights(spark, flights, restored, root or new_work_dir(spark, "restored-flights"))
+    return restored
+
+
 def airport_traffic(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights per origin airport name and coordinates."""
     return geography.airport_traffic(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
