@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Markup, or text up to the next markup. Elements with raw content are taken whole.
+# Markup, or text up to the next markup. Elements whose content isn't shown as text are taken whole; a self-closed svg has none.
+# A formula's annotations repeat it in another notation.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|svg|math|textarea|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(?P<raw>script|style|template|noscript|iframe|svg|annotation|annotation-xml|textarea|select|object)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text><?[^<]+|<)",
@@ -31,12 +33,16 @@ TOKEN = re.compile(
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 
+FORMULA = frozenset(
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup "
+    "msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand inside a line of text and don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
-)
+) | FORMULA
 # An open paragraph ends where one of these starts.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form head input menu nav title".split())
@@ -104,7 +110,7 @@ def blocks_of(html: str) -> list[Block]:
             tag = tag.lower()
             if tag not in INLINE:
                 end_block()
-            elif tag == "br":
+            elif tag in ("br", "mtd", "mspace"):
                 pieces.append(" ")
             if token["close"]:
                 at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -112,7 +118,7 @@ def blocks_of(html: str) -> list[Block]:
                 if at is not None and not (tag in INLINE and any(e[0] not in INLINE for e in stack[at + 1:])):
                     links -= sum(e[0] == "a" for e in stack[at:])
                     del stack[at:]
-            elif tag not in VOID:
+            elif tag not in VOID and not (tag in FORMULA and token["attributes"].endswith("/")):
                 if tag in ENDS_PARAGRAPH:
                     at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p" or stack[i][0] not in INLINE), None)
                     if at is not None and stack[at][0] == "p":

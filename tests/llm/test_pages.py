@@ -92,6 +92,19 @@ def test_main_text(spark):
     assert [len(r.text) for r in extract_text(pages).orderBy("page_id").collect()] == [len(main_text(PAGE))] * 2 + [0]
 
 
+LONG = "This paragraph has enough words to be taken for a part of the text, wherever it stands on the page."
+
+
+@pytest.mark.parametrize("element", ["<svg-icon name='a'></svg-icon>", "<select-menu></select-menu>", "<template-part/>", "<svg/>", "<svg class='i' />", "<math/>", "<svg><text>No</text></svg>"])
+def test_text_after_an_element_without_text_stays(element):
+    assert main_text(f"<article><p>{LONG}</p>{element}<p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
+
+
+def test_formulas_are_text():
+    formula = "<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mspace/><mo>=</mo><mi>y</mi></mrow><annotation encoding='t'>x^2=y</annotation></semantics></math>"
+    assert main_text(f"<article><p>{LONG} Here {formula} holds.</p></article>") == f"{LONG} Here x2 =y holds."
+
+
 def test_top_scores(spark):
     rng = random.Random(8)
     vectors = {i: [rng.choice([-0.5, 0.0, 0.25, 0.7]) for _ in range(5)] for i in range(120)}
