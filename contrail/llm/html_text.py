@@ -47,17 +47,22 @@ INLINE = frozenset(
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form head input menu nav title".split())
 CONTENT_TAGS = frozenset(("article", "main"))
-# Words of class, id and role attributes that mark boilerplate: menus, adverts, notices, side matter and reader comments.
+# Names in class, id and role attributes that mark boilerplate: menus, adverts, notices, side matter and reader comments.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "copyright disclaimer discussion disqus dialog footer form gdpr legal login masthead menu modal nav navbar navigation newsletter notice notices notification "
     "outbrain pager pagination popup privacy promo promotion recommended related replies reply respond share sharing sidebar signup "
     "skip social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+# Words that may stand beside these in a name: "site-footer" is a footer, but "has-sidebar" says how a page is laid out and "tag-privacy" what it is about.
+PLACE_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container global icons inner item items link links list main outer page posts primary "
+    "secondary section site stories top wrap wrapper".split()
+)
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 # The classifier: log-odds for content are a weighted sum of what is known about a block.
-BIAS, PER_WORD, WORDS_UP_TO, IN_CONTENT, IN_BOILERPLATE, LINKED, SENTENCE, HEADING = -1.0, 0.12, 50, 4.0, -40.0, -5.0, 0.8, 0.7
+BIAS, PER_WORD, WORDS_UP_TO, IN_CONTENT, IN_BOILERPLATE, NAMED, LINKED, SENTENCE, HEADING = -1.0, 0.12, 50, 4.0, -40.0, -8.0, -5.0, 0.8, 0.7
 # Edge weights: neighbours in page order, and more for each close relation in the tree.
 ADJACENT, SAME_PARENT = 0.4, 1.2
 
@@ -70,22 +75,29 @@ class Block:
     linked: int
     parent: int
     boilerplate: bool
+    named: int  # elements around it whose names mark boilerplate
     content: bool
     heading: bool
 
 
-def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
-    """(boilerplate, content): what an element says about all text in it."""
-    names = {w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in attributes else set()
+def _marks_boilerplate(name: str) -> bool:
+    words = set(WORD.findall(name))
+    return not words.isdisjoint(BOILERPLATE_NAMES) and words <= BOILERPLATE_NAMES | PLACE_NAMES
+
+
+def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool, bool]:
+    """(boilerplate, named, content): what an element, by its tag or its names, says about all text in it."""
+    names = [n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()] if "=" in attributes else []
     # An article's own header holds its title; a page's header holds the site's.
-    boilerplate = tag in BOILERPLATE_TAGS or (tag == "header" and not inside_article) or (not names.isdisjoint(BOILERPLATE_NAMES) and tag not in ("html", "body"))
-    return boilerplate, tag in CONTENT_TAGS or not names.isdisjoint(CONTENT_NAMES)
+    boilerplate = tag in BOILERPLATE_TAGS or (tag == "header" and not inside_article)
+    named = tag not in ("html", "body") and tag not in CONTENT_TAGS and any(map(_marks_boilerplate, names))
+    return boilerplate, named, tag in CONTENT_TAGS or any(not CONTENT_NAMES.isdisjoint(WORD.findall(n)) for n in names)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space collapsed."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, number, boilerplate, content
+    stack: list[tuple[str, int, bool, int, bool]] = []  # tag, number, boilerplate, named, content
     pieces: list[str] = []
     linked = links = number = 0
 
@@ -95,7 +107,7 @@ def blocks_of(html: str) -> list[Block]:
         if text:
             at = [e for e in stack if e[0] not in INLINE and e[0] != "p"]
             tags = {e[0] for e in stack}
-            found.append(Block(text, linked, at[-1][1] if at else 0, bool(stack) and stack[-1][2], bool(stack) and stack[-1][3], any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t in tags)))
+            found.append(Block(text, linked, at[-1][1] if at else 0, *(stack[-1][2:] if stack else (False, 0, False)), any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t in tags)))
         pieces.clear()
         linked = 0
 
@@ -125,9 +137,9 @@ def blocks_of(html: str) -> list[Block]:
                         links -= sum(e[0] == "a" for e in stack[at:])
                         del stack[at:]
                 number += 1
-                boilerplate, content = _kind(tag, token["attributes"], any(e[0] in CONTENT_TAGS for e in stack))
-                above = stack[-1] if stack else ("", 0, False, False)
-                stack.append((tag, number, boilerplate or above[2], content or above[3]))
+                boilerplate, named, content = _kind(tag, token["attributes"], any(e[0] in CONTENT_TAGS for e in stack))
+                above = stack[-1] if stack else ("", 0, False, 0, False)
+                stack.append((tag, number, boilerplate or above[2], named + above[3], content or above[4]))
                 links += tag == "a"
     end_block()
     return found
@@ -137,7 +149,7 @@ def log_odds(block: Block) -> float:
     """The classifier's log-odds that a block is content."""
     words = block.text.count(" ") + 1
     return (
-        BIAS + PER_WORD * min(words, WORDS_UP_TO) + IN_CONTENT * block.content + IN_BOILERPLATE * block.boilerplate
+        BIAS + PER_WORD * min(words, WORDS_UP_TO) + IN_CONTENT * block.content + IN_BOILERPLATE * block.boilerplate + NAMED * block.named
         + LINKED * min(1.0, block.linked / len(block.text)) + SENTENCE * (block.text[-1] in ".!?…。") + HEADING * block.heading
     )
 

@@ -105,6 +105,19 @@ def test_formulas_are_text():
     assert main_text(f"<article><p>{LONG} Here {formula} holds.</p></article>") == f"{LONG} Here x2 =y holds."
 
 
+@pytest.mark.parametrize("start", [
+    "<main class='content has-sidebar'>", "<article class='post tag-privacy'>", "<article class='comment notice'>", "<div class='no-sidebar'>", "<div class='content widget'>",
+])
+def test_names_of_layout_and_topic_do_not_hide_the_text(start):
+    long = " ".join([LONG] * 3)
+    assert main_text(f"<body>{start}<p>{long}</p><p>{long}</p>") == f"{long}\n{long}"
+
+
+@pytest.mark.parametrize("name", ["ad", "site-footer", "cookie-notice", "x comment-12", "related-posts"])
+def test_names_of_side_matter_hide_it(name):
+    assert main_text(f"<article><p>{LONG}</p><div class='{name}'>{LONG}</div><p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
+
+
 def test_top_scores(spark):
     rng = random.Random(8)
     vectors = {i: [rng.choice([-0.5, 0.0, 0.25, 0.7]) for _ in range(5)] for i in range(120)}
