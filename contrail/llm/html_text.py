@@ -10,7 +10,7 @@ The minimum cut is the cheapest labelling, and maximum flow finds it.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -45,6 +45,9 @@ INLINE = frozenset(
 ) | FORMULA
 # An open paragraph ends where one of these starts.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+GROUPS = frozenset("dl ol table ul".split())
+# Parts of running text: what stands around them, not they themselves, tells which blocks belong together.
+PARTS = GROUPS | frozenset("blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre tbody td tfoot th thead tr".split())
 BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form head input menu nav title".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 # Names in class, id and role attributes that mark boilerplate: menus, adverts, notices, side matter and reader comments.
@@ -62,7 +65,7 @@ PLACE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 # The classifier: log-odds for content are a weighted sum of what is known about a block.
-BIAS, PER_WORD, WORDS_UP_TO, IN_CONTENT, IN_BOILERPLATE, NAMED, LINKED, SENTENCE, HEADING = -1.0, 0.12, 50, 4.0, -40.0, -8.0, -5.0, 0.8, 0.7
+BIAS, PER_WORD, WORDS_UP_TO, IN_CONTENT, IN_BOILERPLATE, NAMED, LINKED, LINKED_HEADING, SENTENCE, HEADING = -1.0, 0.12, 50, 4.0, -40.0, -8.0, -3.0, -1.0, 0.8, 0.7
 # Edge weights: neighbours in page order, and more for each close relation in the tree.
 ADJACENT, SAME_PARENT = 0.4, 1.2
 
@@ -73,7 +76,8 @@ class Block:
 
     text: str
     linked: int
-    parent: int
+    parents: tuple[int, ...]  # the element it stands in, and the one around a div that is its own
+    group: int  # the list or table it belongs to, or 0
     boilerplate: bool
     named: int  # elements around it whose names mark boilerplate
     content: bool
@@ -105,9 +109,13 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            at = [e for e in stack if e[0] not in INLINE and e[0] != "p"]
+            outer = [e for e in stack if e[0] not in INLINE]
+            at = [("", 0, False, 0, False), *(e for e in outer if e[0] not in PARTS)]
+            # A div may be a paragraph of what is around it, unless its name sets it apart.
+            own = outer and outer[-1][0] == "div" and at[-1][3] == at[-2][3]
+            group = next((e[1] for e in reversed(outer) if e[0] in GROUPS), 0)
             tags = {e[0] for e in stack}
-            found.append(Block(text, linked, at[-1][1] if at else 0, *(stack[-1][2:] if stack else (False, 0, False)), any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t in tags)))
+            found.append(Block(text, linked, tuple(e[1] for e in at[-2 if own else -1:]), group, *(stack[-1][2:] if stack else (False, 0, False)), any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t in tags)))
         pieces.clear()
         linked = 0
 
@@ -145,12 +153,21 @@ def blocks_of(html: str) -> list[Block]:
     return found
 
 
-def log_odds(block: Block) -> float:
-    """The classifier's log-odds that a block is content."""
-    words = block.text.count(" ") + 1
+def _plain_words(block: Block) -> float:
+    """About how many words of a block are outside links."""
+    return (block.text.count(" ") + 1) * (1 - min(1.0, block.linked / len(block.text)))
+
+
+def log_odds(block: Block, group_words: float = 0.0) -> float:
+    """The classifier's log-odds that a block is content.
+
+    Items and cells are short, so what isn't linked in them counts with the group_words of their whole list or table.
+    """
+    linked = min(1.0, block.linked / len(block.text))
+    words = max(block.text.count(" ") + 1, group_words * (1 - linked))
     return (
         BIAS + PER_WORD * min(words, WORDS_UP_TO) + IN_CONTENT * block.content + IN_BOILERPLATE * block.boilerplate + NAMED * block.named
-        + LINKED * min(1.0, block.linked / len(block.text)) + SENTENCE * (block.text[-1] in ".!?…。") + HEADING * block.heading
+        + (LINKED_HEADING if block.heading else LINKED) * linked + SENTENCE * (block.text[-1] in ".!?…。") + HEADING * block.heading
     )
 
 
@@ -194,14 +211,16 @@ def minimum_cut(content: list[float], edges: list[tuple[int, int, float]]) -> li
 def main_text(html: str) -> str:
     """The content blocks of a page, one per line."""
     blocks = blocks_of(html)
-    edges, last_child = [], {}
+    edges, last_child, group_words = [], {}, Counter()
     for i, block in enumerate(blocks):
         if i:
             edges.append((i - 1, i, ADJACENT))
-        if block.parent in last_child:
-            edges.append((last_child[block.parent], i, SAME_PARENT))
-        last_child[block.parent] = i
-    kept = minimum_cut([log_odds(b) for b in blocks], edges)
+        near = {last_child[p] for p in block.parents if p in last_child}
+        edges.extend((other, i, SAME_PARENT) for other in near)
+        last_child.update(dict.fromkeys(block.parents, i))
+        if block.group:
+            group_words[block.group] += _plain_words(block)
+    kept = minimum_cut([log_odds(b, group_words[b.group]) for b in blocks], edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

@@ -118,6 +118,19 @@ def test_names_of_side_matter_hide_it(name):
     assert main_text(f"<article><p>{LONG}</p><div class='{name}'>{LONG}</div><p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("start", ["<article>", "<div>"])
+def test_linked_headlines_lists_and_tables_of_the_text_stay(start):
+    rows = [[f"{c}{n}" for c in "abc"] for n in range(9)]
+    table = "<table>" + "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) for r in rows) + "</table>"
+    page = f"{start}<h2><a href='/x'>A short headline</a></h2><p>{LONG}</p><ul><li>One<li>Two<li>Three</ul><p>{LONG}</p>{table}<p>{LONG}</p>"
+    assert main_text(page).split("\n") == ["A short headline", LONG, "One", "Two", "Three", LONG, *(c for r in rows for c in r), LONG]
+
+
+def test_lists_of_links_stay_inside_an_article_only():
+    links = "<ul>" + "".join(f"<li><a href='/{n}'>Link{n}</a></li>" for n in range(8)) + "</ul>"
+    assert main_text(f"<div>{links}</div><article><p>{LONG}</p>{links}</article><div>{links}</div>").split("\n") == [LONG, *(f"Link{n}" for n in range(8))]
+
+
 def test_top_scores(spark):
     rng = random.Random(8)
     vectors = {i: [rng.choice([-0.5, 0.0, 0.25, 0.7]) for _ in range(5)] for i in range(120)}
