@@ -13,12 +13,26 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-CARD = r"(?<![0-9])[2-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])"
+# A gap between groups of digits, behind which no date starts.
+GAP = r"[ ./-](?!(?:19|20)[0-9]{2}-[0-9]|[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2})"
+# With a country code: in groups of three or four digits, in pairs, and in other groups.
+PHONE = (
+    r"\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
+    rf"|[ .-]?(?:\(0\) ?)?[0-9]{{1,3}}(?:{GAP}[0-9]{{2}}){{3,4}}"
+    rf"|[ .-]?(?:\(0\) ?)?(?:\([0-9]{{1,5}}\)|[0-9]{{1,5}})(?:(?:{GAP}[0-9]{{2,4}}){{2,3}}|{GAP}[0-9]{{5,9}}))(?![0-9])"
+)
+# Without one: ten digits as 3-3-4, or 9 to 12 digits after a leading 0.
+NATIONAL_PHONE = (
+    r"(?<![0-9])(?:\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?|[2-9][0-9]{2}[ .-][0-9]{3}[ .-])[0-9]{4}(?![0-9])"
+    r"|(?<![0-9]|[0-9][.,])(?:0[1-9](?:[ .-][0-9]{2}){4}|(?:0[1-9][0-9]{1,3}|\(0[1-9][0-9]{1,3}\))[ -][0-9]{3,4}[ -][0-9]{3,4}"
+    r"|(?:0[1-9]|\(0[1-9]\))[ /-][0-9]{7,8}|(?:0[1-9][0-9]{1,2}|\(0[1-9][0-9]{1,2}\))[ /-]{0,2}[0-9]{6,8}"
+    r"|(?:0[1-9][0-9]{3,4}|\(0[1-9][0-9]{3,4}\))[ /-]{0,2}[0-9]{4,6})(?![0-9])"
+)
+CARD = r"(?<![0-9])[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[ -]?[0-9]{6}[ -]?[0-9]{4,5})(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1(?:19|20)[0-9]{2})(?![0-9])"
+DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}([./])[0-9]{1,2}\1(?:19|20)[0-9]{2})(?![0-9])"
 # The back reference in DATE is the only group that captures.
-ANY = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD))
+ANY = "|".join((MAIL, PHONE, ADDRESS, DATE, CARD, NATIONAL_PHONE))
 
 # 1900-01-01 to 2099-12-31, as a product of two numbers for the two halves of the network.
 DAYS = (17, 4297)
@@ -91,8 +105,8 @@ def _card(value: Column, digits: Column, key: Column) -> Column:
 
 
 def _phone(value: Column, digits: Column, key: Column) -> Column:
-    """Another phone number with the same country code and grouping."""
-    code = F.length(F.regexp_extract(value, r"^\+(1|7|[0-9]{1,3}(?=[ .(-])|[0-9]{2})", 1))
+    """Another phone number with the same country code or leading 0, and the same grouping."""
+    code = F.length(F.regexp_extract(value, r"^(?:\+(?=[0-9])|\(?(?=0))(0|1|7|[0-9]{1,3}(?=[ ./(-])|[0-9]{2})", 1))
     return _in_form(F.concat(F.substring(digits, F.lit(1), code), permute_text(F.substring(digits, code + 1, F.length(digits)), key, "phone")), value)
 
 
@@ -123,6 +137,10 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(whole("[0-9]{4}-[0-9]{2}-[0-9]{2}"), _date(value, "yyyy-MM-dd", key))
         .when(whole(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"), _date(value, "dd.MM.yyyy", key))
         .when(whole("[0-9]{2}/[0-9]{2}/[0-9]{4}"), F.coalesce(_date(value, "dd/MM/yyyy", key), _date(value, "MM/dd/yyyy", key)))
+        .when(whole("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), _date(value, "yyyy-M-d", key))
+        .when(whole(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"), _date(value, "d.M.yyyy", key))
+        .when(whole("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"), F.coalesce(_date(value, "d/M/yyyy", key), _date(value, "M/d/yyyy", key)))
+        .when(F.length(digits).between(9, 12), _phone(value, digits, key))
         .when(F.length(digits).between(13, 19) & F.call_function("luhn_check", digits), _card(value, digits, key))
     )
 

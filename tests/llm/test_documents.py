@@ -147,6 +147,25 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert other != got[6].text
 
 
+def test_personal_data_in_other_forms(spark):
+    # All numbers here are made up for the test.
+    values = [
+        "(286) 555-5136", "286-555-5136", "286.555.5136", "030 1234567", "(030) 1234567", "030/1234567", "01 23 45 67 89", "020 7946 0958", "06221 54100", "0612345678",
+        "+33 1 23 45 67 89", "+41 44 668 18 00", "+46 8 123 456 78", "+49 6221 54100", "+44 (0)20 7946 0958", "+1 286-555-5136", "+49 30 1234567",
+        "3782 822463 10005", "3782-822463-10005", "5/3/2015", "5.3.2015", "12/31/2015", "1/31/2015", "2015-3-5", "05/03/2015",
+    ]
+    others = ["3782 822463 10006", "31/31/2015", "0.123456789", "3.0123456789", "12 345 678", "555-5136", "1234567890", "10:30:15", "05 2015"]
+    texts = [f"See {v} 2015-01-31, or not." for v in values] + [f"See {v}, or not." for v in others]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {texts[r.doc_id]: r for r in pseudonyms.pseudonymise(frame, "secret").collect()}
+    assert {t: r.n_replaced for t, r in got.items()} == {t: 2 if i < len(values) else 0 for i, t in enumerate(texts)}
+    assert all(v not in got[t].text for v, t in zip(values, texts)) and all(got[t].text == t for t in texts[len(values):])
+    new = {v: re.sub("[^0-9]", "", got[t].text.split(" ", 1)[1].rsplit(" ", 3)[0]) for v, t in zip(values, texts)}
+    # One number has one pseudonym, with its country code or without.
+    assert new["+1 286-555-5136"] == "1" + new["(286) 555-5136"] == "1" + new["286.555.5136"]
+    assert new["+49 30 1234567"][2:] == new["030 1234567"][1:] and new["030 1234567"][0] == "0"
+
+
 def test_permutations_are_one_to_one(spark):
     key = F.lit("k")
     days = spark.range(17 * 4297).select(pseudonyms.permute_number(F.col("id"), pseudonyms.DAYS, key, "day").alias("p"))
