@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import bloom
+from contrail.llm.frames import free_name, row_key
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Everything in ASCII but letters and digits separates words.
@@ -119,6 +120,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """docs without the documents that hold a benchmark window. Rows with a null doc_id can't be told apart and all stay."""
-    found = contamination(docs, benchmark, window).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """docs without the rows whose text holds a benchmark window, whatever their doc_id."""
+    key = free_name(docs, "key")
+    found = contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark, window).where("contaminated")
+    return docs.withColumn(key, row_key()).join(found.select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from contrail.session import new_work_dir
 
@@ -18,6 +19,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """What tells the rows of a table (doc_id, text) apart: both values, the text as its hash. Never null; a null doc_id sorts last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"))
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name starting with `base` that df doesn't have yet."""
     taken = {c.lower() for c in df.columns}

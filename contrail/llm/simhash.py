@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.frames import free_name, stored
+from contrail.llm.frames import free_name, row_key, stored
 from contrail.operators.graph import connected_components
 
 SEED = 42
@@ -185,6 +185,18 @@ def links(prints: DataFrame, max_bits: int = 3, block: int = BLOCK) -> DataFrame
     return grouped.mapInArrow(run, "src long, dst long").distinct()
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component_id) for every distinct fingerprint of prints (doc_id, fingerprint)."""
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    found = stored(links(classes, max_bits), "fingerprint-links")
+    parts = connected_components(found)
+    placed = classes.join(parts, classes["fingerprint"] == parts["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part")
+    )
+    firsts = placed.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    return placed.join(firsts, "part").select("fingerprint", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
@@ -194,26 +206,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     results; a null doc_id is never chosen as component_id unless the component has no other. An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    found = stored(links(classes, max_bits), "fingerprint-links")
-    parts = connected_components(found)
-    placed = classes.join(parts, classes["fingerprint"] == parts["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part")
-    )
-    firsts = placed.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(firsts, "part").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_components(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """docs with one document of each near-duplicate group: that with the smallest doc_id.
+    """docs with one row of each near-duplicate group: that with the smallest doc_id.
 
-    doc_id names a document: of rows that repeat one, a single row stays. Rows with a null doc_id all stay.
+    Rows are told apart by doc_id and text: different texts under one doc_id are documents of their own, and
+    so are texts without a doc_id, which only stay if their group has no other. Of equal rows one stays.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    copy = free_name(docs, "copy")
-    numbered = docs.join(extra, "doc_id", "left_anti").withColumn(
-        copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    )
-    return numbered.where(F.col("doc_id").isNull() | (F.col(copy) == 1)).select(*docs.columns)
+    prints = stored(fingerprints(docs.select(row_key().alias("doc_id"), "text"), shingle), "fingerprints")
+    key = free_name(docs, "key")
+    firsts = _components(prints, max_bits).select(F.col("component_id").alias(key)).distinct()
+    # Equal rows are merged before the shuffle, so many of them don't meet in one task.
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(firsts, key, "left_semi").select(*docs.columns)

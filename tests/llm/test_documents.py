@@ -87,6 +87,19 @@ def test_one_document_of_each_group_stays(documents):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (words(rng, 60, 5000) for _ in range(5))
+    rows = [(1, a), (1, b), (None, a), (None, c), (None, c), (None, d), (2, d), (3, e), (3, e), (None, None), (None, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(frame).collect()]
+    assert sorted((r for r in kept if r[1]), key=str) == sorted([(1, a), (1, b), (None, c), (2, d), (3, e)], key=str)
+    assert len(kept) == 6  # and one text without words
+    bench = spark.createDataFrame([(7, b), (8, c)], "item_id long, text string")
+    clean = [tuple(r) for r in decontamination.drop_contaminated(frame, bench).collect()]
+    assert sorted(clean, key=str) == sorted((r for r in rows if r[1] not in (b, c)), key=str)
+
+
 def plain_leaks(docs, items, window):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     grams = {}
