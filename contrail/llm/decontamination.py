@@ -63,36 +63,34 @@ def prepare(benchmark: DataFrame, window: int = 10) -> BenchmarkWindows:
     lengths = tuple(sorted(size["lengths"]))
     # A run of 2b - 1 or more words holds b words that start at a multiple of b.
     block = (min(lengths, default=window) + 1) // 2
-    # Filters see words lower-cased in full, which is quick; the exact join only lower-cases A-Z.
-    run = F.transform("run", lambda w: F.lower(w))
-    shorts = windows.select(F.explode(_runs(run, block, 1, lambda at, part: F.xxhash64(part))).alias("key")).distinct()
+    shorts = windows.select(F.explode(_runs(F.col("run"), block, 1, lambda at, part: F.xxhash64(part))).alias("key")).distinct()
     n_shorts, n_grams = bloom.blocks_for(64 * len(lengths) + size["n"] * 2), bloom.blocks_for(size["n"])
     return BenchmarkWindows(
         windows.select("gram", "item_id").distinct(), lengths, block,
-        (bloom.build(shorts, n_shorts), n_shorts), (bloom.build(windows.select(F.xxhash64(run)), n_grams), n_grams),
+        (bloom.build(shorts, n_shorts), n_shorts), (bloom.build(windows.select(F.xxhash64("run")), n_grams), n_grams),
         size["n"] <= BROADCAST_WINDOWS,
     )
 
 
 def _hits(docs: DataFrame, found: BenchmarkWindows) -> DataFrame:
     """(doc_id, print, n_words, at, gram, item_id): occurrences of windows in each document; a clean document has one row without item_id."""
-    words = _words(F.lower("text"))
+    # Only A-Z are lower-cased, as in the benchmark: other letters, such as a final sigma, may change with their neighbours.
+    words = _words(F.translate("text", UPPER, LOWER))
     near = F.exists(
         _runs(F.col("words"), found.block, found.block, lambda at, run: F.xxhash64(run)), lambda key: bloom.may_contain(*found.blocks, key)
     )
-    exact = F.col("exact_words")
     none = F.array().cast("array<struct<at:int,length:int,gram:string>>")
 
     def likely(n: int) -> Column:
         """Windows of n words that the filter lets through, with their words."""
         keyed = _runs(F.col("words"), n, 1, lambda at, run: F.struct(at.alias("at"), F.xxhash64(run).alias("key")))
         passed = F.filter(keyed, lambda w: bloom.may_contain(*found.grams, w["key"]))
-        gram = lambda w: F.translate(F.array_join(F.slice(exact, w["at"], n), " "), UPPER, LOWER)
+        gram = lambda w: F.array_join(F.slice("words", w["at"], n), " ")
         return F.transform(passed, lambda w: F.struct(w["at"].alias("at"), F.lit(n).alias("length"), gram(w).alias("gram")))
 
-    scanned = docs.select("doc_id", F.xxhash64("text").alias("print"), "text", words.alias("words"))
-    scanned = scanned.select("doc_id", "print", "words", F.size("words").alias("n_words"), F.when(near, _words(F.col("text"))).alias("exact_words"))
-    candidates = F.when(exact.isNotNull(), F.concat(*map(likely, found.lengths))).otherwise(none) if found.lengths else none
+    scanned = docs.select("doc_id", F.xxhash64("text").alias("print"), words.alias("words"))
+    scanned = scanned.select("doc_id", "print", "words", F.size("words").alias("n_words"), near.alias("near"))
+    candidates = F.when(F.col("near"), F.concat(*map(likely, found.lengths))).otherwise(none) if found.lengths else none
     spots = scanned.select("doc_id", "print", "n_words", F.explode_outer(candidates).alias("w")).select("doc_id", "print", "n_words", "w.at", "w.length", "w.gram")
     return spots.join(F.broadcast(found.windows) if found.small else found.windows, "gram", "left")
 

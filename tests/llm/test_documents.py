@@ -138,6 +138,14 @@ def test_benchmark_leaks(spark, shortest):
     assert decontamination.contamination(frame, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_leaks_with_letters_that_depend_on_their_neighbours(spark):
+    texts = ["Α.Σ. ΟΔΟΣ:ΑΘΗΝΑ", "ΟΔΟΣ:ΑΘΗΝΑ ΟΔΟΣ'Α", "İ.Σ a ΟΔΟΣ.B"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontamination.contamination(frame, frame.withColumnRenamed("doc_id", "item_id")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got} == plain_leaks(list(enumerate(texts)), list(enumerate(texts)), 10)
+    assert all(r.contaminated for r in got)
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All names and numbers here are made up for the test.
     texts = {
