@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import archives, decontamination, html_text, language, packing, pseudonyms, quality, simhash, top_scores, url_filter
+from contrail.llm import (
+    archives, decontamination, fill_middle, html_text, language, line_dedup, packing, pseudonyms, quality, simhash, top_scores, url_filter,
+)
+from contrail.llm.vectors import integer_vectors
 from contrail.session import join_path, new_work_dir
 from contrail.sources.parquet import read_table
 
@@ -41,7 +44,7 @@ def page_archive(spark: SparkSession, tables_dir: str, folder: str | None = None
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
-    vectors = top_scores.integer_vectors(read_table(spark, tables_dir, "embeddings"))
+    vectors = integer_vectors(read_table(spark, tables_dir, "embeddings"))
     return top_scores.top_scores(vectors, vectors.where(F.col("vec_id") % 100 == 0).select("vec_id"))
 
 
@@ -97,3 +100,24 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data replaced, and the number of values replaced."""
     key = spark.conf.get(KEY_SETTING, "contrail")
     return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the document rebuilt from it."""
+    docs = read_table(spark, tables_dir, "documents")
+    made = docs.select("doc_id", fill_middle.fill_middle(F.col("doc_id"), F.col("text")).alias("made"))
+    restored = fill_middle.restore(F.col("made.output"), F.col("made.form"))
+    return made.select(
+        "doc_id", F.col("made.n_units").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars", "made.output_sha256",
+        restored["sha256"].alias("restored_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of lines, those dropped because many documents repeat them, and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = line_dedup.with_bitmaps(docs, line_dedup.keep_bitmaps(docs), "keep", "n_dropped")
+    return marked.select(
+        "doc_id", F.size(line_dedup.lines_of(F.col("text"))).cast("long").alias("n_lines"), "n_dropped",
+        F.sha2(line_dedup.kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256"),
+    )

@@ -22,36 +22,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.frames import stored
+from contrail.llm.vectors import LEAST, clamped, exact, matrix
 
 LISTS = 2
 CANDIDATES_PER_CELL, QUERIES_PER_CELL = 4096, 1024
 CELL = ("size", "list", "queries", "block")
 
 
-def integer_vectors(rows: DataFrame, scale: int = 1024) -> DataFrame:
-    """(vec_id, v): floor(scale * component) of every embedding.
-
-    Rows with a null vec_id, a null embedding, or a component that is null, not finite or out of the 64-bit range are left out.
-    """
-    v = F.transform("embedding", lambda x: F.floor(F.lit(scale) * F.when(F.abs(x) < F.lit(2.0 ** 62 / scale), x.cast("double"))).cast("long"))
-    return rows.select("vec_id", v.alias("v")).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull()))
-
-
-def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), size)
-
-
-def _exact(size: int, *sides: np.ndarray) -> list[np.ndarray]:
-    """The matrices as doubles if their products and sums are exact so, else as Python integers."""
-    most = [int(np.abs(s).max(initial=0)) for s in sides]
-    return [s.astype(np.float64 if most[0] * most[1] * max(1, size) < 1 << 53 else object) for s in sides]
-
-
 def _scores(candidates: pa.Table, queries: pa.Table) -> np.ndarray:
     """Queries x candidates: the inner products; a query's own row scores as low as can be."""
     size = len(queries.column("v")[0].as_py())
-    v, q = _exact(size, _matrix(candidates.column("v"), size), _matrix(queries.column("v"), size))
+    v, q = exact(size, matrix(candidates.column("v"), size), matrix(queries.column("v"), size))
     scores = q @ v.T if size else np.zeros((len(q), len(v)))
     scores[queries.column("query_id").to_numpy()[:, None] == candidates.column("vec_id").to_numpy()[None, :]] = -np.inf
     return scores
@@ -86,7 +67,7 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
 
     vectors is (vec_id, v) with integer components. query_ids has one column, the vec_ids to search for; all other
     rows are candidates. A query with fewer candidates gets them all. Equal scores go to the smaller vec_id. Vectors of different length
-    don't meet. Of rows that repeat a vec_id one counts.
+    don't meet. Of rows that repeat a vec_id one counts. Scores beyond 64 bits count as the largest or smallest 64-bit number.
     """
     vectors = stored(vectors.dropDuplicates(["vec_id"]), "vectors")
     wanted = query_ids.select(F.col(query_ids.columns[0]).alias("vec_id")).distinct()
@@ -112,21 +93,25 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
 
     def _pairs(left: pa.Table, right: pa.Table, q: np.ndarray, c: np.ndarray, scores: np.ndarray) -> dict:
         return {"query_id": right.column("query_id").to_numpy()[q], "vec_id": left.column("vec_id").to_numpy()[c],
-                "list": np.full(len(q), left.column("list")[0].as_py()), "score": [int(s) for s in scores[q, c]]}
+                "list": np.full(len(q), left.column("list")[0].as_py()), "score": [int(s) for s in clamped(scores[q, c])]}
 
     named = _best(_meet(_parts(candidates), _parts(queries), leaders, "query_id long, vec_id long, list long, score long"), k, "list")
     asked = named.groupBy("vec_id").agg(F.collect_set("query_id").alias("query_ids"))
 
     def resolve(left: pa.Table, right: pa.Table) -> dict:
-        """The full scores of the pairs asked for in one cell."""
+        """The k best of the pairs asked for in one cell, by their full scores."""
         size = len(right.column("v")[0].as_py())
-        v, q = _exact(size, _matrix(left.column("v"), size), _matrix(right.column("v"), size))
+        v, q = exact(size, matrix(left.column("v"), size), matrix(right.column("v"), size))
         at = {query: i for i, query in enumerate(right.column("query_id").to_pylist())}
         pairs = [(at[query], i) for i, some in enumerate(left.column("query_ids").to_pylist()) for query in some if query in at]
         qs, cs = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-        ends = range(0, len(qs), 1 << 16)
-        scores = [int(s) for a in ends for s in (q[qs[a:a + (1 << 16)]] * v[cs[a:a + (1 << 16)]]).sum(axis=1)]
-        return {"query_id": right.column("query_id").to_numpy()[qs], "vec_id": left.column("vec_id").to_numpy()[cs], "score": scores}
+        ids = left.column("vec_id").to_numpy()[cs]
+        parts = [clamped((q[qs[a:a + (1 << 16)]] * v[cs[a:a + (1 << 16)]]).sum(axis=1)) for a in range(0, len(qs), 1 << 16)]
+        scores = np.concatenate(parts) if parts else np.zeros(0)
+        order = np.lexsort((ids, -scores, qs))
+        first = np.searchsorted(qs[order], qs[order], side="left")
+        best = order[np.arange(len(order)) - first < k]
+        return {"query_id": right.column("query_id").to_numpy()[qs[best]], "vec_id": ids[best], "score": [int(s) for s in scores[best]]}
 
     def full_scores(asked: DataFrame) -> DataFrame:
         return _meet(candidates.join(asked, "vec_id"), queries, resolve, "query_id long, vec_id long, score long")
@@ -135,7 +120,8 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
 
     def reaching(left: pa.Table, right: pa.Table) -> dict:
         """Per candidate, the queries for which its part reaches its share of the cutoff."""
-        cutoff = right.column("cutoff").to_numpy(zero_copy_only=False).astype(np.float64)  # NaN without one: all are sent
+        cutoff = right.column("cutoff").to_numpy(zero_copy_only=False).astype(np.float64)
+        cutoff[cutoff <= LEAST] = np.nan  # without a cutoff, or one below the 64-bit range, all are sent
         scores = _scores(left, right).astype(np.float64)
         # A relative margin covers the rounding of large integers.
         share = cutoff / LISTS - np.abs(cutoff) * 1e-12

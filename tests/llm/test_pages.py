@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from contrail.llm.archives import archive_pages, archived_pages
 from contrail.llm.html_text import extract_text, main_text, minimum_cut
-from contrail.llm.top_scores import integer_vectors, top_scores
+from contrail.llm.top_scores import top_scores
 from contrail.llm.url_filter import judge_urls
+from contrail.llm.vectors import integer_vectors
 from contrail.llm.warc import HEADER_SCHEMA, register_warc
 
 
