@@ -9,18 +9,23 @@ text files, which the jobs over raw lines read. Jobs only build the plan; the ca
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import (
     airport_ids,
     airspace,
     cancellations,
+    changepoints,
     connections,
     dashboard,
+    delay_summaries,
     delays,
     geography,
     models,
     network,
+    punctuality,
     quality,
     raw_lines,
     revisions,
@@ -28,7 +33,9 @@ from contrail.plans import (
     routes,
     sketches,
     star,
+    stored_scorecard,
     text_reports,
+    volume,
 )
 from contrail.schema import STAR_SCHEMAS
 from contrail.session import new_work_dir
@@ -36,7 +43,7 @@ from contrail.sources.csv import read_csv
 from contrail.sources.lines import read_text_files, read_text_lines
 from contrail.sources.parquet import read_table
 from contrail.sources.sinks import write_report
-from contrail.sources.tables import read_versioned, write_versioned
+from contrail.sources.tables import current_version, read_versioned, write_versioned
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -129,6 +136,24 @@ def delay_percentiles(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     return delays.delay_percentiles(_t(spark, tables_dir, "flights", fmt))
 
 
+def delay_percentiles_any_period(
+    spark: SparkSession, tables_dir: str, fmt: str = "parquet", first_day: str = "2015-06-01", last_day: str = "2015-08-31", root: str | None = None
+) -> DataFrame:
+    """Median and 90th percentile of arrival delay per carrier from first_day to last_day.
+
+    They come from the daily summaries below root. These are made from flights if there are none yet; after that flights isn't read.
+    """
+    root = root or new_work_dir(spark, "delay-summaries")
+    if current_version(spark, root) is None:
+        delay_summaries.add_days(spark, _t(spark, tables_dir, "flights", fmt), root)
+    return delay_summaries.delay_percentiles(spark, root, date.fromisoformat(first_day), date.fromisoformat(last_day))
+
+
+def route_delay_changepoints(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Per route, the periods between which its usual arrival delay shifted."""
+    return changepoints.route_delay_changepoints(_t(spark, tables_dir, "flights", fmt))
+
+
 # Routes
 
 
@@ -450,6 +475,16 @@ def validate_airports(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     return quality.validate_airports(_t(spark, tables_dir, "airports", fmt))
 
 
+def scorecard_after_corrections(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """The route scorecard stored below root, corrected by the feed; it is started from flights if there is none yet."""
+    root = root or new_work_dir(spark, "scorecard")
+    flights = _t(spark, tables_dir, "flights", fmt)
+    if current_version(spark, root) is None:
+        stored_scorecard.start_scorecard(spark, flights, root)
+    stored_scorecard.correct_scorecard(spark, flights, _t(spark, tables_dir, "flight_revisions", fmt), root)
+    return stored_scorecard.read_scorecard(spark, root)
+
+
 # Aircraft rotations
 
 
@@ -458,6 +493,11 @@ def tail_turnaround(spark: SparkSession, tables_dir: str, fmt: str = "parquet")
     return rotations.tail_turnaround(_t(spark, tables_dir, "flights", fmt))
 
 
+def fleet_needed(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The fewest aircraft that could fly each carrier's day, beside those that did."""
+    return rotations.fleet_needed(_t(spark, tables_dir, "flights", fmt))
+
+
 def aircraft_daily_legs(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Legs, cancellations, airports and air time per aircraft-day."""
     return rotations.aircraft_daily_legs(_t(spark, tables_dir, "flights", fmt))
@@ -516,6 +556,16 @@ def earliest_arrival_from_hub(spark: SparkSession, tables_dir: str, fmt: str = "
     return network.earliest_arrival_from_hub(_t(spark, tables_dir, "flights", fmt))
 
 
+def hub_criticality(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """How many pairs of other airports have their shortest connection through each airport."""
+    return network.hub_criticality(_t(spark, tables_dir, "flights", fmt))
+
+
+def earliest_arrival_profiles(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Every departure worth taking between all airports on 15 January 2015, and when it arrives."""
+    return network.earliest_arrival_profiles(_t(spark, tables_dir, "flights", fmt))
+
+
 # Sketches and models
 
 
@@ -549,6 +599,16 @@ def airport_delay_clusters(spark: SparkSession, tables_dir: str, fmt: str = "par
     return models.airport_delay_clusters(_t(spark, tables_dir, "flights", fmt))
 
 
+def daily_volume_forecast(spark: SparkSession, tables_dir: str, fmt: str = "parquet", first_day: str = "2015-12-04") -> DataFrame:
+    """Each carrier's flights per day in the four weeks from first_day on."""
+    return volume.daily_volume_forecast(_t(spark, tables_dir, "flights", fmt), date.fromisoformat(first_day))
+
+
+def carrier_rank_certainty(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """How certain it is that one carrier is more punctual than another."""
+    return punctuality.carrier_rank_certainty(_t(spark, tables_dir, "flights", fmt))
+
+
 # Snapshots
 
 

@@ -8,6 +8,8 @@ only sees one small number per round to decide whether to stop.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFra
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     adj = _persist(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    present = adj.where((F.col("src") == source) | (F.col("dst") == source)).limit(1)
+    present = edges.where((F.col("src") == source) | (F.col("dst") == source)).limit(1)
     visited = _persist(present.select(F.lit(source).alias("node"), F.lit(0).alias("hops")))
     frontier = visited.select("node")
     for k in range(1, max_rounds + 1):
@@ -217,3 +219,70 @@ def earliest_arrivals(legs: DataFrame, source: str, start_at, min_connection_min
     else:
         raise RuntimeError(f"earliest arrivals did not settle in {max_rounds} rounds")
     return best.drop("is_source")
+
+
+# Sources whose shortest paths one task follows side by side; its memory is this many values per edge.
+SOURCES_PER_TASK = 16
+
+
+def _sums_by(keys: np.ndarray, size: int):
+    """A function that adds up the columns of a matrix that share a key, into `size` columns."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
+
+    def add(values: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(values), size))
+        out[:, keys[order][starts]] = np.add.reduceat(values[:, order], starts, axis=1)
+        return out
+
+    return add
+
+
+def path_dependencies(sources: np.ndarray, src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node, the share of shortest paths from the sources to all other nodes that pass through it, added up.
+
+    Paths are counted outwards, one step from all sources at a time. Then each node hands its dependency back to the
+    nodes before it, in proportion to the paths that come from them.
+    """
+    into, out_of = _sums_by(dst, nodes), _sums_by(src, nodes)
+    rows = np.arange(len(sources))
+    depth = np.full((len(sources), nodes), -1)
+    paths = np.zeros((len(sources), nodes))
+    depth[rows, sources], paths[rows, sources] = 0, 1
+    level = 0
+    while (depth == level).any():
+        reached = into(np.where(depth == level, paths, 0)[:, src])
+        new = (depth < 0) & (reached > 0)
+        level += 1
+        depth[new], paths[new] = level, reached[new]
+    depends = np.zeros_like(paths)
+    for behind in range(level - 1, 0, -1):
+        share = np.divide(1 + depends, paths, out=np.zeros_like(paths), where=depth == behind)
+        depends += np.where(depth == behind - 1, paths * out_of(share[:, dst]), 0)
+    depends[rows, sources] = 0
+    return depends.sum(axis=0)
+
+
+def betweenness(edges: DataFrame, sources_per_task: int = SOURCES_PER_TASK) -> DataFrame:
+    """(node, betweenness) for a directed graph without weights: for how many pairs of other nodes the shortest path runs through a node.
+
+    Where a pair has several shortest paths, the node gets the share that passes through it. edges has string columns
+    src and dst; repeated edges count once and loops don't. The sources are dealt to tasks, and every task gets the edges.
+    """
+    both = F.explode(F.array("src", "dst")).alias("node")
+    nodes = edges.select(both).distinct()
+    routes = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    tasks = -(-max(1, nodes.count()) // sources_per_task)
+    dealt = nodes.withColumn("task", F.pmod(F.xxhash64("node"), F.lit(tasks)).cast("int"))
+    every = routes.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+
+    def run(sources: pa.Table, links: pa.Table) -> pa.Table:
+        ends = [links.column(c).to_numpy() for c in ("src", "dst")]
+        names, index = np.unique(np.concatenate(ends).astype(str), return_inverse=True)
+        src, dst = np.split(index, 2)
+        linked = np.isin(names, sources.column("node").to_numpy().astype(str))
+        total = path_dependencies(np.flatnonzero(linked), src, dst, len(names)) if linked.any() else np.zeros(len(names))
+        return pa.table({"node": pa.array(names.tolist(), pa.string()), "through": pa.array(total, pa.float64())})
+
+    sums = dealt.groupBy("task").cogroup(every.groupBy("task")).applyInArrow(run, "node string, through double").groupBy("node").agg(F.sum("through").alias("through"))
+    return nodes.join(sums, "node", "left").select("node", F.coalesce("through", F.lit(0.0)).alias("betweenness"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import clock_minutes
-from contrail.operators.graph import bfs_hops, connected_components, earliest_arrivals, pagerank
+from contrail.operators.graph import betweenness, bfs_hops, connected_components, earliest_arrivals, pagerank
+from contrail.operators.timetable import all_journeys
 from contrail.schema import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_ORIGIN
 
 
@@ -40,6 +41,40 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(route_edges(flights), damping=damping).select(F.col("node").alias("airport"), "rank")
 
 
+def hub_criticality(flights: DataFrame) -> DataFrame:
+    """Per airport, how many pairs of other airports have their shortest connection, by number of flights, through it."""
+    return betweenness(route_edges(flights)).withColumnRenamed("node", "airport")
+
+
+def _legs_of_day(flights: DataFrame, year: int, month: int, day: int) -> DataFrame:
+    """(origin, destination, departure, arrival) of the day's operated flights once per id, in minutes since its midnight, as scheduled."""
+    day_flights = flights.where(
+        (F.col("cancelled") == 0) & (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
+    ).select("id", "origin_airport", "destination_airport", "scheduled_departure", "scheduled_arrival").distinct()
+    dep_m, arr_m = clock_minutes("scheduled_departure"), clock_minutes("scheduled_arrival")
+    return day_flights.select(
+        F.col("origin_airport").alias("origin"),
+        F.col("destination_airport").alias("destination"),
+        dep_m.alias("departure"),
+        (arr_m + F.when(arr_m < dep_m, F.lit(1440)).otherwise(F.lit(0))).alias("arrival"),
+    )
+
+
+def earliest_arrival_profiles(
+    flights: DataFrame, year: int = 2015, month: int = DEFAULT_MONTH, day: int = DEFAULT_DAY, min_connection_minutes: int = 30
+) -> DataFrame:
+    """The day's timetable between all airports: every departure worth taking, and when it arrives, changes included.
+
+    Left out are journeys that another one beats by leaving no earlier and arriving no later. Flights, times and
+    changes are as in earliest_arrival_from_hub, but a journey may start anywhere. Columns: origin,
+    destination, departure_at, arrival_at (wall-clock, no zone), legs (the fewest flights for these times).
+    """
+    midnight = F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(day), F.lit(0), F.lit(0), F.lit(0))
+    found = all_journeys(_legs_of_day(flights, year, month, day), min_connection_minutes)
+    at = lambda c: F.timestamp_add("MINUTE", F.col(c), midnight).alias(f"{c}_at")
+    return found.select("origin", "destination", at("departure"), at("arrival"), "legs")
+
+
 def earliest_arrival_from_hub(
     flights: DataFrame,
     hub: str = DEFAULT_ORIGIN,
@@ -56,19 +91,9 @@ def earliest_arrival_from_hub(
     airport, earliest_arrival_at (wall-clock, no zone), legs (flights used on
     that earliest path). The hub is listed at midnight with 0 legs.
     """
-    day_flights = flights.where(
-        (F.col("cancelled") == 0) & (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
-    ).select("id", "origin_airport", "destination_airport", "scheduled_departure", "scheduled_arrival").distinct()
     midnight = F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(day), F.lit(0), F.lit(0), F.lit(0))
-    dep_m, arr_m = clock_minutes("scheduled_departure"), clock_minutes("scheduled_arrival")
-    legs = day_flights.select(
-        F.col("origin_airport").alias("origin"),
-        F.col("destination_airport").alias("destination"),
-        F.timestamp_add("MINUTE", dep_m, midnight).alias("departure_at"),
-        F.timestamp_add("MINUTE", arr_m + F.when(arr_m < dep_m, F.lit(1440)).otherwise(F.lit(0)), midnight).alias(
-            "arrival_at"
-        ),
-    )
+    at = lambda c: F.timestamp_add("MINUTE", F.col(c), midnight).alias(f"{c}_at")
+    legs = _legs_of_day(flights, year, month, day).select("origin", "destination", at("departure"), at("arrival"))
     return earliest_arrivals(legs, hub, midnight, min_connection_minutes).select(
         F.col("node").alias("airport"), F.col("arrival_at").alias("earliest_arrival_at"), "legs"
     )

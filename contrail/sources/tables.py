@@ -59,6 +59,23 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def committed_versions(spark: SparkSession, root: str, since: str | None = None) -> list[str]:
+    """The committed versions in order; with `since`, from the newest that holds this part on."""
+    if current_version(spark, root) is None:
+        return []
+    commits = spark.read.parquet(join_path(root, COMMITS))
+    if since is not None:
+        start = commits.where(F.array_contains("parts", since)).agg(F.max("version")).first()[0]
+        commits = commits.where(F.col("version") >= F.lit(start))
+    return sorted(row[0] for row in commits.select("version").collect())
+
+
+def read_versions(spark: SparkSession, root: str, part: str, versions: list[str]) -> DataFrame:
+    """One part of several versions that all hold it, with the version in the column `version`."""
+    rows = spark.read.parquet(*[join_path(root, f"v={version}/{part}") for version in versions])
+    return rows.withColumn("version", F.regexp_extract("_metadata.file_path", "/v=([^/]+)/", 1))
+
+
 def read_versioned(spark: SparkSession, root: str, part: str, version: str | None = None) -> DataFrame:
     """One part of the newest committed version (or of the given version)."""
     version = version or current_version(spark, root)

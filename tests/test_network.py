@@ -1,12 +1,16 @@
 """Route-network queries against plain Python versions of the same algorithms."""
 
 import os
+import random
 from collections import defaultdict, deque
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from contrail.operators.graph import betweenness, bfs_hops
+from contrail.operators.timetable import all_journeys
 from contrail.plans import network
 from contrail.sources.parquet import read_table
 
@@ -110,3 +114,67 @@ def test_earliest_arrival_matches_label_setting(flights):
                     changed = True
     got = {r.airport: r.earliest_arrival_at for r in network.earliest_arrival_from_hub(flights).collect()}
     assert got == best
+
+
+def test_betweenness_equals_brute_force(spark):
+    rng = random.Random(5)
+    nodes = [f"n{i}" for i in range(14)]
+    edges = {(a, b) for a in nodes for b in nodes if a != b and rng.random() < 0.16} | {("x", "y"), ("lonely", "lonely")}
+    reached = {}
+    for s in {n for e in edges for n in e}:  # all shortest paths from s, step by step
+        paths, found = {s: [[s]]}, {s: [[s]]}
+        while paths:
+            steps = {}
+            for end, some in paths.items():
+                for a, b in edges:
+                    if a == end and b not in found:
+                        steps.setdefault(b, []).extend([*p, b] for p in some)
+            found |= steps
+            paths = steps
+        reached[s] = found
+    want = {n: 0.0 for n in reached}
+    for s, found in reached.items():
+        for t, paths in found.items():
+            for p in paths:
+                for v in p[1:-1]:
+                    want[v] += 1 / len(paths)
+    frame = spark.createDataFrame([*edges, *list(edges)[:9]], "src string, dst string")
+    for per_task in (3, 100):
+        got = {r.node: r.betweenness for r in betweenness(frame, per_task).collect()}
+        assert got == pytest.approx(want)
+    assert sum(want.values()) == pytest.approx(sum(len(p[0]) - 2 for f in reached.values() for t, p in f.items() if len(p[0]) > 1))
+
+
+def test_journeys_equal_a_search_from_every_start(spark):
+    rng = random.Random(6)
+    stops = "ABCDEF"
+    legs = [(rng.choice(stops), rng.choice(stops), t := rng.randrange(0, 600, 5), t + rng.randrange(0, 200, 5)) for _ in range(90)]
+    journeys = {}  # (origin, destination, departure, arrival) -> fewest legs, by following every chain
+    reached = [(o, d, dep, arr, 1) for o, d, dep, arr in legs]
+    while reached:
+        o, d, dep, arr, n = reached.pop()
+        if journeys.get((o, d, dep, arr), 99) > n:
+            journeys[o, d, dep, arr] = n
+            reached += [(o, d2, dep, arr2, n + 1) for o2, d2, dep2, arr2 in legs if o2 == d and dep2 >= arr + 30]
+    best = {
+        (*j, n) for j, n in journeys.items()
+        if j[0] != j[1] and not any(k[:2] == j[:2] and k[2] >= j[2] and k[3] <= j[3] and k != j for k in journeys)
+    }
+    frame = spark.createDataFrame([*legs, legs[0]], "origin string, destination string, departure int, arrival int")
+    assert any(n > 1 for *_, n in best)
+    for per_task in (2, 64):
+        got = [tuple(r) for r in all_journeys(frame, 30, per_task).collect()]
+        assert len(got) == len(best) and set(got) == best
+
+
+def test_profiles_agree_with_the_search_from_one_hub(spark, data_root):
+    flights = read_table(spark, f"{data_root}/sf0.1", "flights")
+    profiles = network.earliest_arrival_profiles(flights).where("origin = 'JFK'").groupBy("destination").agg(F.min("arrival_at").alias("at"))
+    hub = {r.airport: r.earliest_arrival_at for r in network.earliest_arrival_from_hub(flights).collect() if r.airport != "JFK"}
+    assert {r.destination: r.at for r in profiles.collect()} == hub
+
+
+def test_a_hub_that_only_leads_to_itself_has_no_hops(spark):
+    edges = spark.createDataFrame([("A", "A"), ("B", "C")], "src string, dst string")
+    assert [tuple(r) for r in bfs_hops(edges, "A").collect()] == [("A", 0)]
+    assert bfs_hops(edges, "X").count() == 0
