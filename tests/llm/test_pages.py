@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import time
 from itertools import product
 
 import pytest
@@ -71,9 +72,9 @@ def test_url_rules(spark):
 
 def test_minimum_cut():
     rng = random.Random(4)
-    for _ in range(100):
-        n = rng.randrange(1, 8)
-        odds = [rng.uniform(-3, 3) for _ in range(n)]
+    for _ in range(400):
+        n = rng.randrange(1, 10)
+        odds = [rng.uniform(-2, 2) for _ in range(n)]
         edges = [(a, b, rng.uniform(0, 2)) for a in range(n) for b in range(a) if rng.random() < 0.5]
         cost = lambda keep: sum(-o if k else o for o, k in zip(odds, keep)) / 2 + sum(w for a, b, w in edges if keep[a] != keep[b])
         assert cost(minimum_cut(odds, edges)) == pytest.approx(min(map(cost, product((False, True), repeat=n))))
@@ -101,6 +102,38 @@ def test_text_after_an_element_without_text_stays(element):
     assert main_text(f"<article><p>{LONG}</p>{element}<p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("page", [
+    f"<article><p data-x=it's><p>{LONG}<p>{LONG}<p>It doesn't end.</article>",
+    f"<article><p>{LONG}<img alt=Mom's src=x><p>{LONG}<p title='a > b' class=x'y>It doesn't end.</article>",
+    f"<body><form id=form1 method=post><input type=hidden name=v><input name=q><button>Go</button><article><p>{LONG}<p>{LONG}<p>It doesn't end.</article></form>",
+    f"<body><form id='form1'><input name=q><button>Go</button><div id=main><p>{LONG}<p>{LONG}<p>It doesn't end.</div></form>",
+])
+def test_stray_quotes_and_forms_around_the_page_keep_the_text(page):
+    assert main_text(page) == f"{LONG}\n{LONG}\nIt doesn't end."
+
+
+def test_forms_to_fill_in_are_left_out():
+    form = "<form><p>Leave a reply. Your address will not be published, and every field is needed.</p><input type=hidden><label>Name</label><input><textarea></textarea><button>Send</button></form>"
+    assert main_text(f"<article><p>{LONG}</p>{form}<p>{LONG}</p></article>{form}") == f"{LONG}\n{LONG}"
+
+
+def test_the_title_above_an_article_goes_with_it():
+    page = "<body><header><nav><a href='/'>Home</a></nav><h1>{}</h1></header><article>{}<p>{}</p><p>{}</p></article>"
+    assert main_text(page.format("What the text is about", "", LONG, LONG)) == f"What the text is about\n{LONG}\n{LONG}"
+    assert main_text(page.format("My site", "<h1>A title</h1>", LONG, LONG)) == f"A title\n{LONG}\n{LONG}"
+    assert main_text(page.format("<a href='/'>My site</a>", "", LONG, LONG)) == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("page", [
+    "<table>" + "<tr><td>word a<td>other b" * 15_000, "<ul>" + "<li>one two three" * 30_000, "<b><i>" * 15_000 + "<p>y<div>z" * 15_000,
+    "<div>" + "".join(f"<p>{'w ' * (i * 7 % 15)}x" for i in range(30_000)), "<article>" + "<div>some more words here</div><a href=x>link y</a><p>" * 15_000,
+])
+def test_long_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 6  # about 1 s; it was minutes when the time grew with the square
+
+
 def test_formulas_are_text():
     formula = "<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mspace/><mo>=</mo><mi>y</mi></mrow><annotation encoding='t'>x^2=y</annotation></semantics></math>"
     assert main_text(f"<article><p>{LONG} Here {formula} holds.</p></article>") == f"{LONG} Here x2 =y holds."
