@@ -1,17 +1,18 @@
 """Blocked Bloom filters built and probed with Spark expressions.
 
 A block is one 64-bit word: a key sets and tests BITS_PER_KEY bits of a single block.
-The filter is one array constant, so it reaches every task with the plan. Its size
-is bounded by MAX_BLOCKS; more keys only mean more false hits, which callers remove
-by an exact join.
+The filter is one binary constant, so it reaches every task with the plan. Its size
+follows the number of keys up to MAX_BLOCKS, 8 MB; with five million keys about one foreign key in a hundred passes. Callers
+remove these false hits by an exact join.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCKS = 1 << 16
+MAX_BLOCKS = 1 << 20
 BITS_PER_KEY = 4
 
 
@@ -40,14 +41,14 @@ def build(hashes: DataFrame, blocks: int) -> Column:
     """
     key = F.col(hashes.columns[0])
     filled = hashes.select(_block(key, blocks).alias("block"), _mask(key).alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    words = [0] * blocks
-    for row in filled.collect():
-        words[row["block"]] = row["bits"]
-    # A text that Spark folds into one array constant; an array of literals would be a plan node for each block.
-    return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+    found = filled.toArrow()
+    words = np.zeros(blocks, dtype=np.int64)
+    words[found.column("block").to_numpy()] = found.column("bits").to_numpy()
+    return F.lit(words.astype(">i8").tobytes())
 
 
 def may_contain(filter_words: Column, blocks: int, key: Column) -> Column:
     """False only if no key with this hash was put into the filter."""
     mask = _mask(key)
-    return F.get(filter_words, _block(key, blocks).cast("int")).bitwiseAND(mask) == mask
+    word = F.substring(filter_words, (_block(key, blocks) * 8 + 1).cast("int"), F.lit(8))
+    return F.conv(F.hex(word), 16, -10).cast("long").bitwiseAND(mask) == mask

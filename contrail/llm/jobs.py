@@ -21,7 +21,7 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-# The secret behind pseudonyms; set this session setting to a key of your own.
+# The secret behind pseudonyms. Set this session setting for pseudonyms that agree between runs; without it every run draws its own.
 KEY_SETTING = "contrail.pseudonym.key"
 
 
@@ -98,7 +98,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data replaced, and the number of values replaced."""
-    key = spark.conf.get(KEY_SETTING, "contrail")
+    key = spark.conf.get(KEY_SETTING, None)
     return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.frames import free_name
 from contrail.llm.grams import BUCKETS, gram_counts, mean_weights, texts_of
 
 # Families of common languages by ISO 639-1 code. A code that isn't listed forms its own family.
 FAMILIES = {
-    "germanic": ("da", "de", "en", "is", "nl", "no", "sv"),
+    "germanic": ("da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "baltic": ("lt", "lv"),
+    "malayic": ("id", "ms"),
     "uralic": ("et", "fi", "hu"),
     "indic": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
     "turkic": ("az", "kk", "tr", "uz"),
@@ -86,6 +89,8 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(counts, type=pa.binary())], ["lang", "counts"])
 
     found = sample.mapInArrow(run, "lang string, counts binary").toArrow()
+    if not found.num_rows:  # no labelled text has a letter
+        return LanguageModel((), (), np.zeros((BUCKETS, 0)))
     langs = np.array(found.column("lang").to_pylist(), dtype=object)
     x = np.stack([np.frombuffer(c, dtype=np.float32) for c in found.column("counts").to_pylist()]).astype(np.float64)
     x /= np.maximum(x.sum(axis=1, keepdims=True), 1)
@@ -125,26 +130,26 @@ def _decide(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.n
     return lang, score
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """The columns `keep` of docs, with lang_pred and score (0 to 1) from the whole text.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """A struct of lang_pred and score (0 to 1) for a whole text.
 
     A text that is null or has no letter is 'und' with score 0, and so is every text when the model knows no language.
     """
-    numbered = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)]
-    columns = docs.select(*numbered, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"), prepared(F.col("text")).alias("text"))
-    kinds = ", ".join(f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = np.full(batch.num_rows, UNDETERMINED, dtype=object)
-            score = np.zeros(batch.num_rows)
-            letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
-            if model.families and letters.any():
-                found, sure = _decide(model, mean_weights(batch.column("text"), model.weights))
-                lang[letters], score[letters] = found[letters], sure[letters]
-            kept = [batch.column(i) for i in range(len(keep))]
-            names = [f"c{i}" for i in range(len(keep))]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(lang, type=pa.string()), pa.array(score)], [*names, "lang_pred", "score"])
-
-    out = columns.mapInArrow(run, f"{kinds}, lang_pred string, score double")
-    return out.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score")
+    @F.arrow_udf("lang_pred string, score double")
+    def run(texts: pa.Array) -> pa.Array:
+        lang, score = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        known = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
+        if len(known):
+            lang[known], score[known] = _decide(model, mean_weights(texts.drop_null(), model.weights))
+        return pa.StructArray.from_arrays([pa.array(lang, type=pa.string()), pa.array(score)], names=["lang_pred", "score"])
+
+    # Texts to tell nothing from stay out of Python.
+    return run(F.when(F.lit(bool(model.families)) & text.rlike(r"\p{L}"), prepared(text)))
+
+
+def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+    """The columns `keep` of docs, with lang_pred and score as in language_of."""
+    found = free_name(docs, "language")
+    kept = [F.col(f"`{c}`") for c in keep]
+    return docs.select(*kept, language_of(F.col("text"), model).alias(found)).select(*kept, f"{found}.lang_pred", f"{found}.score")

@@ -52,7 +52,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     lengths = F.filter(F.array(*[F.lit(n) for n in sorted(size["lengths"])]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = F.flatten(F.transform(endings, lambda end: F.transform(lengths, lambda n: F.struct(end.alias("host"), F.substring(F.col("path"), F.lit(1), n).alias("path")))))
-    possible = judged.select("url", F.explode(F.filter(keys, lambda k: bloom.may_contain(listed, blocks, _hash(k["host"], k["path"])))).alias("key"))
+    passed = F.filter(keys, lambda k: bloom.may_contain(listed, blocks, _hash(k["host"], k["path"])))
+    judged = judged.withColumn("passed", passed)
+    possible = judged.select("url", F.explode("passed").alias("key"))
     # Equal URLs have one verdict, so hits are reduced by URL before they meet the rules' texts.
     exact = rules.select(F.struct("host", "path").alias("key"), "verdict")
     hits = possible.distinct().join(F.broadcast(exact) if size["rules"] <= BROADCAST_RULES else exact, "key").groupBy("url").agg(
@@ -61,6 +63,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
             F.struct(F.length("key.host") + F.length("key.path"), F.length("key.host"), F.when(F.col("verdict") == "allow", 1).otherwise(0)),
         ).alias("best")
     )
-    return judged.join(hits, "url", "left").select(
+    # URLs without a possible rule, null ones among them, are spread by their rows instead of meeting in one task.
+    some = F.size("passed") > 0
+    place = F.when(some, F.col("url")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    rows = judged.select("page_id", "url", "host", "path", some.alias("some"), place.alias("place"))
+    return rows.join(hits.select(F.lit(True).alias("some"), F.col("url").alias("place"), "best"), ["some", "place"], "left").select(
         "page_id", "url", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
     )

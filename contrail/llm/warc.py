@@ -212,25 +212,36 @@ class _Member:
         lines = self.data[:end].decode("utf-8", "replace").strip().split("\r\n")[1:]
         return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, end + 4
 
-    def leave(self, size: int) -> None:
-        """Go to the next record; size is the length of this one."""
+    def leave(self, size: int) -> bool:
+        """Go past this record, which is `size` bytes long; True if the same member holds more."""
         if self.inflate is None:
             self.stream.skip(max(0, size - len(self.data)))
-        elif self.length:
+            return False
+        if self.length:
             self.stream.skip(self.length - self.used)
-        else:
-            while self.read_to(len(self.data) + (1 << 16)):
-                self.data = b""
+            return False
+        while size > len(self.data):
+            size -= len(self.data)
+            self.data = b""
+            self.read_to(min(size, 1 << 16))
+            if not self.data:
+                return False
+        self.data = self.data[size:]
+        return bool(self.data) or self.read_to(1)
 
 
 def records(source: pa.NativeFile, tests: list[tuple[str, Callable]], payloads: bool) -> Iterator[dict]:
     """The records of an archive that pass all tests, with their payload if wanted."""
     stream = _Stream(source)
-    while len(stream.peek(1)):
-        member = _Member(stream)
+    member = None  # some archives are packed as a whole, so that one member holds many records
+    while member or len(stream.peek(1)):
+        member = member or _Member(stream)
         found = member.head()
         if found is None:
-            return
+            if member.inflate is None:
+                return
+            member = None
+            continue
         fields, body = found
         size = int(fields.get("content-length", 0))
         row = {column: fields.get(name.lower()) for column, name in FIELDS.items()}
@@ -249,7 +260,7 @@ def records(source: pa.NativeFile, tests: list[tuple[str, Callable]], payloads:
                 member.read_to(body + size)
                 row["payload"] = None if row["record_type"] == "revisit" else member.data[body + http:body + size]
             yield row
-        member.leave(body + size + 4)
+        member = member if member.leave(body + size + 4) else None
 
 
 class WarcReader(DataSourceReader):

@@ -1,7 +1,9 @@
 """Document operators against brute force on small, odd tables."""
 
+import ipaddress
 import random
 import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -187,6 +189,49 @@ def test_personal_data_in_other_forms(spark):
     assert new["+49 30 1234567"][2:] == new["030 1234567"][1:] and new["030 1234567"][0] == "0"
 
 
+def test_numbers_and_dates_of_more_kinds(spark):
+    # All numbers here are made up for the test, but for the account numbers, which are the published examples.
+    values = [
+        "123-45-6789", "GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000",
+        "2001:db8:85a3:0:0:8a2e:370:7334", "2001:db8::8a2e:370:7334", "2001:0DB8:85A3::8A2E:370:7334", "::1", "fe80::1",
+        "March 5, 2015", "Mar 5, 2015", "5 March 2015", "5 Mar 2015", "December 31 1999", "May 1, 2001",
+    ]
+    others = [
+        "000-45-6789", "666-45-6789", "123-00-6789", "912-45-6789", "GB30 NWBK 6016 1331 9268 19", "DE88370400440532013000", "std::string", "ab::cd", "a :: b",
+        "1::2::3", "1:2:3:4:5:6:7:8:9", "10:30:15", "February 30, 2015", "March 2015", "AB12 is a word", "Marching 5, 2015",
+    ]
+    texts = [f"See {v} EUR, or not." for v in values + others]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {(values + others)[r.doc_id]: r for r in pseudonyms.pseudonymise(frame, "secret").collect()}
+    assert {v: r.n_replaced for v, r in got.items()} == {v: int(v in values) for v in values + others}
+    new = {v: r.text[4:-13] for v, r in got.items()}
+    assert all(new[v] != v if v in values else new[v] == v for v in new)
+    assert re.fullmatch("[0-9]{3}-[0-9]{2}-[0-9]{4}", new["123-45-6789"])
+    assert new["GB29 NWBK 6016 1331 9268 19"].replace(" ", "") == new["GB29NWBK60161331926819"]
+    for v in ("GB29NWBK60161331926819", "DE89370400440532013000"):
+        assert new[v][:2] == v[:2] and int("".join(str(int(c, 36)) for c in new[v][4:] + new[v][:4])) % 97 == 1
+    assert new["2001:db8:85a3::8a2e:370:7334".replace("85a3::", ":")] != new["fe80::1"]
+    assert new["2001:db8:85a3:0:0:8a2e:370:7334"] == new["2001:0DB8:85A3::8A2E:370:7334"]
+    assert all(ipaddress.ip_address(new[v]).version == 6 for v in values if "::" in v)
+    day = {datetime.strptime(new[v].replace(",", ""), form) for v, form in (("March 5, 2015", "%B %d %Y"), ("Mar 5, 2015", "%b %d %Y"), ("5 March 2015", "%d %B %Y"), ("5 Mar 2015", "%d %b %Y"))}
+    assert len(day) == 1
+
+
+def test_without_a_key_every_run_draws_its_own(spark):
+    frame = spark.createDataFrame([(1, "Call 286-555-5136.", 3)], "doc_id int, text string, N_replaced int")  # a made-up number
+    runs = {pseudonyms.pseudonymise(frame, counted=None).first()["text"] for _ in range(3)}
+    assert len(runs) == 3 and pseudonyms.pseudonymise(frame, counted=None).first()["N_replaced"] == 3
+    plan = pseudonyms.pseudonymise(frame, "a very secret key")._jdf.queryExecution().toString()
+    assert "a very secret key" not in plan
+    assert pseudonyms.pseudonymise(frame, "k").first() == pseudonyms.pseudonymise(frame, "k").first()
+
+
+def test_social_security_numbers_stay_valid(spark):
+    numbers = spark.range(1, 900).where("id <> 666").select(F.format_string("%03d%02d%04d", F.col("id"), F.col("id") % 99 + 1, F.col("id") * 7 + 1).alias("n"))
+    new = [r[0] for r in numbers.select(pseudonyms._social_security(F.col("n"), F.lit("k"))).collect()]
+    assert len(set(new)) == len(new) and all(re.fullmatch(pseudonyms.SOCIAL_SECURITY, n) for n in new)
+
+
 def test_permutations_are_one_to_one(spark):
     key = F.lit("k")
     days = spark.range(17 * 4297).select(pseudonyms.permute_number(F.col("id"), pseudonyms.DAYS, key, "day").alias("p"))
@@ -217,6 +262,14 @@ def test_languages_of_held_out_documents(spark):
     assert nothing.where("lang_pred = 'und' and score = 0").count() == len(rows)
 
 
+def test_labelled_texts_without_letters_teach_nothing(spark):
+    frame = spark.createDataFrame([(1, "12 !", "en", 5), (2, "3", "de", 6)], "doc_id int, text string, lang string, score int")
+    model = language.train(frame)
+    assert [r.lang_pred for r in language.identify(frame, model, ["doc_id"]).collect()] == ["und"] * 2
+    asked = spark.createDataFrame([(1, "some text")], "doc_id int, text string")
+    assert language.identify(asked, model, ["doc_id"]).first()["lang_pred"] == "und"
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(3)
     rows = []

@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.llm import bloom
 from contrail.llm.archives import archive_pages, archived_pages
 from contrail.llm.html_text import extract_text, main_text, minimum_cut
 from contrail.llm.top_scores import top_scores
@@ -32,7 +33,7 @@ def test_archive_round_trip(spark, scratch):
     assert headers.where("payload_bytes > 1000 and record_type in ('response', 'other')").count() == 3
 
 
-@pytest.mark.parametrize("packed", [True, False])
+@pytest.mark.parametrize("packed", ["each", "whole", "pairs", ""])
 def test_archives_of_other_writers(spark, tmp_path, packed):
     def record(kind, body, more=""):
         return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{kind}>\r\n{more}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
@@ -41,11 +42,14 @@ def test_archives_of_other_writers(spark, tmp_path, packed):
     page = b"HTTP/1.1 200 OK\r\nX: " + b"y" * 9000 + b"\r\n\r\n" + b"<p>" * 50_000
     records = [record("warcinfo", b"software: x"), record("response", page, http), record("metadata", b"m" * 200_000), record("response", b"HTTP/1.1 204\r\n\r\n", http)]
     name = "a.warc.gz" if packed else "a.warc"
-    (tmp_path / name).write_bytes(b"".join(gzip.compress(r) if packed else r for r in records))
+    step = {"each": 1, "pairs": 2}.get(packed, len(records))
+    members = [b"".join(records[i:i + step]) for i in range(0, len(records), step)]
+    (tmp_path / name).write_bytes(b"".join(gzip.compress(m) if packed else m for m in members))
     register_warc(spark)
     found = spark.read.format("warc").load(str(tmp_path))
     assert [r.record_type for r in found.collect()] == ["warcinfo", "response", "metadata", "response"]
     assert [bytes(r.payload) for r in found.where("record_type = 'response'").collect()] == [b"<p>" * 50_000, b""]
+    assert [r.record_type for r in found.where("record_type = 'metadata'").select("record_type", "payload_bytes").collect()] == ["metadata"]
 
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/", "block")]
@@ -181,3 +185,16 @@ def test_top_scores(spark):
         assert sorted(got.pop(q)) == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert not got  # a vector of its own length has no partner
     assert top_scores(whole.limit(0), whole.limit(0).select("vec_id")).count() == 0
+
+
+def test_few_foreign_keys_pass_a_filter_of_many(spark):
+    keys = 1_000_000
+    blocks = bloom.blocks_for(keys)
+    listed = bloom.build(spark.range(keys).select(F.xxhash64("id").alias("key")), blocks)
+    passing = lambda found, size, start, end: spark.range(start, end).where(bloom.may_contain(found, size, F.xxhash64("id"))).count()
+    assert passing(listed, blocks, 0, 50_000) == 50_000
+    assert passing(listed, blocks, keys, keys + 200_000) < 2000
+    # Five keys per block, as with five million in the largest filter.
+    few = bloom.MAX_BLOCKS // 16
+    crowded = bloom.build(spark.range(5 * few).select(F.xxhash64("id").alias("key")), few)
+    assert passing(crowded, few, keys, keys + 200_000) < 4000

@@ -22,8 +22,18 @@ def test_stages(spark, data_root):
     assert pieces.agg(F.sum("length")).first()[0] == pieces.where("start = 0").agg(F.sum("doc_tokens")).first()[0]
 
 
+def test_stages_keep_columns_of_any_name(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    names = ["score", "lang_pred", "n_replaced", "language", "parts", "found", "key"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns({n: F.crc32(F.concat(F.lit(n), "doc_id")) for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, tables), "test")
+        wrong = " or ".join(f"{n} <> crc32(concat('{n}', doc_id))" for n in names)
+        assert docs.count() > 50 and docs.where(wrong).isEmpty(), name
+
+
 def test_jobs_on_odd_tables(spark, data_root):
     tables = os.path.join(data_root, "odd")
     for job in (jobs.page_archive, jobs.nearest_vectors, jobs.url_verdicts, jobs.document_languages, jobs.packed_documents, jobs.document_quality,
-                jobs.benchmark_leaks, jobs.page_texts, jobs.near_duplicate_groups, jobs.pseudonymised_documents):
+                jobs.benchmark_leaks, jobs.page_texts, jobs.near_duplicate_groups, jobs.pseudonymised_documents, jobs.filled_middles, jobs.repeated_lines):
         assert job(spark, tables).count() > 0, job.__name__
