@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import decontamination, language, packing, pseudonyms, simhash
-from contrail.llm.frames import stored
+from contrail.llm.frames import free_name, stored
 from contrail.llm.jobs import KEY_SETTING, tokenizer_path
 from contrail.sources.parquet import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a recognisable language. Those without any text to tell it from go; a missing lang is filled in."""
-    found = language.identify(docs, language.train(docs), docs.columns)
-    kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = free_name(docs, "found")
+    marked = docs.withColumn(found, language.language_of(F.col("text"), language.train(docs))["lang_pred"])
+    return marked.where(F.col(found) != language.UNDETERMINED).withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by pseudonyms."""
-    return pseudonyms.pseudonymise(docs, spark.conf.get(KEY_SETTING, "contrail")).select(*docs.columns)
+    return pseudonyms.pseudonymise(docs, spark.conf.get(KEY_SETTING, None), counted=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
