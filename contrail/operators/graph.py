@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.spread import common_keys, join_values
 from contrail.session import ensure_checkpoint_dir
 
 
@@ -33,16 +34,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
     adj = _persist(both.where(F.col("u") != F.col("v")).distinct())
+    hubs = _persist(common_keys(adj, "u"))
     nodes = both.select(F.col("u").alias("node")).distinct()
     labels = _persist(nodes.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        offered = adj.join(labels, adj["u"] == labels["node"]).select(F.col("v").alias("node"), "label")
-        mins = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = mins.select(F.col("node").alias("l_node"), F.col("label").alias("l_label"))
-        jumped = mins.join(hop, mins["label"] == hop["l_node"], "left").select(
-            "node", F.least("label", F.coalesce("l_label", "label")).alias("label")
-        )
-        new = _persist(jumped)
+        offered = join_values(adj, labels.withColumnRenamed("node", "u"), "u", hubs).select(F.col("v").alias("node"), "label")
+        mins = _persist(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        # Every label is a node. That of a large part is shared by many nodes.
+        hop = mins.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = _persist(join_values(mins, hop, "label", common_keys(mins, "label")).select("node", F.least("label", "next").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
