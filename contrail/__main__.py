@@ -4,6 +4,7 @@
     python -m contrail run monthly_airline_delays --tables /data/star --format csv --show 20
     python -m contrail run on_time_text_reports --tables /data/on-time --format text --set report_root=/data/reports
     python -m contrail run dashboard_for_selection --tables /data/star --set origin=JFK --set month=7
+    python -m contrail run city_cancellations --tables /data/restored --format versions
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job and print its result")
     run.add_argument("job")
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet, <table>.csv or raw on-time text files")
-    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "text"])
+    run.add_argument("--tables", required=True, help="folder holding <table>.parquet, <table>.csv, raw on-time text files or what another job committed")
+    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "text", "versions"])
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job, such as an output folder")
     run.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")

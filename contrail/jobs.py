@@ -3,7 +3,8 @@
 A job is a function of (spark, tables_dir). The folder holds <table>.parquet
 for flights, airlines, airports, cancellation, flight_lines and
 flight_revisions; with fmt='csv' the four star tables are read from header
-CSV files <table>.csv instead. With fmt='text' the folder holds raw on-time
+CSV files <table>.csv instead, and with fmt='versions' from the newest version that another job
+committed to the folder, such as a snapshot. With fmt='text' the folder holds raw on-time
 text files, which the jobs over raw lines read. Jobs only build the plan; the caller decides when to act.
 """
 
@@ -23,6 +24,7 @@ from contrail.plans import (
     delay_summaries,
     delays,
     geography,
+    loading,
     models,
     network,
     punctuality,
@@ -47,11 +49,13 @@ from contrail.sources.tables import current_version, read_versioned, write_versi
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A table of the folder: <name>.parquet, or <name>.csv with its declared schema when fmt is 'csv'."""
+    """A table of the folder: <name>.parquet, or <name>.csv with its declared schema when fmt is 'csv', or the newest committed version when it is 'versions'."""
     if fmt == "csv":
         if name in STAR_SCHEMAS:
             return read_csv(spark, tables_dir, name)
         raise ValueError(f"{name} has no CSV form")
+    if fmt == "versions":
+        return read_versioned(spark, tables_dir, name)
     return read_table(spark, tables_dir, name)
 
 
@@ -313,13 +317,21 @@ def route_distance_check(spark: SparkSession, tables_dir: str, fmt: str = "parqu
 
 
 def restore_october_airports(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
-    """The airport behind each numeric October id; writes flights with the codes restored below root (default: a new shared folder)."""
-    flights = _t(spark, tables_dir, "flights", fmt)
-    restored = airport_ids.restore_october_airports(flights, _t(spark, tables_dir, "airports", fmt)).checkpoint()
-    airport_ids.write_restored_flights(spark, flights, restored, root or new_work_dir(spark, "restored-flights"))
+    """The airport behind each numeric October id; writes the star with the codes restored below root (default: a new shared folder)."""
+    star_tables = {name: _t(spark, tables_dir, name, fmt) for name in STAR_SCHEMAS}
+    restored = airport_ids.restore_october_airports(star_tables["flights"], star_tables["airports"]).checkpoint()
+    airport_ids.write_restored_star(spark, star_tables, restored, root or new_work_dir(spark, "restored-star"))
     return restored
 
 
+def full_year_airport_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
+    """Each airport's year with its October flights, from the star that restore_october_airports stores below root."""
+    root = root or new_work_dir(spark, "restored-star")
+    if current_version(spark, root) is None:
+        restore_october_airports(spark, tables_dir, fmt, root)
+    return airport_ids.full_year_airport_report(*[read_versioned(spark, root, name) for name in ("flights", "airports", "october_airports")])
+
+
 def airport_traffic(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Flights per origin airport name and coordinates."""
     return geography.airport_traffic(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "airports", fmt))
@@ -425,6 +437,19 @@ def quarantine_flight_lines(spark: SparkSession, tables_dir: str, fmt: str = "pa
     return read_versioned(spark, root, "quarantine", version)
 
 
+def load_flight_files(
+    spark: SparkSession, tables_dir: str, fmt: str = "parquet", files: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Load raw on-time files into the flights table stored below root and account for every line, file by file.
+
+    files is a folder of delivered text files (default: the flight_lines table). The stored table starts as a copy of flights.
+    """
+    root = root or new_work_dir(spark, "flights")
+    if current_version(spark, root) is None:
+        write_versioned(spark, root, {"flights": _t(spark, tables_dir, "flights", fmt)})
+    return loading.load_lines(spark, read_text_files(spark, files) if files else _t(spark, tables_dir, "flight_lines", fmt), root)
+
+
 # Corrections and quality
 
 

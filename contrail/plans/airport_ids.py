@@ -83,21 +83,50 @@ def restore_october_airports(flights: DataFrame, airports: DataFrame) -> DataFra
     named = decided.join(partners, "airport_id").withColumn("turn", turn).join(places.select(F.col("key").alias("place"), "codes"), "place")
     named = named.select("airport_id", "place", F.get("codes", F.col("turn") - 1).alias("airport_code")).where(F.col("airport_code").isNotNull())
 
-    # Assigned ids must agree with the distances of most flights to other assigned ids.
-    other = named.select(F.col("airport_id").alias("partner"), F.col("place").alias("other"))
-    known = measured.join(named, "airport_id").join(other, "partner").join(apart.withColumnRenamed("miles", "actual"), ["place", "other"], "left")
-    fits = F.coalesce(F.abs(F.col("actual") - miles) <= 1, F.lit(False))
-    wrong = known.groupBy("airport_id").agg((F.sum(F.when(fits, F.col("flights")).otherwise(0)) / F.sum("flights")).alias("fit")).where(F.col("fit") < AGREEMENT)
-    kept = named.join(wrong, "airport_id", "left_anti")
-    return partners.join(kept, "airport_id", "left").select("airport_id", "airport_code", "partners")
-
-
-def write_restored_flights(spark: SparkSession, flights: DataFrame, restored: DataFrame, root: str) -> str:
-    """Write flights with assigned October ids replaced by their codes as a committed version below root."""
+    # Assigned ids must agree with the distances of most flights to other assigned ids. One that goes may have held up others.
+    while True:
+        named = named.checkpoint()
+        other = named.select(F.col("airport_id").alias("partner"), F.col("place").alias("other"))
+        known = measured.join(named, "airport_id").join(other, "partner").join(apart.withColumnRenamed("miles", "actual"), ["place", "other"], "left")
+        fits = F.coalesce(F.abs(F.col("actual") - miles) <= 1, F.lit(False))
+        share = F.sum(F.when(fits, F.col("flights")).otherwise(0)) / F.sum("flights")
+        wrong = known.groupBy("airport_id").agg(share.alias("fit")).where(F.col("fit") < AGREEMENT).checkpoint()
+        if wrong.isEmpty():
+            return partners.join(named, "airport_id", "left").select("airport_id", "airport_code", "partners")
+        named = named.join(wrong, "airport_id", "left_anti")
+
+
+def write_restored_star(spark: SparkSession, star: dict[str, DataFrame], restored: DataFrame, root: str) -> str:
+    """Write the star below root as a committed version, with assigned October ids in flights replaced by their codes.
+
+    The ids and what they stand for are written beside it as october_airports.
+    """
+    flights = star["flights"]
     columns = flights.columns
     codes = restored.where(F.col("airport_code").isNotNull())
     for column in ("origin_airport", "destination_airport"):
         match = codes.select(F.col("airport_id").alias("_id"), F.col("airport_code").alias("_code"))
         joined = flights.join(match, (F.col("month") == OCTOBER) & (F.col(column) == F.col("_id")), "left")
         flights = joined.withColumn(column, F.coalesce("_code", column)).select(*columns)
-    return write_versioned(spark, root, {"flights": flights})
+    return write_versioned(spark, root, star | {"flights": flights, "october_airports": restored})
+
+
+def full_year_airport_report(flights: DataFrame, airports: DataFrame, october_airports: DataFrame) -> DataFrame:
+    """Per origin airport over the whole year: departures, cancellations, mean departure delay and busiest month.
+
+    flights and october_airports are those that write_restored_star stored. october_id is the id whose
+    October departures count under the airport; an id without an airport is listed under itself.
+    """
+    monthly = flights.groupBy(F.col("origin_airport").alias("airport"), "month").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("cancelled") == 1).alias("cancelled"), F.sum("departure_delay").alias("minutes"), F.count("departure_delay").alias("delays")
+    )
+    yearly = monthly.groupBy("airport").agg(
+        F.sum("n").alias("departures"), F.sum("cancelled").alias("cancelled_flights"), (F.sum("minutes") / F.sum("delays")).alias("avg_departure_delay"),
+        F.max_by("month", F.struct("n", -F.col("month"))).alias("busiest_month"), F.bool_or(F.col("month") == OCTOBER).alias("in_october"),
+    )
+    ids = october_airports.select(F.coalesce("airport_code", "airport_id").alias("airport"), F.col("airport_id").alias("october_id"))
+    named = airports.select(F.col("airport_code").alias("airport"), F.col("airport").alias("airport_name"), "city", "state")
+    return yearly.join(ids, "airport", "left").join(named, "airport", "left").select(
+        "airport", F.when(F.col("in_october"), F.col("october_id")).alias("october_id"), "airport_name", "city", "state",
+        "departures", "cancelled_flights", "avg_departure_delay", "busiest_month",
+    )

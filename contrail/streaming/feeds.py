@@ -24,7 +24,7 @@ from contrail.plans.routes import SCORECARD_KEYS, scorecard_aggregates, scorecar
 from contrail.schema import FLIGHT_REVISIONS, FLIGHTS, ON_TIME_NAMES
 from contrail.session import join_path
 from contrail.sources.lines import named_lines, number_lines, parse_flight_lines
-from contrail.sources.tables import read_versioned, write_versioned
+from contrail.sources.tables import current_version, read_versioned, write_versioned
 from contrail.streaming.keyed_table import KeyedTable, replace_by_key
 
 
@@ -172,7 +172,13 @@ def read_daily_revision_counts(spark: SparkSession, state_root: str) -> DataFram
 
 def init_flights_table(spark: SparkSession, flights: DataFrame, state_root: str) -> None:
     """Store the starting flights table as the upsert target."""
-    write_versioned(spark, join_path(state_root, "flights"), {"flights": flights.select("id", *ON_TIME_NAMES)})
+    _store_flights(spark, state_root, flights.select("id", *ON_TIME_NAMES), spark.createDataFrame([], FLIGHT_REVISIONS), -1)
+
+
+def _store_flights(spark: SparkSession, state_root: str, flights: DataFrame, applied: DataFrame, batch: int) -> None:
+    """Commit flights with the revisions that are in them, up to and with this batch."""
+    parts = {"flights": flights, "applied": applied, "batch": spark.createDataFrame([(batch,)], "batch long")}
+    write_versioned(spark, join_path(state_root, "flights"), parts)
 
 
 def run_revision_upsert(
@@ -195,11 +201,38 @@ def run_revision_upsert(
     return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 
+def _flights_and_revisions(spark: SparkSession, state_root: str) -> tuple[DataFrame, DataFrame, int]:
+    """The stored flights, the revisions that came after them, and the last batch of these.
+
+    A flight's revision that is already in the table comes with them, so that an older one that arrives late can't override it.
+    """
+    root = join_path(state_root, "flights")
+    version = current_version(spark, root)
+    flights, applied, batch = (read_versioned(spark, root, part, version) for part in ("flights", "applied", "batch"))
+    folded = batch.first()[0]
+    table = KeyedTable(spark, join_path(state_root, "revisions"), "batch")
+    batches = table.batches(after=folded)
+    if not batches:
+        return flights, applied.limit(0), folded
+    news = table.read([str(b) for b in batches]).select(*applied.columns)
+    return flights, news.unionByName(applied.join(news.select("id").distinct(), "id", "left_semi")), batches[-1]
+
+
 def read_revision_upsert(spark: SparkSession, state_root: str) -> DataFrame:
     """The stored flights table with every applied revision: one row per surviving id."""
-    flights = read_versioned(spark, join_path(state_root, "flights"), "flights")
-    applied = KeyedTable(spark, join_path(state_root, "revisions"), "batch").read()
-    return apply_revisions(flights, spark.createDataFrame([], FLIGHT_REVISIONS) if applied is None else applied)
+    flights, revisions, _ = _flights_and_revisions(spark, state_root)
+    return apply_revisions(flights, revisions)
+
+
+def fold_revision_upsert(spark: SparkSession, state_root: str) -> None:
+    """Write the table with its revisions as the new stored table, so that later reads skip the batches behind it.
+
+    Run it now and then, such as once a day; the stream may go on meanwhile.
+    """
+    flights, revisions, batch = _flights_and_revisions(spark, state_root)
+    older = read_versioned(spark, join_path(state_root, "flights"), "applied")
+    applied = last_revisions(older.unionByName(revisions)).select(*older.columns)
+    _store_flights(spark, state_root, apply_revisions(flights, revisions), applied, batch)
 
 
 # Raw on-time files

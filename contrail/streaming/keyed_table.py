@@ -49,6 +49,11 @@ class KeyedTable:
         latest = c.groupBy("p").agg(F.max("batch").alias("batch")).collect()
         return [join_path(self.root, f"b={r['batch']:020d}/{PART}={r['p']}") for r in latest]
 
+    def batches(self, after: int = -1) -> list[int]:
+        """The committed batches after this one, in order."""
+        commits = self._commits()
+        return [] if commits is None else sorted(r[0] for r in commits.where(F.col("batch") > after).select("batch").collect())
+
     def read(self, parts: list | None = None, before: int | None = None) -> DataFrame | None:
         """Current rows (of the given partitions, as of batches before `before`), or None when empty."""
         paths = self._latest_paths(parts, before)

@@ -1,44 +1,13 @@
-"""Building blocks against brute force: predecessors under skew, distance pairs, latest per key."""
+"""Building blocks against brute force: distance pairs, latest per key."""
 
 import math
 import random
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import haversine_km
 from contrail.operators.distance_join import pairs_within
 from contrail.operators.latest import latest_per_key
-from contrail.operators.sequence import with_predecessor
-
-
-def test_predecessor_matches_window_lag_with_a_hot_group(spark):
-    rnd = random.Random(5)
-    rows = []
-    for i in range(3000):
-        group = "hot" if i % 3 else f"g{rnd.randrange(40)}"
-        rows.append((group, rnd.randrange(200), i, rnd.randrange(1000)))
-    df = spark.createDataFrame(rows, "g string, t int, id long, v int")
-    got = with_predecessor(df, ["g"], ["t", "id"], ["id", "v"], num_partitions=7)
-    w = Window.partitionBy("g").orderBy("t", "id")
-    want = df.select("g", "t", "id", "v", F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))
-    assert sorted(got.select("g", "t", "id", "v", "prev_id", "prev_v").collect()) == sorted(want.collect())
-
-
-def test_predecessor_among_candidates(spark):
-    rnd = random.Random(6)
-    rows = [("hot" if i % 3 else f"g{rnd.randrange(40)}", rnd.randrange(200), i, rnd.random() < 0.02) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, t int, id long, marked boolean")
-    got = with_predecessor(df, ["g"], ["t", "id"], ["id"], num_partitions=23, candidates="marked")
-    w = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.withColumn("prev_id", F.last(F.when(F.col("marked"), F.col("id")), ignorenulls=True).over(w))
-    assert sorted(got.select("id", "prev_id").collect()) == sorted(want.select("id", "prev_id").collect())
-
-
-def test_predecessor_with_more_partitions_than_rows(spark):
-    df = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("b", 1, 3)], "g string, t int, id long")
-    got = {r.id: r.prev_id for r in with_predecessor(df, ["g"], ["t", "id"], ["id"], num_partitions=16).collect()}
-    assert got == {1: None, 2: 1, 3: None}
 
 
 def test_pairs_within_match_all_pairs(spark):

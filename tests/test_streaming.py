@@ -215,6 +215,21 @@ def test_scorecard_stream_survives_a_crash_inside_a_batch(spark, scratch, tables
     assert _sorted(feeds.read_route_scorecard(spark, state), want.columns) == _sorted(want, want.columns)
 
 
+def test_folded_revisions_are_not_read_again(spark, scratch, tables):
+    flights, revs = read_table(spark, tables, "flights"), read_table(spark, tables, "flight_revisions")
+    landing, state = scratch + "/in", scratch + "/state"
+    feeds.init_flights_table(spark, flights, state)
+    late_first = F.pmod(F.xxhash64("revision_id"), F.lit(3))  # so that older revisions of a flight come after folded newer ones
+    for k in range(3):
+        revs.where(late_first == k).coalesce(1).write.parquet(f"{landing}/arrival_{k}")
+        feeds.run_revision_upsert(spark, landing, state)
+        if k < 2:
+            feeds.fold_revision_upsert(spark, state)
+            assert not [f for f in feeds.read_revision_upsert(spark, state).inputFiles() if "/revisions/" in f]
+    want = revisions.upsert_flight_revisions(flights, revs)
+    assert _sorted(feeds.read_revision_upsert(spark, state), want.columns) == _sorted(want, want.columns)
+
+
 def test_revision_upsert_stream_survives_a_crash_inside_a_batch(spark, scratch, tables, monkeypatch):
     flights = read_table(spark, tables, "flights")
     revs = read_table(spark, tables, "flight_revisions")
