@@ -34,18 +34,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
     adj = _persist(both.where(F.col("u") != F.col("v")).distinct())
-    hubs = _persist(common_keys(adj, "u"))
     nodes = both.select(F.col("u").alias("node")).distinct()
     labels = _persist(nodes.withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        offered = join_values(adj, labels.withColumnRenamed("node", "u"), "u", hubs).select(F.col("v").alias("node"), "label")
-        mins = _persist(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        offered = adj.join(labels, adj["u"] == labels["node"]).select(F.col("v").alias("node"), "label", F.lit(None).alias("old"))
+        known = labels.select("node", "label", F.col("label").alias("old"))
+        mins = _persist(known.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         # Every label is a node. That of a large part is shared by many nodes.
         hop = mins.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        new = _persist(join_values(mins, hop, "label", common_keys(mins, "label")).select("node", F.least("label", "next").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+        jumped = join_values(mins, hop, "label", common_keys(mins, "label"))
+        new = _persist(jumped.select("node", F.least("label", "next").alias("label"), "old"))
+        labels = new.drop("old")
+        if new.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
