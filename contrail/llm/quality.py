@@ -4,14 +4,14 @@ Labelled documents are compared in pairs, a good one against a bad one. The mode
 gives every document a score such that the chance of a document being preferred
 is the logistic function of the score difference; its weights minimise the
 logistic loss on the pairs' feature differences. The cut between good and bad is
-the score quantile at the labelled share of bad documents.
+the score quantile at the share of bad documents, over all labelled ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,7 @@ def _bradley_terry(differences: np.ndarray, regularisation: float = 1e-3, rounds
 def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, pairs: int = 40_000) -> QualityModel:
     """Fit on the documents (doc_id, text) of about `sample` random rows of labels (doc_id, quality: 1 good, 0 bad).
 
-    The sample is broadcast, so documents are read once and not shuffled.
+    The sample is broadcast, so texts are not shuffled. It only bounds the fit: the cut comes from every labelled document.
     Rows without a label teach nothing; a null text counts as empty. With one class only, or none, all documents score alike.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
@@ -105,19 +105,35 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, pairs: int = 4
     z = np.clip((x - model.mean) / model.spread, -8, 8)
     rng = np.random.default_rng(0)
     preferred, other = (z[rng.choice(np.flatnonzero(side), pairs)] for side in (good, ~good))
-    weights = _bradley_terry(preferred - other)
-    return QualityModel(model.mean, model.spread, weights, float(np.quantile(z @ weights, (~good).mean())))
+    model = replace(model, weights=_bradley_terry(preferred - other))
+    return replace(model, cut=_quantile_cut(docs, known, model))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score, predicted) for every document: score 0 to 1, predicted 1 from 0.5 on; a null text counts as empty."""
+def _quantile_cut(docs: DataFrame, known: DataFrame, model: QualityModel) -> float:
+    """The score below which there are as many labelled documents as bad ones, halfway to the next score.
+
+    Texts are scored where they are read; only ids and scores meet the labels.
+    """
+    rows, bad = docs.select("doc_id").join(known, "doc_id").agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+    around = [max(0.0, bad - 0.5) / rows, min(rows, bad + 0.5) / rows]
+    below, above = _margins(docs, model).join(known, "doc_id").agg(F.percentile_approx("margin", around, 100_000)).first()[0]
+    return (below + above) / 2
+
+
+def _margins(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, margin) for every document: its score on the logistic scale, before the cut."""
     columns = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     kind = columns.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = np.array([describe(t.as_py()) for t in batch.column("text")]).reshape(-1, len(FEATURES))
-            sure = 1 / (1 + np.exp(-np.clip(model.scores(features) - model.cut, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sure), pa.array((sure >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(features))], ["doc_id", "margin"])
+
+    return columns.mapInArrow(run, f"doc_id {kind}, margin double")
+
 
-    return columns.mapInArrow(run, f"doc_id {kind}, score double, predicted int")
+def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score, predicted) for every document: score 0 to 1, predicted 1 from 0.5 on; a null text counts as empty."""
+    sure = 1 / (1 + F.exp(F.lit(model.cut) - F.col("margin")))
+    return _margins(docs, model).select("doc_id", sure.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -284,3 +284,11 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean([got[i].predicted == label for i, _, label in rows if i >= 200]) > 0.95
     assert got[900].score == got[901].score and all(r.predicted == (r.score >= 0.5) for r in got.values())
     assert quality.score(frame, quality.train(frame, frame.limit(0))).count() == len(rows)
+
+
+def test_quality_cut_counts_every_labelled_document(spark):
+    rng = random.Random(4)
+    rows = [(i, (words(rng, 60).upper() + "!!") if i % 50 == 0 else words(rng, 60), int(i % 50 > 0)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    model = quality.train(frame, frame, sample=500)  # holds about 10 of the 40 bad ones
+    assert [r.doc_id for r in quality.score(frame, model).where("predicted = 0").orderBy("doc_id").collect()] == list(range(0, 2000, 50))
