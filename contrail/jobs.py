@@ -523,6 +523,11 @@ def fleet_needed(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
     return rotations.fleet_needed(_t(spark, tables_dir, "flights", fmt))
 
 
+def aircraft_swaps(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Which aircraft took over from which, where one leaves from an airport it didn't land at."""
+    return rotations.aircraft_swaps(_t(spark, tables_dir, "flights", fmt))
+
+
 def aircraft_daily_legs(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Legs, cancellations, airports and air time per aircraft-day."""
     return rotations.aircraft_daily_legs(_t(spark, tables_dir, "flights", fmt))
@@ -651,6 +656,18 @@ def write_star_snapshot(spark: SparkSession, tables_dir: str, fmt: str = "parque
     return snapshot_report(spark, root, version)
 
 
+def snapshot_for_selections(spark: SparkSession, tables_dir: str, fmt: str = "parquet", snapshot_root: str | None = None) -> DataFrame:
+    """Write the star with flights laid out for dashboard selections, and report what each flights file holds.
+
+    Without snapshot_root the snapshot goes to a new folder below the session's shared folder.
+    """
+    from contrail.sources.sinks import selection_ranges, write_for_selections
+
+    root = snapshot_root or new_work_dir(spark, "selection-snapshot")
+    tables = {name: _t(spark, tables_dir, name, fmt) for name in ("flights", "airlines", "airports", "cancellation")}
+    return selection_ranges(spark, root, write_for_selections(spark, tables, root))
+
+
 # Trends and utilisation
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.curve import along_curve
 from contrail.sources.tables import read_versioned, write_versioned
 
 
@@ -68,6 +69,28 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     return write_versioned(spark, root, tables, partition_by={"flights": ["year", "month"]})
 
 
+# What a dashboard selection fixes.
+SELECTED_BY = ["origin_airport", "destination_airport", "airline"]
+
+
+def write_for_selections(spark: SparkSession, tables: dict[str, DataFrame], root: str, rows_per_file: int = 2_000_000, min_files: int = 64) -> str:
+    """Write a snapshot whose flights lie close together when they share route and carrier.
+
+    Parquet keeps the smallest and largest value of each column for each file. With this layout they exclude nearly every file for a
+    selection of one route and carrier, and most files for one of the three alone. There are at least min_files files, so that a small table can be pruned too.
+    """
+    files = max(min_files, -(-tables["flights"].count() // rows_per_file))
+    return write_versioned(spark, root, tables | {"flights": along_curve(tables["flights"], SELECTED_BY, ["month", "day", "id"], files)})
+
+
+def selection_ranges(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """Per flights file of a snapshot version: its rows and the first and last value of each column that selections fix."""
+    flights = read_versioned(spark, root, "flights", version)
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    ends = [end(c).alias(f"{name}_{c}") for c in SELECTED_BY for name, end in (("first", F.min), ("last", F.max))]
+    return flights.select(number.alias("file_number"), *SELECTED_BY).groupBy("file_number").agg(F.count("*").alias("rows_written"), *ends)
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of the newest committed snapshot."""
     return read_versioned(spark, root, table)
