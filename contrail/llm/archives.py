@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.frames import stored
 from contrail.llm.warc import register_warc
 
 # Payloads shorter than this are always stored.
@@ -23,7 +24,9 @@ def archive_pages(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FRO
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("size"))
+    # Stored, so that the planner knows their size: while the copied digests fit a broadcast, no payload is shuffled.
     firsts = rows.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = stored(firsts, "copied-pages")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     records = rows.join(firsts, "digest", "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),

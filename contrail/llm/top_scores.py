@@ -77,9 +77,9 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
     blocks = -(-max(1, vectors.count()) // CANDIDATES_PER_CELL)
     groups = -(-max(1, wanted.count()) // QUERIES_PER_CELL)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    deal = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    deal = lambda column, n: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(n)).cast("int")
     candidates = stored(useful.select("vec_id", "v", F.size("v").alias("size"), deal("vec_id", blocks).alias("block")), "candidates")
-    candidates = candidates.select("*", every(groups).alias("queries"), F.lit(0).alias("list"))
+    everywhere = candidates.select("*", every(groups).alias("queries"), F.lit(0).alias("list"))
     queries = stored(vectors.join(wanted, "vec_id").select(F.col("vec_id").alias("query_id"), "v", F.size("v").alias("size"), deal("vec_id", groups).alias("queries")), "queries")
     queries = queries.select("*", every(blocks).alias("block"), F.lit(0).alias("list"))
 
@@ -95,8 +95,9 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
         return {"query_id": right.column("query_id").to_numpy()[q], "vec_id": left.column("vec_id").to_numpy()[c],
                 "list": np.full(len(q), left.column("list")[0].as_py()), "score": [int(s) for s in clamped(scores[q, c])]}
 
-    named = _best(_meet(_parts(candidates), _parts(queries), leaders, "query_id long, vec_id long, list long, score long"), k, "list")
-    asked = named.groupBy("vec_id").agg(F.collect_set("query_id").alias("query_ids"))
+    named = _best(_meet(_parts(everywhere), _parts(queries), leaders, "query_id long, vec_id long, list long, score long"), k, "list")
+    # A vector may be asked for by any number of queries: they are listed by group, so no list outgrows a cell.
+    asked = named.groupBy("vec_id", deal("query_id", groups).alias("queries")).agg(F.collect_set("query_id").alias("query_ids"))
 
     def resolve(left: pa.Table, right: pa.Table) -> dict:
         """The k best of the pairs asked for in one cell, by their full scores."""
@@ -114,7 +115,7 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
         return {"query_id": right.column("query_id").to_numpy()[qs[best]], "vec_id": ids[best], "score": [int(s) for s in scores[best]]}
 
     def full_scores(asked: DataFrame) -> DataFrame:
-        return _meet(candidates.join(asked, "vec_id"), queries, resolve, "query_id long, vec_id long, score long")
+        return _meet(candidates.join(asked, "vec_id").withColumn("list", F.lit(0)), queries, resolve, "query_id long, vec_id long, score long")
 
     cutoffs = _best(full_scores(asked), k).where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
 
@@ -127,8 +128,9 @@ def top_scores(vectors: DataFrame, query_ids: DataFrame, k: int = 10) -> DataFra
         share = cutoff / LISTS - np.abs(cutoff) * 1e-12
         sent = (scores > -np.inf) & ~(scores < share[:, None])
         ids, some = right.column("query_id").to_numpy(), np.flatnonzero(sent.any(axis=0))
-        return {"vec_id": left.column("vec_id").to_numpy()[some], "query_ids": [ids[sent[:, c]] for c in some]}
+        group = np.full(len(some), left.column("queries")[0].as_py())
+        return {"vec_id": left.column("vec_id").to_numpy()[some], "queries": group, "query_ids": [ids[sent[:, c]] for c in some]}
 
-    sent = _meet(_parts(candidates), _parts(queries.join(cutoffs, "query_id", "left")), reaching, "vec_id long, query_ids array<long>")
-    remaining = sent.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("query_ids"))).alias("query_ids"))
+    sent = _meet(_parts(everywhere), _parts(queries.join(cutoffs, "query_id", "left")), reaching, "vec_id long, queries long, query_ids array<long>")
+    remaining = sent.groupBy("vec_id", F.col("queries").cast("int").alias("queries")).agg(F.array_distinct(F.flatten(F.collect_list("query_ids"))).alias("query_ids"))
     return _best(full_scores(remaining), k).select("query_id", "rank", "vec_id", "score")

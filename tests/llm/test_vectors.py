@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from contrail.llm import top_scores as search
 from contrail.llm.hard_negatives import Cells, codebook, hard_negatives
 from contrail.llm.top_scores import top_scores
 from contrail.llm.vectors import integer_vectors
@@ -77,3 +78,17 @@ def test_scores_beyond_64_bits_are_clamped(spark, big):
     for q in ints:
         best = sorted((-score(ints[q], v), i) for i, v in ints.items() if i != q)[:4]
         assert [got[q, n] for n in range(1, 5)] == [(i, -s) for s, i in best]
+
+
+def test_best_scores_over_many_cells_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(search, "CANDIDATES_PER_CELL", 50)
+    monkeypatch.setattr(search, "QUERIES_PER_CELL", 7)
+    rng = random.Random(4)
+    vectors = {i: [rng.randrange(-50, 50) for _ in range(5)] for i in range(260)}
+    vectors |= {i: [60] * 5 for i in range(300, 330)} | {400: [200] * 5}  # equal vectors, and one that most queries ask for
+    frame = spark.createDataFrame([(i, v) for i, v in vectors.items()], "vec_id int, v array<long>")
+    asked = [i for i in vectors if i % 4 == 0]
+    got = {}
+    for r in top_scores(frame, frame.where("vec_id % 4 = 0").select("vec_id"), 6).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = (-r.score, r.vec_id)
+    assert got == {q: dict(enumerate(sorted((-score(vectors[q], v), i) for i, v in vectors.items() if i != q)[:6], 1)) for q in asked}
