@@ -495,6 +495,12 @@ def orphan_keys_report(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     )
 
 
+def suggested_key_repairs(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The most similar known key for every code that its dimension lacks."""
+    dims = [_t(spark, tables_dir, name, fmt) for name in ("airlines", "airports", "cancellation")]
+    return quality.suggested_key_repairs(_t(spark, tables_dir, "flights", fmt), _t(spark, tables_dir, "flight_lines", fmt), *dims)
+
+
 def validate_airports(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Problems found in the airport dimension."""
     return quality.validate_airports(_t(spark, tables_dir, "airports", fmt))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clock import clock_minutes, hhmm_is_valid
 from contrail.operators.latest import one_per_key
-from contrail.schema import HHMM_COLUMNS
+from contrail.operators.nearest_keys import nearest_keys
+from contrail.plans.raw_lines import KEPT_LINES_SQL, read_flight_lines
+from contrail.schema import HHMM_COLUMNS, ON_TIME_NAMES
 
 
 def dedupe_flights(flights: DataFrame) -> DataFrame:
@@ -207,6 +209,64 @@ def _orphan_sql() -> str:
 
 ORPHAN_KEYS_REPORT_SQL = _orphan_sql()
 
+
+def suggested_key_repairs(
+    flights: DataFrame, lines: DataFrame, airlines: DataFrame, airports: DataFrame, cancellation: DataFrame
+) -> DataFrame:
+    """For every code in flights or raw lines that its dimension lacks, the most similar key there.
+
+    One row per table, relation and code, with the number of rows it concerns. The suggestion is null where no key has
+    30% of the character pairs in common; equally_near above 1 says that other keys are as close.
+    """
+    dims = (airlines, airports, cancellation)
+    sources = {"flights": flights, "flight_lines": read_flight_lines(lines)}
+    missing = None
+    for table, rows in sources.items():
+        part = orphan_keys_report(rows, *dims).where(F.col("kind") == "missing").select(F.lit(table).alias("table_name"), "relation", "value", "flights")
+        missing = part if missing is None else missing.unionByName(part)
+    keys = None
+    for rel, dim, key in RELATIONS:
+        part = dict(zip(("airlines", "airports", "cancellation"), dims))[dim].select(F.lit(rel).alias("group"), F.col(key).alias("key"))
+        keys = part if keys is None else keys.unionByName(part)
+    nearest = nearest_keys(missing.select("relation", "value"), keys).withColumnRenamed("group", "relation")
+    return missing.join(nearest, ["relation", "value"], "left").select(
+        "table_name", "relation", "value", "flights", F.col("key").alias("suggestion"), "similarity", "equally_near"
+    )
+
+
+def _repairs_sql() -> str:
+    """The same by comparing every missing code with every key of its dimension."""
+    missing, keys = [], []
+    for rel, dim, key in RELATIONS:
+        raw = f"nullif(f[{ON_TIME_NAMES.index(rel) + 1}], '')"
+        for table, source, value in (("flights", "flights", rel), ("flight_lines", "kept", raw)):
+            missing.append(
+                f"SELECT '{table}' AS table_name, '{rel}' AS relation, {value} AS value, count(*) AS flights FROM {source} "
+                f"WHERE {value} IS NOT NULL AND {value} NOT IN (SELECT {key} FROM {dim}) GROUP BY {value}"
+            )
+        keys.append(f"SELECT DISTINCT '{rel}' AS relation, {key} AS key FROM {dim} WHERE {key} IS NOT NULL")
+
+    def plain(text: str) -> str:
+        return f"trim(regexp_replace(upper({text}), '\\s+', ' ', 'g'))"
+
+    def pairs(text: str) -> str:
+        return f"list_distinct(list_transform(range(1, length({plain(text)}) + 2), lambda i: substr(' ' || {plain(text)} || ' ', i, 2)))"
+
+    return KEPT_LINES_SQL + f"""
+, missing AS ({" UNION ALL ".join(missing)}), keys AS ({" UNION ALL ".join(keys)}),
+compared AS (SELECT table_name, relation, value, key, levenshtein({plain("value")}, {plain("key")}) AS edits,
+    len(list_intersect({pairs("value")}, {pairs("key")})) AS shared, len({pairs("value")}) + len({pairs("key")}) AS sizes
+  FROM missing JOIN keys USING (relation)),
+best AS (SELECT table_name, relation, value, key, shared / (sizes - shared) AS similarity,
+    count(*) OVER (PARTITION BY table_name, relation, value, shared / (sizes - shared), edits) AS equally_near
+  FROM compared WHERE shared * 100 >= (sizes - shared) * 30
+  QUALIFY row_number() OVER (PARTITION BY table_name, relation, value ORDER BY shared / (sizes - shared) DESC, edits, key) = 1)
+SELECT table_name, relation, value, flights, key, similarity, equally_near FROM missing LEFT JOIN best USING (table_name, relation, value)
+"""
+
+
+SUGGESTED_KEY_REPAIRS_SQL = _repairs_sql()
+
 UNTRIMMED = r"^\s|\s$"
 
 

@@ -20,6 +20,7 @@ BATCH_JOBS = [
     "aircraft_daily_legs", "flight_connections", "flight_timestamps", "approx_delay_percentiles",
     "approx_distinct_tails", "heavy_hitter_routes", "predict_arrival_delay", "predict_cancellation",
     "delay_percentiles", "exact_distinct_tails", "route_delay_trend", "tail_utilisation",
+    "suggested_key_repairs",
 ]
 
 
