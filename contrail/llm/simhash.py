@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.frames import free_name, row_key, stored
 from contrail.operators.graph import connected_components
+from contrail.operators.spread import common_keys, join_values
 
 SEED = 42
 BITS = 64
@@ -206,7 +207,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     results; a null doc_id is never chosen as component_id unless the component has no other. An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    return prints.join(_components(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = stored(_components(prints, max_bits), "fingerprint-components")
+    # Many documents may be copies of one, so rows of common fingerprints stay in place.
+    return join_values(prints, components, "fingerprint", common_keys(prints, "fingerprint")).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
