@@ -87,14 +87,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_number, line) from (file_name, block, line) as read, each block in order within one partition.
 
     Lines are counted per block, and a block's first number follows from the counts of the
-    blocks before it. The input is read twice and must have the same partitions both times.
+    blocks before it. These few numbers are sent to the lines, which stay where they are. The
+    input is read twice and must have the same partitions both times.
     """
     placed = lines.withColumn("_at", F.monotonically_increasing_id())
     blocks = placed.groupBy("file_name", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1
     starts = blocks.select("file_name", "block", shift.alias("_shift"))
-    return placed.join(starts, ["file_name", "block"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_number"), "line")
+    return placed.join(F.broadcast(starts), ["file_name", "block"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_number"), "line")
 
 
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:

@@ -258,7 +258,7 @@ def run_line_ingest(
     """
     table = KeyedTable(spark, join_path(state_root, "lines"), "batch")
     lines = _line_stream(spark, source, files_per_batch)
-    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: table.append(parse_flight_lines(number_lines(batch)), batch_id))
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: table.append_in_place(parse_flight_lines(number_lines(batch)), batch_id))
     return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 

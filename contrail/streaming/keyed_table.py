@@ -37,6 +37,14 @@ class KeyedTable:
                 return None
             raise
 
+    def _is_committed(self, batch_id: int) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
+
+    def _commit(self, batch_id: int, parts: list[str]) -> None:
+        record = self.spark.createDataFrame([(batch_id, parts)], "batch long, parts array<string>")
+        record.coalesce(1).write.mode("append").parquet(join_path(self.root, "_commits"))
+
     def _latest_paths(self, parts: list | None = None, before: int | None = None) -> list[str]:
         commits = self._commits()
         if commits is None:
@@ -67,8 +75,7 @@ class KeyedTable:
         A batch that is already committed is left as it is: Spark runs a batch again when a job
         ends between this commit and its own, and readers may be using the files.
         """
-        commits = self._commits()
-        if commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty():
+        if self._is_committed(batch_id):
             return
         batch = batch.persist()
         try:
@@ -85,8 +92,7 @@ class KeyedTable:
                 .partitionBy(PART)
                 .parquet(join_path(self.root, f"b={batch_id:020d}"))
             )
-            record = self.spark.createDataFrame([(batch_id, parts)], "batch long, parts array<string>")
-            record.coalesce(1).write.mode("append").parquet(join_path(self.root, "_commits"))
+            self._commit(batch_id, parts)
         finally:
             batch.unpersist()
 
@@ -94,6 +100,14 @@ class KeyedTable:
         """Add one micro-batch as a partition of its own, so that it writes no more than its own rows."""
         self.merge(batch.withColumn(self.partition_col, F.lit(batch_id)), batch_id, lambda current, rows: rows)
 
+    def append_in_place(self, batch: DataFrame, batch_id: int) -> None:
+        """Like append, for large batches: every task writes the rows it has, which are neither kept nor shuffled."""
+        if self._is_committed(batch_id):
+            return
+        path = join_path(self.root, f"b={batch_id:020d}/{PART}={batch_id}")
+        batch.withColumn(self.partition_col, F.lit(batch_id)).write.mode("overwrite").parquet(path)
+        self._commit(batch_id, [str(batch_id)])
+
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge where a batch row replaces the current row of its key (absolute values, as in update mode).

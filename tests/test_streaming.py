@@ -287,3 +287,15 @@ def test_a_small_batch_writes_only_its_own_rows(spark, scratch, tables):
     revs.coalesce(1).write.parquet(landing + "/arrival_0")
     feeds.run_revision_upsert(spark, landing, state)
     assert KeyedTable(spark, state + "/revisions", "batch").read().count() == 5
+
+
+def test_appended_batches_are_written_by_the_tasks_that_hold_them(spark, scratch):
+    table = KeyedTable(spark, scratch + "/kt", "batch")
+    for _ in range(2):
+        table.append_in_place(spark.range(0, 100, 1, 4), 0)
+    table.append_in_place(spark.range(100, 100), 1)
+    table.append_in_place(spark.range(100, 120, 1, 2), 2)
+    rows = table.read()
+    assert sorted(r.id for r in rows.collect()) == list(range(120))
+    files = rows.select("batch", F.input_file_name()).distinct().groupBy("batch").count().collect()
+    assert {r.batch: r["count"] for r in files} == {0: 4, 2: 2}
