@@ -1,7 +1,8 @@
-"""Joins of many rows with one value per key, when a few keys hold many of the rows.
+"""Work spread evenly over tasks.
 
-A shuffled join puts all rows of a key into one task. Keys with more than one in
-COMMON_SHARE of the rows are few, at most that many, so their values are broadcast and their rows stay where they are.
+Joins of many rows with one value per key, when a few keys hold many of the rows: a
+shuffled join puts all rows of a key into one task. Keys with more than one in COMMON_SHARE of the
+rows are few, at most that many, so their values are broadcast and their rows stay where they are.
 """
 
 from __future__ import annotations
@@ -10,6 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COMMON_SHARE = 1000
+ROWS_PER_TASK = 100_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to give a table, so that the share of one stays the same however large the table is; it is counted for this."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
 
 
 def common_keys(rows: DataFrame, key: str) -> DataFrame:

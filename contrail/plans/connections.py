@@ -6,9 +6,12 @@ with a layover of MIN_LAYOVER..MAX_LAYOVER minutes by the schedule.
 
 Pairs are counted, not listed: arrivals and departures are first reduced to
 counts per (carrier, date, hub, far airport, clock minute), so repeated or hot
-schedules cost one row per minute. The band condition becomes an equi-join on
-time buckets at least as wide as the band (an arrival joins the one or two
-buckets its band touches), and the products of the counts are summed.
+schedules cost one row per minute. Both sides are gathered by time buckets at least as
+wide as the band (an arrival goes to the one or two buckets its band touches), paired
+within a bucket, and the products of the counts are summed.
+
+All legs of a hub in a month meet in one task, which removes copies, counts, pairs and
+sums them. Only legs are shuffled, never pairs, and the number of tasks grows with the legs.
 """
 
 from __future__ import annotations
@@ -18,24 +21,28 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clock import schedule_minutes
 from contrail.operators.latest import one_per_key
+from contrail.operators.spread import tasks_for
 
 MIN_LAYOVER, MAX_LAYOVER = 45, 240
 DAY = ["airline", "year", "month", "day"]
 
 
 def scheduled_legs(flights: DataFrame, columns: list[str]) -> DataFrame:
-    """Flights once per id: carrier, date, both airports, scheduled clock minutes dep and arr, and the given columns."""
+    """Flights with id, carrier, date, both airports, scheduled clock minutes dep and arr, and the given columns; copies stay."""
     keep = dict.fromkeys(["id", *DAY, "origin_airport", "destination_airport", "scheduled_departure", "scheduled_arrival", *columns])
-    return (
-        one_per_key(flights.select(*keep), "id")
-        .withColumn("dep", schedule_minutes("scheduled_departure"))
-        .withColumn("arr", schedule_minutes("scheduled_arrival"))
-    )
+    clock = {"dep": schedule_minutes("scheduled_departure"), "arr": schedule_minutes("scheduled_arrival")}
+    return flights.select(*keep).withColumns(clock).drop("scheduled_departure", "scheduled_arrival")
+
+
+def _at_hubs(legs: DataFrame, hub: str, far: str, far_name: str, tasks: int) -> DataFrame:
+    """Legs once per id, with their hub as `via` and the other airport as far_name; those of a hub and month share a task."""
+    return one_per_key(legs.withColumnsRenamed({hub: "via", far: far_name}).repartition(tasks, "via", "month"), "id")
 
 
 def connection_counts(
     arriving: DataFrame,
     departing: DataFrame,
+    tasks: int,
     arrival_values: dict[str, Column] | None = None,
     departure_values: dict[str, Column] | None = None,
     arrival_keys: list[str] | None = None,
@@ -46,22 +53,28 @@ def connection_counts(
     """Counts n of alike connections: carrier, date, origin, via, destination, layover and the extra keys.
 
     The values are further aggregates over the alike arrivals or departures.
+    Both inputs may hold copies of a leg, which count once.
     """
     width = max_layover - min_layover + 1
     bucket = 1 << (width - 1).bit_length()
     touched = F.array(*[F.floor((F.col("arr") + edge) / bucket) for edge in (min_layover, max_layover)])
     arrivals = (
-        arriving.where(F.col("arr") >= F.col("dep"))
-        .groupBy(*DAY, F.col("destination_airport").alias("via"), F.col("origin_airport").alias("origin"), "arr", *(arrival_keys or []))
+        _at_hubs(arriving.where(F.col("arr") >= F.col("dep")), "destination_airport", "origin_airport", "origin", tasks)
+        .groupBy(*DAY, "via", "origin", "arr", *(arrival_keys or []))
         .agg(F.count(F.lit(1)).alias("n_a"), *[c.alias(name) for name, c in (arrival_values or {}).items()])
         .withColumn("bucket", F.explode(F.array_distinct(touched)))
     )
     departures = (
-        departing.groupBy(*DAY, F.col("origin_airport").alias("via"), F.col("destination_airport").alias("destination"), "dep", *(departure_keys or []))
+        _at_hubs(departing, "origin_airport", "destination_airport", "destination", tasks)
+        .groupBy(*DAY, "via", "destination", "dep", *(departure_keys or []))
         .agg(F.count(F.lit(1)).alias("n_b"), *[c.alias(name) for name, c in (departure_values or {}).items()])
         .withColumn("bucket", F.floor(F.col("dep") / bucket))
     )
-    pairs = arrivals.join(departures, [*DAY, "via", "bucket"]).withColumn("layover", F.col("dep") - F.col("arr"))
+    met = [*DAY, "via", "bucket"]
+    sides = [side.select(*met, F.struct(*[c for c in side.columns if c not in met]).alias(name)) for side, name in ((arrivals, "a"), (departures, "b"))]
+    # A join would be shuffled by all its keys, and then the pairs of a route and month would come from every task.
+    gathered = sides[0].unionByName(sides[1], allowMissingColumns=True).dropna(subset=met).groupBy(*met).agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+    pairs = gathered.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")).select(*met, "a.*", "b.*").withColumn("layover", F.col("dep") - F.col("arr"))
     return pairs.where(F.col("layover").between(min_layover, max_layover) & (F.col("destination") != F.col("origin"))).withColumn(
         "n", F.col("n_a") * F.col("n_b")
     )
@@ -72,7 +85,7 @@ def flight_connections(
 ) -> DataFrame:
     """One-stop same-carrier connections per origin, hub, destination and month."""
     legs = scheduled_legs(flights.where(F.col("cancelled") == 0), [])
-    pairs = connection_counts(legs, legs, min_layover=min_layover, max_layover=max_layover)
+    pairs = connection_counts(legs, legs, tasks_for(flights), min_layover=min_layover, max_layover=max_layover)
     return pairs.groupBy("origin", "via", "destination", "month").agg(
         F.sum("n").cast("long").alias("connections"), F.min("layover").cast("int").alias("min_layover")
     )
@@ -105,7 +118,7 @@ def missed_connections(flights: DataFrame, min_actual_layover: int = 30) -> Data
     is_set = lambda c: F.coalesce(F.col(c) == 1, F.lit(False))
     arriving = legs.withColumn("lost_a", is_set("cancelled") | is_set("diverted")).withColumn("late_a", F.when(~F.col("lost_a"), F.col("arrival_delay")))
     departing = legs.withColumn("lost_b", is_set("cancelled")).withColumn("late_b", F.when(~F.col("lost_b"), F.col("departure_delay")))
-    pairs = connection_counts(arriving, departing, arrival_keys=["lost_a", "late_a"], departure_keys=["lost_b", "late_b"])
+    pairs = connection_counts(arriving, departing, tasks_for(flights), arrival_keys=["lost_a", "late_a"], departure_keys=["lost_b", "late_b"])
     lost = F.col("lost_a") | F.col("lost_b")
     short = F.coalesce(F.col("layover") - F.col("late_a") + F.col("late_b") < min_actual_layover, F.lit(False))
     counted = pairs.groupBy("via", "airline", "month").agg(
@@ -137,6 +150,7 @@ def nonstop_route_candidates(flights: DataFrame, airports: DataFrame) -> DataFra
     pairs = connection_counts(
         legs.join(known, F.col("origin_airport") == F.col("airport_code"), "left_semi"),
         legs.join(known, F.col("destination_airport") == F.col("airport_code"), "left_semi"),
+        tasks_for(flights),
         {"fastest_a": F.min("scheduled_time")},
         {"fastest_b": F.min("scheduled_time")},
     )
