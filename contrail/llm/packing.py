@@ -64,7 +64,7 @@ class WordTokenizer:
     def _learn(self, stretches: set[bytes]) -> None:
         parts = {}
         for stretch in stretches:
-            core = stretch.rstrip(b".,!")
+            core = stretch.rstrip(b".,!#$%&*")
             if len(core) < len(stretch) and core[-1:].isalnum() and b"<|" not in core:
                 parts[stretch] = core, stretch[len(core):]
         wanted = (stretches - parts.keys()).union(*parts.values()).difference(self.known)

@@ -56,3 +56,11 @@ def test_every_token_lies_in_one_place(spark, scratch, parts):
         size = sum(p.length for p in own)
         assert size <= 256 and size & (size - 1) == 0  # full, or a power of two that needs no padding
     assert pack(spark.read.parquet(scratch).limit(0), PATH).count() == 0
+
+
+def test_punctuation_after_words_encodes_like_whole_texts():
+    # Made up for the test.
+    texts = [f"word{tail} last9{tail}{tail} ünü{tail}x" for tail in (".", ",", "!", "#", "$", "%", "&", "*", "%%%.", "#$*&!")]
+    tokenizer = WordTokenizer(PATH)
+    want = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(i, dtype="<u4").tolist() for i in tokenizer.encode([t.encode() for t in texts])] == want
