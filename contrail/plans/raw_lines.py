@@ -97,17 +97,25 @@ def haul_statistics(lines: DataFrame, short_below: int = 500, long_above: int =
     )
 
 
-def failed_checks(lines: DataFrame) -> DataFrame:
-    """(check_name, airline, raw_value): one row for every check a kept record fails.
+def count_checks(lines: DataFrame) -> DataFrame:
+    """Records per (check_name, airline, raw_value), one row for every check that kept records fail.
 
-    'bad_delay': a non-empty field 11 that is not a strict integer, also emitted
+    'bad_delay': a non-empty field 11 that is not a strict integer, also counted
     per carrier and raw value as 'bad_delay_value'; 'invalid_weekday_record':
     field 3 not a strict integer or field 12 not a decimal number, empty
-    counting as invalid.
+    counting as invalid. Records are first counted by their faults, so that only
+    these few counts are listed by check.
     """
     delay = _f(DEPARTURE_DELAY)
     bad_delay = delay.isNotNull() & (delay != "") & ~is_strict_int(delay)
     bad_weekday = ~is_strict_int(_f(WEEKDAY)) | ~is_decimal_text(_f(TAXI_OUT))
+    faults = kept_records(lines).select(
+        bad_delay.alias("bad_delay"),
+        bad_weekday.alias("bad_weekday"),
+        F.when(bad_delay, _f(CARRIER)).alias("airline"),
+        F.when(bad_delay, delay).alias("raw_value"),
+    )
+    counted = faults.groupBy(*faults.columns).agg(F.count(F.lit(1)).alias("records"))
     null = F.lit(None).cast("string")
 
     def check(name: str, airline: Column, raw: Column) -> Column:
@@ -115,26 +123,21 @@ def failed_checks(lines: DataFrame) -> DataFrame:
 
     failed = F.filter(
         F.array(
-            F.when(bad_delay, check("bad_delay", null, null)),
-            F.when(bad_delay, check("bad_delay_value", _f(CARRIER), delay)),
-            F.when(bad_weekday, check("invalid_weekday_record", null, null)),
+            F.when(F.col("bad_delay"), check("bad_delay", null, null)),
+            F.when(F.col("bad_delay"), check("bad_delay_value", F.col("airline"), F.col("raw_value"))),
+            F.when(F.col("bad_weekday"), check("invalid_weekday_record", null, null)),
         ),
         lambda c: c.isNotNull(),
     )
-    return kept_records(lines).select(F.explode(failed).alias("c")).select("c.*")
-
-
-def count_checks(lines: DataFrame) -> DataFrame:
-    """Records per (check_name, airline, raw_value), combined map-side before the shuffle."""
-    return failed_checks(lines).groupBy("check_name", "airline", "raw_value").agg(F.count(F.lit(1)).alias("records"))
+    by_check = counted.select(F.explode(failed).alias("c"), "records").select("c.*", "records")
+    return by_check.groupBy("check_name", "airline", "raw_value").agg(F.sum("records").alias("records"))
 
 
 def parse_error_report(lines: DataFrame) -> DataFrame:
     """Counts of kept records whose departure delay, weekday or field 12 fail to parse.
 
-    Each record emits the checks it fails (see failed_checks) and one
-    aggregate counts them. The two totals are always present, 0 when nothing
-    fails; bad_delay_value rows appear for the pairs seen.
+    The checks are those of count_checks. The two totals are always present, 0 when
+    nothing fails; bad_delay_value rows appear for the pairs seen.
     """
     return with_zero_totals(count_checks(lines))
 

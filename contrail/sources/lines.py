@@ -21,7 +21,7 @@ MIN_FIELDS = 24
 
 def split_fields(line: Column) -> Column:
     """Fields of a line split on every comma, trailing empty fields removed."""
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def is_header(line: Column) -> Column:
@@ -51,11 +51,10 @@ def typed_columns(fields: Column) -> list[Column]:
 
 def kept_records(lines: DataFrame) -> DataFrame:
     """Lines that are not headers and have enough fields, with their `fields` array."""
-    return (
-        lines.where(~is_header(F.col("line")))
-        .withColumn("fields", split_fields(F.col("line")))
-        .where(F.size("fields") >= MIN_FIELDS)
-    )
+    # Looking for the comma before the last field needed, instead of at the array's size, splits each line once and not twice.
+    text = F.rtrim(F.col("line"), F.lit(","))
+    enough = F.substring_index(text, ",", MIN_FIELDS - 1) != text
+    return lines.where(~is_header(F.col("line")) & enough).withColumn("fields", split_fields(F.col("line")))
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:

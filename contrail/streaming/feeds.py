@@ -25,7 +25,7 @@ from contrail.schema import FLIGHT_REVISIONS, FLIGHTS, ON_TIME_NAMES
 from contrail.session import join_path
 from contrail.sources.lines import named_lines, number_lines, parse_flight_lines
 from contrail.sources.tables import current_version, read_versioned, write_versioned
-from contrail.streaming.keyed_table import KeyedTable, replace_by_key
+from contrail.streaming.keyed_table import KeyedTable, add_by_key, replace_by_key
 
 
 # Files taken into one micro-batch at most; a restart resumes with the next unprocessed file.
@@ -277,11 +277,15 @@ def run_parse_errors(
     files_per_batch: int = FILES_PER_BATCH,
     processing_time: str | None = None,
 ):
-    """Maintain the raw-line parse error counts while files arrive; counts are kept in the state store."""
-    counted = count_checks(_line_stream(spark, source, files_per_batch))
+    """Maintain the raw-line parse error counts while files arrive.
+
+    The result table holds the running counts. Each micro-batch is counted by itself and added
+    to them once, so a restart has no other state to load.
+    """
     table = KeyedTable(spark, join_path(state_root, "errors"), "check_name")
-    combine = replace_by_key(["check_name", "airline", "raw_value"])
-    writer = counted.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, combine))
+    combine = add_by_key(["check_name", "airline", "raw_value"], "records")
+    lines = _line_stream(spark, source, files_per_batch)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: table.merge(count_checks(batch), batch_id, combine))
     return _run(writer, join_path(state_root, "_checkpoint"), processing_time)
 
 

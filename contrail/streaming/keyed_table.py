@@ -128,3 +128,14 @@ def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], D
         return kept.unionByName(batch)
 
     return combine
+
+
+def add_by_key(keys: list[str], value: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge where a batch row's value is added to the current one of its key; null key parts match."""
+
+    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        return current.select(*batch.columns).unionByName(batch).groupBy(*keys).agg(F.sum(value).alias(value))
+
+    return combine

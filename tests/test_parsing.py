@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clock import clock_minutes, departure_hour
 from contrail.functions.parse import parse_decimal, parse_int
-from contrail.sources.lines import split_fields
+from contrail.sources.lines import kept_records, split_fields
 
 FIELD = st.one_of(
     st.integers(-10**12, 10**12).map(str),
@@ -59,3 +59,12 @@ def test_clock_minutes_and_hour(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t int")
     got = [(r[0], r[1]) for r in df.select(clock_minutes("t"), departure_hour("t")).collect()]
     assert got == [((v // 100 * 60 + v % 100) % 1440, (v // 100) % 24) for v in values]
+
+
+def test_kept_records_split_each_line_once(spark):
+    full = ",".join(str(k) for k in range(24))
+    short = ",".join(str(k) for k in range(23))
+    texts = [full, full + ",,,", "," * 23 + "x", full + ",é", short, short + ",,,,", "," * 30, "", "YEAR," + full, None]
+    kept = kept_records(spark.createDataFrame([(t,) for t in texts], "line string"))
+    assert [(r.line, len(r.fields)) for r in kept.collect()] == [(full, 24), (full + ",,,", 24), ("," * 23 + "x", 24), (full + ",é", 25)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -12,7 +12,7 @@ from contrail.plans.text_reports import ON_TIME_TEXT_REPORTS_SQL
 from contrail.sources.lines import read_text_files, read_text_lines
 from contrail.sources.parquet import read_table
 from contrail.streaming import feeds
-from contrail.streaming.keyed_table import KeyedTable, replace_by_key
+from contrail.streaming.keyed_table import KeyedTable, add_by_key, replace_by_key
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
@@ -136,6 +136,26 @@ def test_text_reports_on_a_folder_of_files(spark, scratch, tables):
     assert [r[0] for r in spark.read.text(scratch + "/reports/haul_statistics").collect()] == text
 
 
+def test_parse_errors_are_counted_on_over_restarts_without_a_state_store(spark, scratch, tables):
+    lines = read_table(spark, tables, "flight_lines")
+    landing, state = scratch + "/landing", scratch + "/errors"
+    for _ in _write_line_files(lines, landing):
+        feeds.run_parse_errors(spark, landing, state, files_per_batch=1)
+    want = raw_lines.parse_error_report(lines)
+    assert _sorted(feeds.read_parse_errors(spark, state).na.fill(""), want.columns) == _sorted(want.na.fill(""), want.columns)
+    assert not os.path.exists(state.removeprefix("file:") + "/_checkpoint/state")
+
+
+def test_added_counts_take_each_batch_once(spark, scratch):
+    table = KeyedTable(spark, scratch + "/counts", "p")
+    combine = add_by_key(["p", "k"], "n")
+    first = spark.createDataFrame([("a", None, 2), ("a", "x", 1), ("b", "x", 5)], "p string, k string, n bigint")
+    second = spark.createDataFrame([("a", None, 3), ("a", "y", 4)], first.schema)
+    for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
+        table.merge(batch, batch_id, combine)
+    assert {tuple(r) for r in table.read().select("p", "k", "n").collect()} == {("a", None, 5), ("a", "x", 1), ("a", "y", 4), ("b", "x", 5)}
+
+
 def test_keyed_table_merge_is_idempotent(spark, scratch):
     table = KeyedTable(spark, scratch + "/kt", "p")
     combine = replace_by_key(["k"])
