@@ -144,8 +144,9 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             lang[known], score[known] = _decide(model, mean_weights(texts.drop_null(), model.weights))
         return pa.StructArray.from_arrays([pa.array(lang, type=pa.string()), pa.array(score)], names=["lang_pred", "score"])
 
-    # Texts to tell nothing from stay out of Python.
-    return run(F.when(F.lit(bool(model.families)) & text.rlike(r"\p{L}"), prepared(text)))
+    # Texts to tell nothing from stay out of Python. Spark copies a deterministic function into each filter on its
+    # result, which would then judge all texts again in a second Python process per task.
+    return run.asNondeterministic()(F.when(F.lit(bool(model.families)) & text.rlike(r"\p{L}"), prepared(text)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

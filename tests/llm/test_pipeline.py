@@ -32,6 +32,14 @@ def test_stages_keep_columns_of_any_name(spark, data_root):
         assert docs.count() > 50 and docs.where(wrong).isEmpty(), name
 
 
+def test_each_text_is_judged_once(spark):
+    rows = [(1, "the cat sat on the mat", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog and the cat", None), (4, "1234", "en"), (5, None, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_languages(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r["doc_id"], r["lang"]) for r in found.collect()} == {(1, "en"), (2, "de"), (3, "en")}
+
+
 def test_jobs_on_odd_tables(spark, data_root):
     tables = os.path.join(data_root, "odd")
     for job in (jobs.page_archive, jobs.nearest_vectors, jobs.url_verdicts, jobs.document_languages, jobs.packed_documents, jobs.document_quality,
